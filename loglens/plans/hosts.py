@@ -19,8 +19,6 @@ from loglens.operators.records import once_per_line
 from loglens.plans.core import valid_records
 from loglens.sources.tables import read_table
 
-ONE = F.lit(1)
-
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "log_files")
@@ -41,7 +39,7 @@ def level_counts_per_host(spark: SparkSession, folder: str) -> DataFrame:
     recs = _host_records(spark, folder, "level")
     return (
         recs.groupBy("eff_host", "level")
-        .agg(F.count(ONE).alias("n_messages"))
+        .agg(F.count("*").alias("n_messages"))
         .orderBy(F.asc_nulls_last("eff_host"), "level")
         .select(F.col("eff_host").alias("host"), "level", "n_messages")
     )
@@ -49,7 +47,7 @@ def level_counts_per_host(spark: SparkSession, folder: str) -> DataFrame:
 
 def level_counts_by_service(spark: SparkSession, folder: str) -> DataFrame:
     """service, level, n_messages through the host inventory (NULL when unknown)."""
-    per_host = _host_records(spark, folder, "level").groupBy("eff_host", "level").agg(F.count(ONE).alias("n"))
+    per_host = _host_records(spark, folder, "level").groupBy("eff_host", "level").agg(F.count("*").alias("n"))
     services = _hosts(spark, folder).select(F.col("host").alias("eff_host"), "service").dropDuplicates(["eff_host"])
     joined = per_host.join(broadcast_if_small(services), "eff_host", "left")
     return (
@@ -67,7 +65,7 @@ def level_counts_by_interval_per_host(
     recs = _host_records(spark, folder, bucket_of(clock_ms("clock"), n).alias("bucket"), "level")
     return (
         recs.groupBy("eff_host", "bucket", "level")
-        .agg(F.count(ONE).alias("n_messages"))
+        .agg(F.count("*").alias("n_messages"))
         .orderBy(F.asc_nulls_last("eff_host"), "bucket", "level")
         .select(F.col("eff_host").alias("host"), interval_label("bucket", n).alias("interval_start"), "level", "n_messages")
     )
@@ -78,7 +76,7 @@ def file_level_counts(spark: SparkSession, folder: str) -> DataFrame:
     counts = (
         once_per_line(valid_records(spark, folder).select("line_id", "file_id", "level"))
         .groupBy("file_id", "level")
-        .agg(F.count(ONE).alias("n_messages"))
+        .agg(F.count("*").alias("n_messages"))
     )
     paths = file_attributes(_files(spark, folder), "path")
     return (
@@ -91,7 +89,7 @@ def file_level_counts(spark: SparkSession, folder: str) -> DataFrame:
 def thread_level_counts(spark: SparkSession, folder: str) -> DataFrame:
     """thread, level, n_messages; the thread without one enclosing pair of brackets."""
     recs = once_per_line(valid_records(spark, folder).select("line_id", thread_name("thread").alias("thread"), "level"))
-    return recs.groupBy("thread", "level").agg(F.count(ONE).alias("n_messages")).orderBy("thread", "level")
+    return recs.groupBy("thread", "level").agg(F.count("*").alias("n_messages")).orderBy("thread", "level")
 
 
 def host_zone_interval_counts(
@@ -112,7 +110,7 @@ def host_zone_interval_counts(
     )
     zoned = recs.join(broadcast_if_small(zones), "eff_host")
     shifted = zoned.withColumn("bucket", trunc_div(F.col("ms") - F.col("o") * 60_000, width))
-    counts = shifted.groupBy("eff_host", "o", "bucket", "level").agg(F.count(ONE).alias("n_messages"))
+    counts = shifted.groupBy("eff_host", "o", "bucket", "level").agg(F.count("*").alias("n_messages"))
     start_ms = F.pmod(F.col("bucket") * width + F.col("o") * 60_000, F.lit(MS_PER_DAY))
     return counts.orderBy("eff_host", "bucket", "level").select(
         F.col("eff_host").alias("host"), "bucket", label_of_ms(start_ms).alias("interval_start"), "level", "n_messages"
@@ -143,7 +141,7 @@ def late_line_report(spark: SparkSession, folder: str, late_after_seconds: int =
         _lags(spark, folder)
         .groupBy("eff_host")
         .agg(
-            F.count(ONE).alias("n_lines"),
+            F.count("*").alias("n_lines"),
             F.count_if(F.col("lag_seconds") > late_after_seconds).alias("n_late"),
             F.max("lag_seconds").alias("max_lag_seconds"),
         )

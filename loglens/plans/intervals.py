@@ -26,8 +26,6 @@ from loglens.operators.reports import bucketed
 from loglens.plans.core import error_interval_counts, valid_records
 from loglens.sources.tables import read_table
 
-ONE = F.lit(1)
-
 
 def level_counts_by_day_interval(
     spark: SparkSession, folder: str, interval_seconds: int = DEFAULT_INTERVAL_SECONDS
@@ -42,7 +40,7 @@ def level_counts_by_day_interval(
     per_file = (
         bucketed(valid_records(spark, folder), n, "file_id", "level")
         .groupBy("file_id", "bucket", "level")
-        .agg(F.count(ONE).alias("n"))
+        .agg(F.count("*").alias("n"))
     )
     dates = file_attributes(_files(spark, folder), "log_date").where(F.col("log_date").isNotNull())
     dated = per_file.join(broadcast_if_small(dates), "file_id")
@@ -62,7 +60,7 @@ def error_share_by_interval(
     counts = (
         bucketed(valid_records(spark, folder), n, "level")
         .groupBy("bucket")
-        .agg(F.count(ONE).alias("n_messages"), F.count_if(F.col("level") == "ERROR").alias("n_errors"))
+        .agg(F.count("*").alias("n_messages"), F.count_if(F.col("level") == "ERROR").alias("n_errors"))
     )
     return counts.orderBy("bucket").select(
         interval_label("bucket", n).alias("interval_start"),
@@ -116,7 +114,7 @@ def busiest_interval_per_level(
     counts = (
         bucketed(valid_records(spark, folder), n, "level")
         .groupBy("bucket", "level")
-        .agg(F.count(ONE).alias("n_messages"))
+        .agg(F.count("*").alias("n_messages"))
     )
     best = counts.groupBy("level").agg(F.max(F.struct("n_messages", (-F.col("bucket")).alias("neg"))).alias("b"))
     return best.orderBy("level").select(
@@ -137,7 +135,7 @@ def level_interval_rollup(
     rolled = (
         bucketed(valid_records(spark, folder), n, "level")
         .rollup("level", "bucket")
-        .agg(F.count(ONE).alias("n_messages"))
+        .agg(F.count("*").alias("n_messages"))
     )
     return rolled.orderBy(F.asc_nulls_last("level"), F.asc_nulls_last("bucket")).select(
         F.when(F.col("bucket").isNotNull(), interval_label("bucket", n)).alias("interval_start"),
@@ -152,7 +150,7 @@ def cumulative_errors_by_interval(
     """interval_start, n_errors, running_errors: ERROR counts (no pattern) and
     their running total through the day in bucket order."""
     n = check_interval(interval_seconds)
-    counts = bucketed(valid_records(spark, folder, ("ERROR",)), n).groupBy("bucket").agg(F.count(ONE).alias("n_errors"))
+    counts = bucketed(valid_records(spark, folder, ("ERROR",)), n).groupBy("bucket").agg(F.count("*").alias("n_errors"))
     running = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         counts.withColumn("running_errors", F.sum("n_errors").over(running))
@@ -172,7 +170,7 @@ def level_counts_by_interval_filled(
     """
     n = check_interval(interval_seconds)
     counts = bucketed(valid_records(spark, folder), n, "level").groupBy("bucket", "level").agg(
-        F.count(ONE).alias("n_messages")
+        F.count("*").alias("n_messages")
     )
     n_buckets = math.ceil(SECONDS_PER_DAY / n)
     grid = spark.range(0, n_buckets).select(
@@ -247,7 +245,7 @@ def error_bursts(
     runs = busy.withColumn("island", island).groupBy("island").agg(
         F.min("bucket").alias("first"),
         F.max("bucket").alias("last"),
-        F.count(ONE).alias("n_intervals"),
+        F.count("*").alias("n_intervals"),
         F.sum("n_errors").alias("n_errors"),
     )
     return runs.orderBy("first").select(
@@ -278,10 +276,10 @@ def error_count_anomalies(
     )
     dates = file_attributes(_files(spark, folder), "log_date").where(F.col("log_date").isNotNull())
     daily = per_file.join(broadcast_if_small(dates), "file_id").groupBy("log_date", "bucket").agg(F.sum("c").alias("c"))
-    n_days = daily.select("log_date").distinct().agg(F.count(ONE).alias("n_days")).withColumn("one", ONE)
+    n_days = daily.select("log_date").distinct().agg(F.count("*").alias("n_days")).withColumn("one", F.lit(1))
     errors = daily.where(F.col("c") > 0)
     stats = errors.groupBy("bucket").agg(F.sum("c").alias("s1"), F.sum(F.col("c") * F.col("c")).alias("s2"))
-    stats = stats.withColumn("one", ONE).join(F.broadcast(n_days), "one").drop("one")
+    stats = stats.withColumn("one", F.lit(1)).join(F.broadcast(n_days), "one").drop("one")
     # num = D^2 * variance, an exact integer; excess = D * (c - mean).
     joined = errors.join(stats, "bucket").withColumn(
         "num", F.col("n_days") * F.col("s2") - F.col("s1") * F.col("s1")

@@ -18,8 +18,6 @@ from loglens.operators.records import once_per_line
 from loglens.operators.reports import longest_matching_tokens
 from loglens.plans.core import valid_records
 
-ONE = F.lit(1)
-
 
 def _hits(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     return valid_records(spark, folder).where(matches("last_token", check_pattern(pattern)))
@@ -28,14 +26,14 @@ def _hits(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
 def matching_lines_by_level(spark: SparkSession, folder: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """level, n_matching: valid records per level whose last token matches."""
     one = once_per_line(_hits(spark, folder, pattern).select("line_id", "level"))
-    return one.groupBy("level").agg(F.count(ONE).alias("n_matching")).orderBy("level")
+    return one.groupBy("level").agg(F.count("*").alias("n_matching")).orderBy("level")
 
 
 def lines_matching_anywhere(spark: SparkSession, folder: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """level, n_lines: valid records per level whose whole raw line holds a match."""
     hits = valid_records(spark, folder).where(matches("line", check_pattern(pattern)))
     one = once_per_line(hits.select("line_id", "level"))
-    return one.groupBy("level").agg(F.count(ONE).alias("n_lines")).orderBy("level")
+    return one.groupBy("level").agg(F.count("*").alias("n_lines")).orderBy("level")
 
 
 def _matched_strings(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
@@ -54,7 +52,7 @@ def match_string_counts(spark: SparkSession, folder: str, pattern: str = DEFAULT
     return (
         _matched_strings(spark, folder, pattern)
         .groupBy("match_text")
-        .agg(F.count(ONE).alias("n_lines"))
+        .agg(F.count("*").alias("n_lines"))
         .orderBy(F.desc("n_lines"), "match_text")
     )
 

@@ -15,8 +15,6 @@ from loglens.plans.core import valid_records
 from loglens.sources.corpus import deliveries, read_logs
 from loglens.sources.tables import read_table
 
-ONE = F.lit(1)
-
 
 def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
     """line_id, reason, level_token, line for every corpus line no report counts.
@@ -37,7 +35,7 @@ def unrecognised_levels(spark: SparkSession, folder: str) -> DataFrame:
     third = level_token("line")
     odd = deliveries(spark, folder).where(third.isNotNull() & ~third.isin(*LEVELS))
     one = once_per_line(odd.select("line_id", third.alias("level_token")))
-    return one.groupBy("level_token").agg(F.count(ONE).alias("n_lines")).orderBy(F.desc("n_lines"), "level_token")
+    return one.groupBy("level_token").agg(F.count("*").alias("n_lines")).orderBy(F.desc("n_lines"), "level_token")
 
 
 def lenient_clock_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +53,7 @@ def orphan_lines(spark: SparkSession, folder: str) -> DataFrame:
     one = unlisted.select("file_id", "line_id", "line_no").distinct()
     return (
         one.groupBy("file_id")
-        .agg(F.count(ONE).alias("n_lines"), F.min("line_no").alias("min_line_no"), F.max("line_no").alias("max_line_no"))
+        .agg(F.count("*").alias("n_lines"), F.min("line_no").alias("min_line_no"), F.max("line_no").alias("max_line_no"))
         .orderBy("file_id")
     )
 
@@ -67,7 +65,7 @@ def repeated_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return (
         lines.groupBy("line_id")
         .agg(
-            F.count(ONE).alias("deliveries"),
+            F.count("*").alias("deliveries"),
             F.min("ingested_at").alias("first_ingested_at"),
             F.max("ingested_at").alias("last_ingested_at"),
         )
@@ -90,7 +88,7 @@ def dedupe_log_lines(spark: SparkSession, folder: str) -> DataFrame:
 def dedupe_deliveries(lines: DataFrame) -> DataFrame:
     """Collapse delivered rows to one per line_id with first arrival and count."""
     return lines.groupBy("line_id", "file_id", "line_no", "host", "line").agg(
-        F.min("ingested_at").alias("first_ingested_at"), F.count(ONE).alias("deliveries")
+        F.min("ingested_at").alias("first_ingested_at"), F.count("*").alias("deliveries")
     )
 
 
