@@ -434,3 +434,40 @@ SELECT e.line_id, r.n_continuation, r.n_frames,
             ELSE split_part(substr(r.caused_line, 12), ' ', 1) END AS root_cause
 FROM runs r JOIN lines e ON e.file_id = r.file_id AND e.line_no = r.anchor AND e.err
 """
+
+# ------------------------------------------------------------ saved counts
+
+_COUNT_LINE = "'([0-9]+)[ \\t\\n\\x0B\\f\\r]+([0-9]+)'"
+
+_SAVED = f"""
+WITH parsed AS (
+  SELECT *,
+         regexp_matches(line, {_COUNT_LINE}) AS has_shape,
+         TRY_CAST(regexp_extract(line, {_COUNT_LINE}, 1) AS BIGINT) AS bucket,
+         TRY_CAST(regexp_extract(line, {_COUNT_LINE}, 2) AS BIGINT) AS n_errors
+  FROM saved_counts
+)
+"""
+
+READ_INTERVAL_COUNTS_SQL = _SAVED + """
+SELECT entry_id, run_id, bucket, n_errors FROM parsed
+WHERE has_shape AND bucket IS NOT NULL AND n_errors IS NOT NULL
+"""
+
+SAVED_COUNT_REJECTS_SQL = _SAVED + """
+SELECT entry_id, run_id, line,
+       CASE WHEN has_shape THEN 'overflow'
+            WHEN regexp_full_match(line, '[ \\t\\n\\x0B\\f\\r]*') THEN 'empty'
+            ELSE 'no_count' END AS reason
+FROM parsed
+WHERE NOT (has_shape AND bucket IS NOT NULL AND n_errors IS NOT NULL)
+"""
+
+RANKED_ERROR_INTERVALS_RESUME_SQL = _SAVED + f"""
+SELECT run_id, bucket,
+       {label_sql('(bucket % 86400000) * ((coalesce(interval_seconds, 30)::BIGINT * 1000) % 86400000)')} AS interval_start,
+       n_errors
+FROM parsed
+WHERE has_shape AND bucket IS NOT NULL AND n_errors IS NOT NULL
+ORDER BY run_id, n_errors DESC, bucket, entry_id
+"""
