@@ -471,3 +471,28 @@ FROM parsed
 WHERE has_shape AND bucket IS NOT NULL AND n_errors IS NOT NULL
 ORDER BY run_id, n_errors DESC, bucket, entry_id
 """
+
+# ------------------------------------------------------------ streaming and incremental results
+
+STREAMING_LEVEL_COUNTS_SQL = LEVEL_COUNTS_SQL
+STREAMING_ERROR_INTERVALS_SQL = RANKED_ERROR_INTERVALS_SQL
+INCREMENTAL_LEVEL_COUNTS_MERGE_SQL = LEVEL_COUNTS_BY_INTERVAL_SQL
+INCREMENTAL_ERROR_INTERVAL_MERGE_SQL = RANKED_ERROR_INTERVALS_SQL
+
+STREAMING_DEDUPE_LINES_SQL = """
+SELECT line_id, any_value(file_id) AS file_id, any_value(line_no) AS line_no, any_value(host) AS host,
+       min(ingested_at) AS ingested_at, any_value(line) AS line
+FROM log_lines GROUP BY line_id
+"""
+
+STREAMING_LEVEL_COUNTS_BY_INTERVAL_SQL = RECORDS_CTE + f"""
+, arrivals AS (SELECT line_id, min(ingested_at) AS arrival FROM log_lines GROUP BY line_id),
+timely AS (
+  SELECT f.log_date, t.ms_of_day // 30000 AS b, t.level
+  FROM timed t JOIN log_files f ON f.file_id = t.file_id JOIN arrivals a ON a.line_id = t.line_id
+  WHERE f.log_date IS NOT NULL
+    AND epoch_us(a.arrival) - epoch_us(f.log_date::TIMESTAMP) - t.ms_of_day * 1000 <= 7200000000
+)
+SELECT log_date, {label_sql('b * 30000')} AS interval_start, level, count(*)::BIGINT AS n_messages
+FROM timely GROUP BY log_date, b, level
+"""
