@@ -78,18 +78,21 @@ def dedupe_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     """line_id, file_id, line_no, host, line, first_ingested_at, deliveries:
     every delivered line once (hidden files included), with its first arrival.
 
-    Copies agree on the content columns, so they are grouping keys of a hash
-    aggregate; running it on its own output changes nothing but deliveries.
+    Running it on its own output changes nothing but deliveries.
     """
     lines = read_table(spark, folder, "log_lines")
     return dedupe_deliveries(lines)
 
 
 def dedupe_deliveries(lines: DataFrame) -> DataFrame:
-    """Collapse delivered rows to one per line_id with first arrival and count."""
-    return lines.groupBy("line_id", "file_id", "line_no", "host", "line").agg(
-        F.min("ingested_at").alias("first_ingested_at"), F.count("*").alias("deliveries")
-    )
+    """Collapse delivered rows to one per line_id with first arrival and count.
+
+    Copies share text, file and position (the grouping keys); a host missing
+    on some copies is taken from the others.
+    """
+    return lines.groupBy("line_id", "file_id", "line_no", "line").agg(
+        F.max("host").alias("host"), F.min("ingested_at").alias("first_ingested_at"), F.count("*").alias("deliveries")
+    ).select("line_id", "file_id", "line_no", "host", "line", "first_ingested_at", "deliveries")
 
 
 def _strip_colon(token):

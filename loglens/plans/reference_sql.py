@@ -22,9 +22,10 @@ WITH hidden AS (
      OR starts_with(regexp_extract(path, '[^/]*$'), '_')
 ),
 corpus AS (
-  SELECT DISTINCT line_id, file_id, line_no, host, line
+  SELECT line_id, file_id, line_no, max(host) AS host, line
   FROM log_lines
   WHERE file_id NOT IN (SELECT file_id FROM hidden)
+  GROUP BY line_id, file_id, line_no, line
 ),
 toks AS (
   SELECT *,
@@ -389,7 +390,7 @@ FROM log_lines GROUP BY line_id HAVING count(*) >= 2
 """
 
 DEDUPE_LOG_LINES_SQL = """
-SELECT line_id, any_value(file_id) AS file_id, any_value(line_no) AS line_no, any_value(host) AS host,
+SELECT line_id, any_value(file_id) AS file_id, any_value(line_no) AS line_no, max(host) AS host,
        any_value(line) AS line, min(ingested_at) AS first_ingested_at, count(*)::BIGINT AS deliveries
 FROM log_lines GROUP BY line_id
 """
@@ -480,8 +481,8 @@ INCREMENTAL_LEVEL_COUNTS_MERGE_SQL = LEVEL_COUNTS_BY_INTERVAL_SQL
 INCREMENTAL_ERROR_INTERVAL_MERGE_SQL = RANKED_ERROR_INTERVALS_SQL
 
 STREAMING_DEDUPE_LINES_SQL = """
-SELECT line_id, any_value(file_id) AS file_id, any_value(line_no) AS line_no, any_value(host) AS host,
-       min(ingested_at) AS ingested_at, any_value(line) AS line
+SELECT line_id, arg_min(file_id, ingested_at) AS file_id, arg_min(line_no, ingested_at) AS line_no,
+       arg_min_null(host, ingested_at) AS host, min(ingested_at) AS ingested_at, arg_min(line, ingested_at) AS line
 FROM log_lines GROUP BY line_id
 """
 

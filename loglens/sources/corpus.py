@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.operators.joins import broadcast_if_small, hidden_file_ids
+from loglens.operators.records import once_per_line
 from loglens.sources.tables import read_table
 
 LINE_COLUMNS = ("line_id", "file_id", "line_no", "host", "line")
@@ -36,7 +37,7 @@ def read_logs(spark: SparkSession, folder: str) -> DataFrame:
 
     Columns: line_id, file_id, line_no, host, line (copied unchanged).
     """
-    return deliveries(spark, folder).select(*LINE_COLUMNS).distinct()
+    return once_per_line(deliveries(spark, folder).select(*LINE_COLUMNS))
 
 
 def read_log_text(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
