@@ -28,24 +28,29 @@ def _col(c: str | Column) -> Column:
 def clock_ms(clock: str | Column, fail: bool = True) -> Column:
     """Milliseconds since midnight as BIGINT.
 
-    With ``fail`` (the default) a clock that does not begin with the lenient
-    form raises an error naming the token; otherwise it yields NULL. Apply it
-    only to rows that passed the record filters, never filter on its result.
+    Strict ``HH:mm:ss.SSS`` clocks (nearly all of them) are read by position;
+    only other clocks go through the lenient regular expression. With ``fail``
+    (the default) a clock that does not begin with the lenient form raises an
+    error naming the token; otherwise it yields NULL. Apply it only to rows
+    that passed the record filters, and never filter on its result.
     """
     c = _col(clock)
-    prefix = F.regexp_extract(c, CLOCK_PREFIX, 0)
-    parts = F.split(prefix, "[:.]")
-    value = (
-        F.get(parts, 0).cast("long") * 3_600_000
-        + F.get(parts, 1).cast("long") * 60_000
-        + F.get(parts, 2).cast("long") * 1_000
-        + F.get(parts, 3).cast("long")
-    )
-    parsed = F.when(prefix != "", value)
-    if not fail:
-        return parsed
-    message = F.concat(F.lit("unparsable clock token: '"), F.coalesce(c, F.lit("<none>")), F.lit("'"))
-    return F.coalesce(parsed, F.raise_error(message).cast("long"))
+
+    def field(start: int, length: int) -> Column:
+        return c.substr(start, length).cast("long")
+
+    strict = field(1, 2) * 3_600_000 + field(4, 2) * 60_000 + field(7, 2) * 1_000 + field(10, 3)
+    lenient = _lenient_ms(c)
+    if fail:
+        message = F.concat(F.lit("unparsable clock token: '"), F.coalesce(c, F.lit("<none>")), F.lit("'"))
+        lenient = F.coalesce(lenient, F.raise_error(message).cast("long"))
+    return F.when(is_strict_clock(c), strict).otherwise(lenient)
+
+
+def _lenient_ms(c: Column) -> Column:
+    parts = [F.regexp_extract(c, CLOCK_PREFIX, i).try_cast("long") for i in range(1, 5)]
+    value = parts[0] * 3_600_000 + parts[1] * 60_000 + parts[2] * 1_000 + parts[3]
+    return F.when(c.rlike(CLOCK_PREFIX), value)
 
 
 def is_strict_clock(clock: str | Column) -> Column:

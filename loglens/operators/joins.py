@@ -32,12 +32,12 @@ def hidden_file_ids(files: DataFrame) -> DataFrame:
     '.' or '_': in-progress copies, swap files and success markers."""
     name = F.substring_index(F.col("path"), "/", -1)
     hidden = name.startswith(".") | name.startswith("_")
-    return files.where(hidden).select("file_id").distinct()
+    return files.where(hidden).select("file_id")
 
 
 def file_attributes(files: DataFrame, *columns: str) -> DataFrame:
-    """One row per listed file with the requested manifest columns."""
-    return files.select("file_id", *columns).dropDuplicates(["file_id"])
+    """The requested manifest columns by file_id (unique in the manifest)."""
+    return files.select("file_id", *columns)
 
 
 def with_file_attributes(df: DataFrame, files: DataFrame, *columns: str, prefix: str = "file_") -> DataFrame:

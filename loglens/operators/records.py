@@ -41,14 +41,17 @@ def parse_logs(lines: DataFrame) -> DataFrame:
 def known_level_records(lines: DataFrame, levels: tuple[str, ...] | None = None) -> DataFrame:
     """Keep valid records (3+ tokens, token 3 a known level) and add their fields.
 
-    ``levels`` narrows the kept levels, e.g. ``("ERROR",)``.
+    ``levels`` narrows the kept levels, e.g. ``("ERROR",)``. A valid line has
+    at least three tokens, so its first three come from one split with a
+    limit of four pieces, computed once per line.
     """
     kept = lines.where(is_valid_record("line", levels) if levels else is_valid_record("line"))
-    return kept.select(
-        "*",
-        clock_token("line").alias("clock"),
-        thread_token("line").alias("thread"),
-        level_token("line").alias("level"),
+    head = kept.withColumn("_head", F.split("line", " +", 4))
+    return head.select(
+        *lines.columns,
+        F.col("_head")[0].alias("clock"),
+        F.col("_head")[1].alias("thread"),
+        F.col("_head")[2].alias("level"),
         last_token("line").alias("last_token"),
     )
 

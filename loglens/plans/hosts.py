@@ -48,7 +48,7 @@ def level_counts_per_host(spark: SparkSession, folder: str) -> DataFrame:
 def level_counts_by_service(spark: SparkSession, folder: str) -> DataFrame:
     """service, level, n_messages through the host inventory (NULL when unknown)."""
     per_host = _host_records(spark, folder, "level").groupBy("eff_host", "level").agg(F.count("*").alias("n"))
-    services = _hosts(spark, folder).select(F.col("host").alias("eff_host"), "service").dropDuplicates(["eff_host"])
+    services = _hosts(spark, folder).select(F.col("host").alias("eff_host"), "service")
     joined = per_host.join(broadcast_if_small(services), "eff_host", "left")
     return (
         joined.groupBy("service", "level")
@@ -106,7 +106,6 @@ def host_zone_interval_counts(
         _hosts(spark, folder)
         .where(F.col("utc_offset_minutes").isNotNull())
         .select(F.col("host").alias("eff_host"), F.col("utc_offset_minutes").cast("long").alias("o"))
-        .dropDuplicates(["eff_host"])
     )
     zoned = recs.join(broadcast_if_small(zones), "eff_host")
     shifted = zoned.withColumn("bucket", trunc_div(F.col("ms") - F.col("o") * 60_000, width))

@@ -264,9 +264,12 @@ def error_count_anomalies(
     population standard deviations.
 
     Days are every log_date with a valid record. A day without errors in a
-    slot counts as zero, which is folded in arithmetically (sums over the
+    slot counts as zero; that is folded in arithmetically (sums over the
     observed days divided by the number of days) instead of materialising a
-    day-by-slot grid. The threshold test is exact integer arithmetic.
+    day-by-slot grid. The data is read once: per-file counts are reduced to
+    a (day, slot) table, bounded by days x slots whatever the volume, and the
+    per-slot statistics are window aggregates over it. The threshold test is
+    exact integer arithmetic.
     """
     n = check_interval(slot_seconds)
     per_file = (
@@ -276,15 +279,18 @@ def error_count_anomalies(
     )
     dates = file_attributes(_files(spark, folder), "log_date").where(F.col("log_date").isNotNull())
     daily = per_file.join(broadcast_if_small(dates), "file_id").groupBy("log_date", "bucket").agg(F.sum("c").alias("c"))
-    n_days = daily.select("log_date").distinct().agg(F.count("*").alias("n_days")).withColumn("one", F.lit(1))
-    errors = daily.where(F.col("c") > 0)
-    stats = errors.groupBy("bucket").agg(F.sum("c").alias("s1"), F.sum(F.col("c") * F.col("c")).alias("s2"))
-    stats = stats.withColumn("one", F.lit(1)).join(F.broadcast(n_days), "one").drop("one")
+    by_slot = Window.partitionBy("bucket")
+    stats = daily.select(
+        "*",
+        F.size(F.collect_set("log_date").over(Window.partitionBy())).cast("long").alias("n_days"),
+        F.sum("c").over(by_slot).alias("s1"),
+        F.sum(F.col("c") * F.col("c")).over(by_slot).alias("s2"),
+    )
     # num = D^2 * variance, an exact integer; excess = D * (c - mean).
-    joined = errors.join(stats, "bucket").withColumn(
-        "num", F.col("n_days") * F.col("s2") - F.col("s1") * F.col("s1")
-    ).withColumn("excess", F.col("c") * F.col("n_days") - F.col("s1"))
-    flagged = joined.where(
+    judged = stats.withColumn("num", F.col("n_days") * F.col("s2") - F.col("s1") * F.col("s1")).withColumn(
+        "excess", F.col("c") * F.col("n_days") - F.col("s1")
+    )
+    flagged = judged.where(
         (F.col("num") > 0) & (F.col("excess") > 0) & (F.col("excess") * F.col("excess") > (n_sd * n_sd) * F.col("num"))
     )
     return flagged.orderBy("log_date", "bucket").select(
