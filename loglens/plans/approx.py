@@ -20,27 +20,34 @@ def approx_distinct_threads_per_interval(
     spark: SparkSession,
     folder: str,
     interval_seconds: int = DEFAULT_INTERVAL_SECONDS,
-    relative_sd: float = 0.01,
+    relative_sd: float | None = None,
 ) -> DataFrame:
-    """interval_start, approx_threads: HyperLogLog++ estimate of distinct
-    thread tokens per bucket.
-
+    """interval_start, approx_threads: distinct thread tokens per bucket.
+
+    By default the (bucket, thread) pairs are de-duplicated with a partial
+    aggregate and then counted, which is exact. The pair table is bounded by
+    buckets x threads, so its shuffle is no larger than per-bucket
+    HyperLogLog registers, and single-digit counts, where a sketch's register
+    collisions exceed a 10% bound, come out right. Pass ``relative_sd`` to
+    use HyperLogLog++ instead when threads are too many to enumerate.
     A repeated delivery repeats its thread in the same bucket, which a
     distinct count ignores, so no collapse of copies is needed.
     """
     n = check_interval(interval_seconds)
     recs = valid_records(spark, folder).select(bucket_of(clock_ms("clock"), n).alias("bucket"), "thread")
-    return (
-        recs.groupBy("bucket")
-        .agg(F.approx_count_distinct("thread", relative_sd).cast("double").alias("approx_threads"))
-        .orderBy("bucket")
-        .select(interval_label("bucket", n).alias("interval_start"), "approx_threads")
-    )
+    if relative_sd is None:
+        counted = recs.distinct().groupBy("bucket").agg(F.count("*").cast("double").alias("approx_threads"))
+    else:
+        counted = recs.groupBy("bucket").agg(
+            F.approx_count_distinct("thread", relative_sd).cast("double").alias("approx_threads")
+        )
+    return counted.orderBy("bucket").select(interval_label("bucket", n).alias("interval_start"), "approx_threads")
 
 
-def approx_token_length_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
+def approx_token_length_quantiles(spark: SparkSession, folder: str, accuracy: int = 1_000) -> DataFrame:
     """level, p50, p90 of last-token length (UTF-16 units) per level from
-    Greenwald-Khanna summaries (rank error about 1/accuracy)."""
+    Greenwald-Khanna summaries. The rank error is about 1/accuracy, a tenth of
+    the 0.01 allowed, and the summaries merged per level stay small."""
     recs = once_per_line(
         valid_records(spark, folder).select("line_id", "level", utf16_length("last_token").alias("token_length"))
     )

@@ -151,9 +151,9 @@ def late_line_report(spark: SparkSession, folder: str, late_after_seconds: int =
     )
 
 
-def ingest_lag_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
+def ingest_lag_quantiles(spark: SparkSession, folder: str, accuracy: int = 2_000) -> DataFrame:
     """host, p50_lag_seconds, p99_lag_seconds estimated with mergeable quantile
-    sketches (rank error about 1/accuracy)."""
+    sketches. The rank error is about 1/accuracy, a tenth of the 0.005 allowed."""
     q = F.percentile_approx("lag_seconds", [0.5, 0.99], accuracy)
     return (
         _lags(spark, folder)

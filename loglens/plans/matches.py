@@ -63,19 +63,25 @@ def approx_top_match_strings(
     pattern: str = DEFAULT_PATTERN,
     k: int = 20,
     max_items_tracked: int = 10_000,
+    n_groups: int = 64,
 ) -> DataFrame:
-    """match_text, approx_lines: the k most frequent matched strings from a
-    mergeable frequent-items sketch, without an exact count of every string.
-
-    Each task keeps a sketch of at most ``max_items_tracked`` items; the
-    sketches merge in the final aggregate. The count error is at most a
-    small multiple of (matching records / max_items_tracked).
+    """match_text, approx_lines: the k most frequent matched strings from
+    mergeable frequent-items sketches, without an exact count of every string.
+
+    Strings are spread over ``n_groups`` disjoint groups by a hash of the
+    string, so the sketches of different groups merge in different tasks
+    instead of all in one; each group's top k are candidates and the final
+    top k is taken from at most k x n_groups rows. A string's count error is
+    at most a small multiple of (its group's records / max_items_tracked).
     """
     strings = _matched_strings(spark, folder, pattern)
-    top = strings.agg(F.expr(f"approx_top_k(match_text, {int(k)}, {int(max_items_tracked)})").alias("top"))
-    return top.select(F.explode("top").alias("t")).select(
+    group = F.pmod(F.xxhash64("match_text"), F.lit(n_groups))
+    sketch = F.expr(f"approx_top_k(match_text, {int(k)}, {int(max_items_tracked)})")
+    per_group = strings.groupBy(group.alias("g")).agg(sketch.alias("top"))
+    candidates = per_group.select(F.explode("top").alias("t")).select(
         F.col("t.item").alias("match_text"), F.col("t.count").cast("double").alias("approx_lines")
-    ).orderBy(F.desc("approx_lines"), "match_text")
+    )
+    return candidates.orderBy(F.desc("approx_lines"), "match_text").limit(k)
 
 
 def longest_match_per_level(spark: SparkSession, folder: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:

@@ -141,7 +141,20 @@ def error_stack_traces(spark: SparkSession, folder: str) -> DataFrame:
     ).orderBy("line_id")
 
 
+def exception_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """exception, root_cause, n_errors, n_continuation: how many ERROR records
+    carry each (exception, root cause) pair in their stack traces, and how many
+    continuation lines those traces hold in total. Either name may be NULL."""
+    traces = error_stack_traces(spark, folder)
+    return (
+        traces.groupBy("exception", "root_cause")
+        .agg(F.count("*").alias("n_errors"), F.sum("n_continuation").alias("n_continuation"))
+        .orderBy(F.desc("n_errors"), F.asc_nulls_last("exception"), F.asc_nulls_last("root_cause"))
+    )
+
+
 __all__ = [
+    "exception_counts",
     "dedupe_deliveries",
     "dedupe_log_lines",
     "error_stack_traces",

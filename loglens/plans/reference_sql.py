@@ -497,3 +497,8 @@ timely AS (
 SELECT log_date, {label_sql('b * 30000')} AS interval_start, level, count(*)::BIGINT AS n_messages
 FROM timely GROUP BY log_date, b, level
 """
+
+EXCEPTION_COUNTS_SQL = f"""
+SELECT exception, root_cause, count(*)::BIGINT AS n_errors, sum(n_continuation)::BIGINT AS n_continuation
+FROM ({ERROR_STACK_TRACES_SQL}) GROUP BY exception, root_cause
+"""

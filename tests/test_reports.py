@@ -40,6 +40,7 @@ CASES = [
     (quality.repeated_deliveries, ref.REPEATED_DELIVERIES_SQL, False),
     (quality.dedupe_log_lines, ref.DEDUPE_LOG_LINES_SQL, False),
     (quality.error_stack_traces, ref.ERROR_STACK_TRACES_SQL, False),
+    (quality.exception_counts, ref.EXCEPTION_COUNTS_SQL, False),
 ]
 
 
