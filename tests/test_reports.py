@@ -47,3 +47,9 @@ CASES = [
 @pytest.mark.parametrize("query,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference(spark, duck, folder, query, sql, ordered):
     assert_same(query(spark, folder), duck, sql, ordered=ordered)
+
+
+@pytest.mark.parametrize("block_lines", [1, 2, 3, 7, 1000])
+def test_stack_traces_stitch_across_blocks(spark, duck, folder, block_lines):
+    got = quality.error_stack_traces(spark, folder, block_lines=block_lines)
+    assert_same(got, duck, ref.ERROR_STACK_TRACES_SQL)
