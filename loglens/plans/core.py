@@ -33,10 +33,15 @@ def valid_records(spark: SparkSession, folder: str, levels: tuple[str, ...] | No
 
 
 def parse_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """line_id, clock, thread, level, last_token, n_tokens for every corpus line."""
-    return parse_fields(read_logs(spark, folder)).select(
+    """line_id, clock, thread, level, last_token, n_tokens for every corpus line.
+
+    Lines are parsed where they are scanned; only the parsed fields cross the
+    shuffle that collapses repeated deliveries.
+    """
+    parsed = parse_fields(deliveries(spark, folder)).select(
         "line_id", "clock", "thread", "level", "last_token", "n_tokens"
     )
+    return once_per_line(parsed)
 
 
 def known_level_records_view(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from loglens.config import DEFAULT_PATTERN, check_pattern
 from loglens.functions.text import first_match, matches, utf16_length
-from loglens.operators.joins import broadcast_if_small
 from loglens.operators.records import once_per_line
 from loglens.operators.reports import longest_matching_tokens
 from loglens.plans.core import valid_records
@@ -103,7 +102,8 @@ def longest_matching_token_lines(spark: SparkSession, folder: str, pattern: str
     """
     hits = _hits(spark, folder, pattern).select("line_id", "level", utf16_length("last_token").alias("token_length"))
     best = longest_matching_tokens(valid_records(spark, folder), pattern).withColumnRenamed("max_length", "token_length")
-    winners = hits.join(broadcast_if_small(best, 1000), ["level", "token_length"])
+    # At most one row per level: a proven bound, so no counting job is needed.
+    winners = hits.join(F.broadcast(best), ["level", "token_length"])
     return once_per_line(winners.select("line_id", "level", "token_length")).select(
         "level", "line_id", "token_length"
     ).orderBy("level", "line_id")

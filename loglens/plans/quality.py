@@ -12,7 +12,7 @@ from loglens.functions.tokens import is_valid_record, level_token, token_count
 from loglens.operators.joins import broadcast_if_small
 from loglens.operators.records import once_per_line
 from loglens.plans.core import valid_records
-from loglens.sources.corpus import deliveries, read_logs
+from loglens.sources.corpus import deliveries
 from loglens.sources.tables import read_table
 
 
@@ -161,11 +161,15 @@ def _trace_fragments(spark: SparkSession, folder: str, block_lines: int) -> Data
     """
     if block_lines < 1:
         raise ValueError("block_lines must be at least 1")
-    lines = read_logs(spark, folder).select("line_id", "file_id", "line_no", "line")
+    lines = deliveries(spark, folder).select("line_id", "file_id", "line_no", "line")
     first_token = F.substring_index(F.col("line"), " ", 1)
     cont = F.col("line").startswith("\t") | F.col("line").startswith("Caused by: ") | first_token.endswith(":")
     err = is_valid_record("line", ("ERROR",))
-    kept = lines.select("*", cont.alias("cont"), err.alias("err")).where(F.col("cont") | F.col("err"))
+    # Only ERROR records and continuation lines cross the shuffle that
+    # collapses repeated deliveries.
+    kept = once_per_line(
+        lines.select("*", cont.alias("cont"), err.alias("err")).where(F.col("cont") | F.col("err"))
+    )
     kept = kept.withColumn("block", floor_div(F.col("line_no"), block_lines))
     in_block = Window.partitionBy("file_id", "block").orderBy("line_no")
     prev_no = F.lag("line_no").over(in_block)

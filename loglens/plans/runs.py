@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from loglens.config import DEFAULT_INTERVAL_SECONDS, MS_PER_DAY
 from loglens.functions.clock import bucket_of, clock_ms, interval_label, label_of_ms
 from loglens.functions.text import java_regex_is_valid, matches
-from loglens.operators.joins import broadcast_if_small
 from loglens.operators.records import once_per_line
 from loglens.plans.core import valid_records
 from loglens.sinks.files import count_line_fields
@@ -139,9 +138,8 @@ def level_counts_by_interval_per_setting(spark: SparkSession, folder: str) -> Da
         ).alias("b"),
     )
     counts = spread.groupBy("b.n", "b.bucket", "level").agg(F.count("*").alias("n_messages"))
-    by_setting = counts.join(
-        broadcast_if_small(_settings_frame(spark, settings).withColumnRenamed("interval_seconds", "n")), "n"
-    )
+    # At most MAX_SETTINGS rows, checked when the settings were read.
+    by_setting = counts.join(F.broadcast(_settings_frame(spark, settings).withColumnRenamed("interval_seconds", "n")), "n")
     labels = F.coalesce(*[F.when(F.col("n") == n, interval_label("bucket", n)) for n in intervals])
     return by_setting.orderBy("setting_id", "bucket", "level").select(
         "setting_id", labels.alias("interval_start"), "level", "n_messages"
