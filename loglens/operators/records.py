@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.config import DEFAULT_INTERVAL_SECONDS, DEFAULT_PATTERN, check_interval, check_pattern
+from loglens.config import DEFAULT_INTERVAL_SECONDS, DEFAULT_PATTERN, LEVELS, check_interval, check_pattern
 from loglens.functions.clock import bucket_of, clock_ms, interval_label
 from loglens.functions.text import matches, utf16_length
 from loglens.functions.tokens import (
@@ -56,6 +56,16 @@ def known_level_records(lines: DataFrame, levels: tuple[str, ...] | None = None)
     )
 
 
+def drop_short_lines(logs: DataFrame) -> DataFrame:
+    """Keep parsed lines with three or more tokens (needs ``n_tokens``)."""
+    return logs.where(F.col("n_tokens") > 2)
+
+
+def keep_known_levels(logs: DataFrame) -> DataFrame:
+    """Keep parsed lines whose level token is exactly one of the four levels."""
+    return logs.where(F.col("level").isin(*LEVELS))
+
+
 def keep_errors(records: DataFrame) -> DataFrame:
     """Keep ERROR records."""
     return records.where(F.col("level") == "ERROR")

@@ -41,6 +41,22 @@ def count_by_bucket_level(records: DataFrame, interval_seconds: int = DEFAULT_IN
     return one.groupBy("bucket", "level").agg(F.count(F.lit(1)).alias("n_messages"))
 
 
+def count_by_bucket(records: DataFrame) -> DataFrame:
+    """bucket, n_errors: records per bucket (needs ``bucket``), one per line."""
+    one = once_per_line(narrow(records, "bucket"))
+    return one.groupBy("bucket").agg(F.count(F.lit(1)).alias("n_errors"))
+
+
+def order_by_count(counts: DataFrame) -> DataFrame:
+    """Total order by n_errors descending, ties by bucket ascending."""
+    return counts.orderBy(F.desc("n_errors"), F.asc("bucket"))
+
+
+def order_by_key(df: DataFrame, *keys: str) -> DataFrame:
+    """Total order by the given grouping keys, ascending."""
+    return df.orderBy(*keys)
+
+
 def level_histogram(records: DataFrame, interval_seconds: int = DEFAULT_INTERVAL_SECONDS) -> DataFrame:
     """interval_start, level, n_messages ordered by bucket then level.
 

@@ -30,15 +30,29 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/loglens/{purpose}-{uuid.uuid4().hex}"
 
 
+# Session settings the jobs rely on at scale, applied only where the cluster
+# configuration leaves them unset. The initial shuffle width is generous so
+# that the line-id shuffle of a large corpus starts in partitions of a few
+# hundred megabytes; adaptive execution then merges the small ones and splits
+# skewed join partitions.
+SCALE_DEFAULTS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "4096",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
 def build_session(app_name: str = "loglens", master: str | None = None) -> SparkSession:
-    """Session with adaptive execution on, as the jobs expect."""
+    """Session for the command-line jobs; cluster settings take precedence."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return (
-        builder.config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .getOrCreate()
-    )
+    spark = builder.getOrCreate()
+    given = spark.sparkContext.getConf()
+    for key, value in SCALE_DEFAULTS.items():
+        if not given.contains(key):
+            spark.conf.set(key, value)
+    return spark

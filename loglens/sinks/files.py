@@ -33,6 +33,16 @@ def write_report(df: DataFrame, path: str, sep: str = ",") -> None:
     )
 
 
+def write_csv_report(df: DataFrame, path: str) -> None:
+    """One comma-separated report file (level counts, histograms, longest tokens)."""
+    write_report(df, path, sep=",")
+
+
+def write_tsv_report(df: DataFrame, path: str) -> None:
+    """One tab-separated report file (the error-interval ranking)."""
+    write_report(df, path, sep="\t")
+
+
 def write_interval_counts(counts: DataFrame, path: str) -> None:
     """Save ``bucket<TAB>n_errors`` lines in any number of files; refuses an existing path."""
     (
