@@ -12,6 +12,14 @@ computes one report and writes it as a single headerless delimited file:
 * ``resume-ranking COUNTS OUTPUT [--interval N]``: ranks saved counts only.
 * ``longest-matching-token INPUT OUTPUT [--pattern P]``: ``LEVEL,LENGTH``.
 
+Jobs over a warehouse folder of Parquet tables:
+
+* ``quarantine-rejected-lines TABLES OUTPUT``: rejected lines with reasons (Parquet).
+* ``dedupe-log-lines TABLES OUTPUT``: each delivered line once (Parquet).
+* ``split-saved-counts TABLES READABLE QUARANTINE``: readable saved counts and
+  unreadable lines with reasons, written apart (Parquet).
+* ``resume-rankings TABLES OUTPUT``: one ranked TSV file per interrupted run.
+
 Every job checks its parameters before reading, refuses an existing output
 path, and exits with a non-zero status when any stage fails.
 """
@@ -26,8 +34,15 @@ from pyspark.sql import DataFrame, SparkSession
 from loglens.config import DEFAULT_INTERVAL_SECONDS, DEFAULT_PATTERN, check_interval, check_pattern
 from loglens.operators import reports
 from loglens.operators.records import known_level_records
+from loglens.plans import quality, runs
 from loglens.session import build_session
-from loglens.sinks.files import read_interval_count_files, write_interval_counts, write_report
+from loglens.sinks.files import (
+    read_interval_count_files,
+    write_interval_counts,
+    write_quarantine,
+    write_report,
+    write_reports_per_run,
+)
 from loglens.sources.corpus import read_log_text
 
 
@@ -84,6 +99,27 @@ def run_longest_matching_token(
     write_report(reports.longest_matching_tokens(text_records(spark, input_path, recursive), p), output_path)
 
 
+def run_quarantine_rejected_lines(spark: SparkSession, folder: str, path: str) -> None:
+    """Write every corpus line no report counts, with its reason, as Parquet."""
+    write_quarantine(quality.rejected_lines(spark, folder), path)
+
+
+def run_dedupe_log_lines(spark: SparkSession, folder: str, path: str) -> None:
+    """Write the delivered lines once each, with first arrival and deliveries, as Parquet."""
+    quality.dedupe_log_lines(spark, folder).write.mode("errorifexists").parquet(path)
+
+
+def run_split_saved_counts(spark: SparkSession, folder: str, readable_path: str, quarantine_path: str) -> None:
+    """Write readable saved counts and the unreadable lines (with reasons) apart."""
+    runs.read_interval_counts(spark, folder).write.mode("errorifexists").parquet(readable_path)
+    write_quarantine(runs.saved_count_rejects(spark, folder), quarantine_path)
+
+
+def run_resume_rankings(spark: SparkSession, folder: str, output_path: str) -> None:
+    """Finish every interrupted run from its saved counts: one TSV file per run."""
+    write_reports_per_run(runs.ranked_counts_per_run(spark, folder), output_path)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="loglens", description="Application-log reports on Spark.")
     sub = parser.add_subparsers(dest="job", required=True)
@@ -103,6 +139,15 @@ def _parser() -> argparse.ArgumentParser:
     add("ranked-error-intervals", "input", "counts", "output", pattern=True, interval=True)
     add("resume-ranking", "counts", "output", interval=True)
     add("longest-matching-token", "input", "output", pattern=True)
+    for name, paths in (
+        ("quarantine-rejected-lines", ("tables", "output")),
+        ("dedupe-log-lines", ("tables", "output")),
+        ("split-saved-counts", ("tables", "readable", "quarantine")),
+        ("resume-rankings", ("tables", "output")),
+    ):
+        p = sub.add_parser(name)
+        for path in paths:
+            p.add_argument(path)
     return parser
 
 
@@ -124,6 +169,14 @@ def main(argv: list[str] | None = None) -> int:
             run_resume_ranking(spark, args.counts, args.output, args.interval)
         elif args.job == "longest-matching-token":
             run_longest_matching_token(spark, args.input, args.output, args.pattern, args.recursive)
+        elif args.job == "quarantine-rejected-lines":
+            run_quarantine_rejected_lines(spark, args.tables, args.output)
+        elif args.job == "dedupe-log-lines":
+            run_dedupe_log_lines(spark, args.tables, args.output)
+        elif args.job == "split-saved-counts":
+            run_split_saved_counts(spark, args.tables, args.readable, args.quarantine)
+        elif args.job == "resume-rankings":
+            run_resume_rankings(spark, args.tables, args.output)
     finally:
         spark.stop()
     return 0

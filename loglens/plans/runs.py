@@ -80,6 +80,19 @@ def ranked_error_intervals_resume(spark: SparkSession, folder: str) -> DataFrame
     )
 
 
+def ranked_counts_per_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The resumed rankings with an ``_order`` column giving each row's rank
+    within its run, for writing one report file per run."""
+    counts = parse_saved_counts(_saved(spark, folder)).where(F.col("reason").isNull())
+    seconds = F.coalesce(F.col("interval_seconds"), F.lit(DEFAULT_INTERVAL_SECONDS))
+    return counts.select(
+        "run_id",
+        _label_with_interval(F.col("bucket"), seconds).alias("interval_start"),
+        "n_errors",
+        F.struct((-F.col("n_errors")).alias("n"), "bucket", "entry_id").alias("_order"),
+    )
+
+
 # ------------------------------------------------------------ run settings
 
 

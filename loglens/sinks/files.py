@@ -81,6 +81,25 @@ def read_interval_count_files(spark: SparkSession, path: str) -> DataFrame:
     return parse_interval_count_lines(lines).select("bucket", "n_errors")
 
 
+def write_reports_per_run(ranked: DataFrame, path: str, run_column: str = "run_id") -> None:
+    """One headerless tab-separated file per run, rows in the order of ``ranked``.
+
+    Each run's rows are brought to one task (the file is per run by design)
+    and keep their ranking order; files land in ``<path>/<run_column>=<id>/``.
+    """
+    (
+        ranked.repartition(run_column)
+        .sortWithinPartitions(run_column, "_order")
+        .drop("_order")
+        .write.mode("errorifexists")
+        .partitionBy(run_column)
+        .option("header", "false")
+        .option("sep", "\t")
+        .option("lineSep", "\n")
+        .csv(path)
+    )
+
+
 def write_quarantine(rejected: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write rejected rows (with their reason) as a Parquet table at ``path``."""
     rejected.write.mode(mode).parquet(path)

@@ -5,10 +5,13 @@ from __future__ import annotations
 import glob
 import gzip
 import os
+import subprocess
+import sys
 
 import pytest
 
 from loglens import jobs
+from loglens.plans import runs
 from loglens.sources.corpus import read_log_text
 
 # Made-up log lines, one per parsing rule, with the purpose of each.
@@ -143,3 +146,51 @@ def test_text_source_skips_hidden_and_reads_gzip(spark, tmp_path):
 def test_interval_checked_before_reading(spark, tmp_path):
     with pytest.raises(ValueError):
         jobs.run_level_counts_by_interval(spark, str(tmp_path / "missing"), str(tmp_path / "o"), interval_seconds=0)
+
+
+def test_warehouse_jobs(spark, folder, tmp_path):
+    jobs.run_quarantine_rejected_lines(spark, folder, str(tmp_path / "rejected"))
+    rejected = spark.read.parquet(str(tmp_path / "rejected"))
+    assert set(rejected.columns) == {"line_id", "reason", "level_token", "line"}
+    assert rejected.count() == rejected.select("line_id").distinct().count() > 0
+
+    jobs.run_dedupe_log_lines(spark, folder, str(tmp_path / "dedupe"))
+    once = spark.read.parquet(str(tmp_path / "dedupe"))
+    assert once.count() == once.select("line_id").distinct().count()
+
+    jobs.run_split_saved_counts(spark, folder, str(tmp_path / "readable"), str(tmp_path / "bad"))
+    readable = spark.read.parquet(str(tmp_path / "readable")).count()
+    bad = spark.read.parquet(str(tmp_path / "bad")).count()
+    total = spark.read.parquet(os.path.join(folder, "saved_counts.parquet")).count()
+    assert readable + bad == total and bad > 0
+
+
+def test_one_ranked_file_per_run(spark, folder, tmp_path):
+    out = str(tmp_path / "per-run")
+    jobs.run_resume_rankings(spark, folder, out)
+    expected = {}
+    for r in runs.ranked_error_intervals_resume(spark, folder).collect():
+        expected.setdefault(r.run_id, []).append(f"{r.interval_start}\t{r.n_errors}")
+    run_dirs = sorted(glob.glob(os.path.join(out, "run_id=*")))
+    assert len(run_dirs) == len(expected)
+    for d in run_dirs:
+        run_id = int(d.rsplit("=", 1)[1])
+        parts = glob.glob(os.path.join(d, "part-*"))
+        assert len(parts) == 1
+        with open(parts[0]) as f:
+            assert f.read().splitlines() == expected[run_id]
+
+
+def test_command_line_exit_status(logs, tmp_path):
+    env = dict(os.environ, PYTHONPATH=os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    ok = subprocess.run(
+        [sys.executable, "-m", "loglens.jobs", "level-counts", logs, str(tmp_path / "out")],
+        env=env, capture_output=True, timeout=600,
+    )
+    assert ok.returncode == 0, ok.stderr[-2000:]
+    assert _report(str(tmp_path / "out")) == b"DEBUG,2\nERROR,6\nINFO,2\nWARN,2\n"
+    again = subprocess.run(
+        [sys.executable, "-m", "loglens.jobs", "level-counts", logs, str(tmp_path / "out")],
+        env=env, capture_output=True, timeout=600,
+    )
+    assert again.returncode != 0
