@@ -7,10 +7,16 @@ import os
 import duckdb
 import pytest
 
+from loglens.plans import reference_sql as ref
+from loglens.plans import runs
 from tests import test_core, test_reports
 from tests.conftest import TABLES, assert_same
 
-CASES = test_core.CASES + test_reports.CASES
+CASES = test_core.CASES + test_reports.CASES + [
+    (runs.read_interval_counts, ref.READ_INTERVAL_COUNTS_SQL, False),
+    (runs.saved_count_rejects, ref.SAVED_COUNT_REJECTS_SQL, False),
+    (runs.ranked_error_intervals_resume, ref.RANKED_ERROR_INTERVALS_RESUME_SQL, True),
+]
 
 
 @pytest.fixture(scope="module")
