@@ -287,10 +287,10 @@ def error_count_anomalies(
         F.sum(F.col("c") * F.col("c")).over(by_slot).alias("s2"),
     )
     # num = D^2 * variance, an exact integer; excess = D * (c - mean).
-    judged = stats.withColumn("num", F.col("n_days") * F.col("s2") - F.col("s1") * F.col("s1")).withColumn(
+    scored = stats.withColumn("num", F.col("n_days") * F.col("s2") - F.col("s1") * F.col("s1")).withColumn(
         "excess", F.col("c") * F.col("n_days") - F.col("s1")
     )
-    flagged = judged.where(
+    flagged = scored.where(
         (F.col("num") > 0) & (F.col("excess") > 0) & (F.col("excess") * F.col("excess") > (n_sd * n_sd) * F.col("num"))
     )
     return flagged.orderBy("log_date", "bucket").select(
