@@ -14,7 +14,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Declared schemas of the warehouse tables. Reading with a declared schema
+# skips footer inference and fails fast on a table of the wrong shape.
+SCHEMAS = {
+    "log_lines": "line_id BIGINT, file_id BIGINT, line_no BIGINT, host STRING, "
+    "ingested_at TIMESTAMP_NTZ, line STRING",
+    "log_files": "file_id BIGINT, host STRING, path STRING, log_date DATE, compressed BOOLEAN, "
+    "n_bytes BIGINT, modified_at TIMESTAMP_NTZ",
+    "hosts": "host STRING, service STRING, datacenter STRING, utc_offset_minutes INT, retired_at TIMESTAMP_NTZ",
+    "run_settings": "setting_id BIGINT, name STRING, pattern STRING, interval_seconds INT, created_at TIMESTAMP_NTZ",
+    "saved_counts": "entry_id BIGINT, run_id BIGINT, interval_seconds INT, path STRING, line STRING, "
+    "written_at TIMESTAMP_NTZ",
+}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table of a warehouse folder."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read one table of a warehouse folder (with its declared schema when known)."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    schema = SCHEMAS.get(name)
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)

@@ -27,10 +27,9 @@ from loglens.functions.clock import bucket_of, clock_ms
 from loglens.functions.text import matches
 from loglens.operators.joins import broadcast_if_small, file_attributes, hidden_file_ids
 from loglens.operators.records import known_level_records
+from loglens.sources.tables import SCHEMAS
 
-LOG_LINE_SCHEMA = (
-    "line_id BIGINT, file_id BIGINT, line_no BIGINT, host STRING, ingested_at TIMESTAMP_NTZ, line STRING"
-)
+LOG_LINE_SCHEMA = SCHEMAS["log_lines"]
 
 
 def read_line_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
