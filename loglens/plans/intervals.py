@@ -173,9 +173,11 @@ def level_counts_by_interval_filled(
         F.count("*").alias("n_messages")
     )
     n_buckets = math.ceil(SECONDS_PER_DAY / n)
-    grid = spark.range(0, n_buckets).select(
-        F.col("id").alias("bucket"), F.explode(F.array(*[F.lit(v) for v in LEVELS])).alias("level"), F.lit(0).cast("long").alias("n_messages")
-    )
+    levels = F.explode(F.array(*[F.lit(v) for v in LEVELS])).alias("level")
+    day_grid = spark.range(0, n_buckets).select(F.col("id").alias("bucket"), levels)
+    # A bucket reached beyond the day joins the grid with all four levels too.
+    late_grid = counts.where(F.col("bucket") >= n_buckets).select("bucket").distinct().select("bucket", levels)
+    grid = day_grid.unionByName(late_grid).withColumn("n_messages", F.lit(0).cast("long"))
     filled = counts.unionByName(grid).groupBy("bucket", "level").agg(F.sum("n_messages").alias("n_messages"))
     return filled.orderBy("bucket", "level").select(
         interval_label("bucket", n).alias("interval_start"), "level", "n_messages"
@@ -278,8 +280,14 @@ def error_count_anomalies(
         .agg(F.count_if(F.col("level") == "ERROR").alias("c"))
     )
     dates = file_attributes(_files(spark, folder), "log_date").where(F.col("log_date").isNotNull())
-    daily = per_file.join(broadcast_if_small(dates), "file_id").groupBy("log_date", "bucket").agg(F.sum("c").alias("c"))
+    slots = math.ceil(SECONDS_PER_DAY / n)
+    daily = (
+        per_file.join(broadcast_if_small(dates), "file_id")
+        .groupBy("log_date", "bucket")
+        .agg(F.sum("c").alias("c"))
+    )
     by_slot = Window.partitionBy("bucket")
+    # Days come from every dated valid record; statistics cover the day's slots.
     stats = daily.select(
         "*",
         F.size(F.collect_set("log_date").over(Window.partitionBy())).cast("long").alias("n_days"),
@@ -290,9 +298,8 @@ def error_count_anomalies(
     scored = stats.withColumn("num", F.col("n_days") * F.col("s2") - F.col("s1") * F.col("s1")).withColumn(
         "excess", F.col("c") * F.col("n_days") - F.col("s1")
     )
-    flagged = scored.where(
-        (F.col("num") > 0) & (F.col("excess") > 0) & (F.col("excess") * F.col("excess") > (n_sd * n_sd) * F.col("num"))
-    )
+    above = F.col("excess") * F.col("excess") > (n_sd * n_sd) * F.col("num")
+    flagged = scored.where((F.col("bucket") < slots) & (F.col("num") > 0) & (F.col("excess") > 0) & above)
     return flagged.orderBy("log_date", "bucket").select(
         "log_date",
         interval_label("bucket", n).alias("interval_start"),

@@ -206,7 +206,9 @@ LEVEL_COUNTS_BY_INTERVAL_FILLED_SQL = RECORDS_CTE + f"""
 grid AS (
   SELECT r.range AS b, v.level
   FROM range(0, 2880) r, (VALUES ('DEBUG'), ('ERROR'), ('INFO'), ('WARN')) v(level)
-  UNION SELECT b, level FROM counts
+  UNION
+  SELECT c.b, v.level
+  FROM (SELECT DISTINCT b FROM counts) c, (VALUES ('DEBUG'), ('ERROR'), ('INFO'), ('WARN')) v(level)
 )
 SELECT {label_sql('g.b * 30000')} AS interval_start, g.level, coalesce(c.n, 0)::BIGINT AS n_messages
 FROM grid g LEFT JOIN counts c ON c.b = g.b AND c.level = g.level
