@@ -52,7 +52,13 @@ def first_deliveries(stream: DataFrame, dedupe_horizon: str | None = None) -> Da
     lateness). With one, state older than the watermark is dropped.
     """
     if dedupe_horizon:
-        return stream.withWatermark("ingested_at", dedupe_horizon).dropDuplicatesWithinWatermark(["line_id"])
+        # Watermarks need a zone-aware timestamp; arrivals are wall-clock times.
+        timed = stream.withColumn("_arrival", F.col("ingested_at").cast("timestamp"))
+        return (
+            timed.withWatermark("_arrival", dedupe_horizon)
+            .dropDuplicatesWithinWatermark(["line_id"])
+            .drop("_arrival")
+        )
     return stream.dropDuplicates(["line_id"])
 
 

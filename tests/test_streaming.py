@@ -111,3 +111,19 @@ def test_incremental_merge_resumes_and_is_idempotent(spark, folder, tmp_path):
     )
     assert incremental.committed_batches(spark, store) == committed
     assert sorted(spark.read.parquet(f"{store}/counts/batch={committed[-1]}").collect()) == before
+
+
+def test_bounded_dedupe_state_gives_same_counts(spark, folder, tmp_path):
+    days = _landing(spark, folder, str(tmp_path / "days"))
+    landing = str(tmp_path / "landing")
+    _copy_into(days, landing)
+    stream = streaming.read_line_stream(spark, landing, max_files_per_trigger=3)
+    files = read_table(spark, folder, "log_files")
+    # Copies in these tables arrive within a few days of each other.
+    q = streaming.publish_each_batch(
+        streaming.level_counts_stream(stream, files, dedupe_horizon="10 days"),
+        str(tmp_path / "out"), str(tmp_path / "ck"), available_now=True,
+    )
+    q.awaitTermination()
+    got = {r.level: r.n_messages for r in streaming.read_published(spark, str(tmp_path / "out")).collect()}
+    assert got == {r.level: r.n_messages for r in core.level_counts(spark, folder).collect()}
