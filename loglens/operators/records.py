@@ -80,22 +80,25 @@ def once_per_line(df: DataFrame) -> DataFrame:
     """Collapse repeated deliveries: one row per line_id.
 
     Copies of a line carry the same text, file and position, so every column
-    derived from them agrees across copies and a plain ``distinct`` collapses
-    them with a hash aggregate (partial aggregate before the exchange, no
-    sort). The collector's ``host`` may be missing on some copies only; when
-    ``df`` carries it, the copies are grouped on everything else and keep the
-    non-NULL host. Text read straight from files has no line identity and
-    passes unchanged. Call it after filtering and narrowing, so the shuffle
-    carries only the columns the report needs.
+    derived from them agrees across copies. Copies of one line arrive at
+    different times and so sit in different input tasks, which makes a
+    map-side partial aggregate useless here; the rows are hash-partitioned by
+    line_id and collapsed after the exchange, in one stage with no extra
+    shuffle. The collector's ``host`` may be missing on some copies only;
+    when ``df`` carries it, the copies keep the non-NULL host. Text read
+    straight from files has no line identity and passes unchanged. Call it
+    after filtering and narrowing, so the shuffle carries only the columns
+    the report needs.
     """
     if "line_id" not in df.columns:
         return df
     if "ingested_at" in df.columns:
         raise ValueError("drop ingested_at before collapsing copies; copies differ in it")
+    by_line = df.repartition("line_id")
     if "host" not in df.columns:
-        return df.distinct()
+        return by_line.distinct()
     keys = [c for c in df.columns if c != "host"]
-    return df.groupBy(*keys).agg(F.max("host").alias("host")).select(*df.columns)
+    return by_line.groupBy(*keys).agg(F.max("host").alias("host")).select(*df.columns)
 
 
 def with_time_of_day(records: DataFrame) -> DataFrame:

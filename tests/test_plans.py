@@ -42,13 +42,23 @@ def test_scan_reads_only_needed_columns(spark, folder):
     assert read_schemas == ["ReadSchema: struct<line_id:bigint,file_id:bigint,line:string>"]
 
 
-def test_partial_aggregate_before_each_exchange(spark, folder):
-    tree = formatted_plan(core.level_counts_by_interval(spark, folder)).split("\n\n")[0]
-    nodes = [line.lstrip(" :+-") for line in tree.splitlines()]
-    shuffles = [i for i, node in enumerate(nodes) if node.startswith("Exchange")]
-    assert len(shuffles) >= 2
-    # Each shuffle's input is an aggregate, so rows are reduced before they move.
-    assert all(nodes[i + 1].startswith("HashAggregate") for i in shuffles)
+def simple_plan(df) -> list[str]:
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        df.explain()
+    return [line.lstrip(" :+-") for line in buffer.getvalue().splitlines()]
+
+
+def test_one_line_id_shuffle_then_partial_aggregates(spark, folder):
+    nodes = simple_plan(core.level_counts_by_interval(spark, folder))
+    by_line = [i for i, n in enumerate(nodes) if n.startswith("Exchange hashpartitioning(line_id")]
+    by_report = [i for i, n in enumerate(nodes) if n.startswith("Exchange hashpartitioning(bucket")]
+    # Copies are collapsed right after one shuffle by line id ...
+    assert len(by_line) == 1
+    assert nodes[by_line[0] - 1].startswith("HashAggregate")
+    # ... and the report's own shuffle moves partial aggregates only.
+    assert len(by_report) == 1
+    assert nodes[by_report[0] + 1].startswith("HashAggregate") and "partial_count" in nodes[by_report[0] + 1]
 
 
 def test_side_tables_are_broadcast(spark, folder):
