@@ -70,7 +70,6 @@ def repeated_deliveries(spark: SparkSession, folder: str) -> DataFrame:
             F.max("ingested_at").alias("last_ingested_at"),
         )
         .where(F.col("deliveries") >= 2)
-        .orderBy("line_id")
     )
 
 
@@ -148,7 +147,7 @@ def error_stack_traces(spark: SparkSession, folder: str, block_lines: int = 1_00
         F.when(cause_token.endswith(":"), cause_token.substr(F.lit(1), F.length(cause_token) - 1))
         .otherwise(cause_token)
         .alias("root_cause"),
-    ).orderBy("line_id")
+    )
 
 
 def _trace_fragments(spark: SparkSession, folder: str, block_lines: int) -> DataFrame:
