@@ -20,6 +20,9 @@ Jobs over a warehouse folder of Parquet tables:
   unreadable lines with reasons, written apart (Parquet).
 * ``resume-rankings TABLES OUTPUT``: one ranked TSV file per interrupted run.
 
+With ``--tables`` the four jobs above read a warehouse folder of Parquet
+tables instead of raw text, counting repeated deliveries once.
+
 Every job checks its parameters before reading, refuses an existing output
 path, and exits with a non-zero status when any stage fails.
 """
@@ -34,7 +37,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loglens.config import DEFAULT_INTERVAL_SECONDS, DEFAULT_PATTERN, check_interval, check_pattern
 from loglens.operators import reports
 from loglens.operators.records import known_level_records
-from loglens.plans import quality, runs
+from loglens.plans import core, quality, runs
 from loglens.session import build_session
 from loglens.sinks.files import (
     read_interval_count_files,
@@ -51,8 +54,16 @@ def text_records(spark: SparkSession, path: str, recursive: bool = False) -> Dat
     return known_level_records(read_log_text(spark, path, recursive))
 
 
-def run_level_counts(spark: SparkSession, input_path: str, output_path: str, recursive: bool = False) -> None:
-    write_report(reports.count_levels(text_records(spark, input_path, recursive)), output_path)
+def input_records(spark: SparkSession, path: str, recursive: bool = False, tables: bool = False) -> DataFrame:
+    """Valid records of raw log text, or of a warehouse folder's visible
+    deliveries (with ``line_id``, so reports count repeated deliveries once)."""
+    return core.valid_records(spark, path) if tables else text_records(spark, path, recursive)
+
+
+def run_level_counts(
+    spark: SparkSession, input_path: str, output_path: str, recursive: bool = False, tables: bool = False
+) -> None:
+    write_report(reports.count_levels(input_records(spark, input_path, recursive, tables)), output_path)
 
 
 def run_level_counts_by_interval(
@@ -61,9 +72,10 @@ def run_level_counts_by_interval(
     output_path: str,
     interval_seconds: int = DEFAULT_INTERVAL_SECONDS,
     recursive: bool = False,
+    tables: bool = False,
 ) -> None:
     n = check_interval(interval_seconds)
-    write_report(reports.level_histogram(text_records(spark, input_path, recursive), n), output_path)
+    write_report(reports.level_histogram(input_records(spark, input_path, recursive, tables), n), output_path)
 
 
 def run_ranked_error_intervals(
@@ -74,11 +86,12 @@ def run_ranked_error_intervals(
     pattern: str = DEFAULT_PATTERN,
     interval_seconds: int = DEFAULT_INTERVAL_SECONDS,
     recursive: bool = False,
+    tables: bool = False,
 ) -> None:
     """Two stages: save per-bucket counts at ``counts_path``, then rank them."""
     n = check_interval(interval_seconds)
     p = check_pattern(pattern)
-    counts = reports.matching_error_counts(text_records(spark, input_path, recursive), p, n)
+    counts = reports.matching_error_counts(input_records(spark, input_path, recursive, tables), p, n)
     write_interval_counts(counts, counts_path)
     run_resume_ranking(spark, counts_path, output_path, n)
 
@@ -93,10 +106,16 @@ def run_resume_ranking(
 
 
 def run_longest_matching_token(
-    spark: SparkSession, input_path: str, output_path: str, pattern: str = DEFAULT_PATTERN, recursive: bool = False
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    pattern: str = DEFAULT_PATTERN,
+    recursive: bool = False,
+    tables: bool = False,
 ) -> None:
     p = check_pattern(pattern)
-    write_report(reports.longest_matching_tokens(text_records(spark, input_path, recursive), p), output_path)
+    records = input_records(spark, input_path, recursive, tables)
+    write_report(reports.longest_matching_tokens(records, p), output_path)
 
 
 def run_quarantine_rejected_lines(spark: SparkSession, folder: str, path: str) -> None:
@@ -133,6 +152,7 @@ def _parser() -> argparse.ArgumentParser:
         if interval:
             p.add_argument("--interval", type=int, default=DEFAULT_INTERVAL_SECONDS)
         p.add_argument("--recursive", action="store_true", help="descend into sub-folders of the input")
+        p.add_argument("--tables", action="store_true", help="the input is a warehouse folder of Parquet tables")
 
     add("level-counts", "input", "output")
     add("level-counts-by-interval", "input", "output", interval=True)
@@ -158,17 +178,17 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(f"loglens-{args.job}")
     try:
         if args.job == "level-counts":
-            run_level_counts(spark, args.input, args.output, args.recursive)
+            run_level_counts(spark, args.input, args.output, args.recursive, args.tables)
         elif args.job == "level-counts-by-interval":
-            run_level_counts_by_interval(spark, args.input, args.output, args.interval, args.recursive)
+            run_level_counts_by_interval(spark, args.input, args.output, args.interval, args.recursive, args.tables)
         elif args.job == "ranked-error-intervals":
             run_ranked_error_intervals(
-                spark, args.input, args.counts, args.output, args.pattern, args.interval, args.recursive
+                spark, args.input, args.counts, args.output, args.pattern, args.interval, args.recursive, args.tables
             )
         elif args.job == "resume-ranking":
             run_resume_ranking(spark, args.counts, args.output, args.interval)
         elif args.job == "longest-matching-token":
-            run_longest_matching_token(spark, args.input, args.output, args.pattern, args.recursive)
+            run_longest_matching_token(spark, args.input, args.output, args.pattern, args.recursive, args.tables)
         elif args.job == "quarantine-rejected-lines":
             run_quarantine_rejected_lines(spark, args.tables, args.output)
         elif args.job == "dedupe-log-lines":

@@ -11,7 +11,7 @@ import sys
 import pytest
 
 from loglens import jobs
-from loglens.plans import runs
+from loglens.plans import core, runs
 from loglens.sources.corpus import read_log_text
 
 # Made-up log lines, one per parsing rule, with the purpose of each.
@@ -194,3 +194,12 @@ def test_command_line_exit_status(logs, tmp_path):
         env=env, capture_output=True, timeout=600,
     )
     assert again.returncode != 0
+
+
+def test_core_jobs_over_warehouse_tables(spark, folder, tmp_path):
+    jobs.run_level_counts(spark, folder, str(tmp_path / "q3"), tables=True)
+    want = "".join(f"{r.level},{r.n_messages}\n" for r in core.level_counts(spark, folder).collect())
+    assert _report(str(tmp_path / "q3")).decode() == want
+    jobs.run_ranked_error_intervals(spark, folder, str(tmp_path / "counts"), str(tmp_path / "q2"), tables=True)
+    want = "".join(f"{r.interval_start}\t{r.n_errors}\n" for r in core.ranked_error_intervals(spark, folder).collect())
+    assert _report(str(tmp_path / "q2")).decode() == want
