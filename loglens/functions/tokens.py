@@ -5,8 +5,9 @@ removed. Tabs, no-break and ideographic spaces are ordinary characters. A
 leading space yields an empty first token, and a line that is empty after the
 removal has no tokens at all.
 
-The level check only needs the first three tokens, so it splits with a limit
-of four pieces instead of materialising every token of a long line.
+Tokens are picked out with anchored regular expressions, which stop after the
+first three tokens and reuse one compiled pattern, rather than splitting every
+line into all of its tokens.
 """
 
 from __future__ import annotations
@@ -16,7 +17,10 @@ from pyspark.sql import functions as F
 
 from loglens.config import LEVELS
 
-_SEPARATOR = " +"
+# Token 2 and token 3 of a line whose trailing spaces are removed; token 1
+# may be empty (a leading space), the others never are.
+_SECOND = r"^[^ ]* +([^ ]+)"
+_THIRD = r"^[^ ]* +[^ ]+ +([^ ]+)"
 
 
 def _col(c: str | Column) -> Column:
@@ -28,35 +32,26 @@ def trimmed(line: str | Column) -> Column:
     return F.rtrim(_col(line))
 
 
-def head_tokens(line: str | Column) -> Column:
-    """At most four pieces: tokens one to three and the unsplit rest."""
-    return F.split(trimmed(line), _SEPARATOR, 4)
-
-
 def token_count(line: str | Column) -> Column:
     """Number of tokens as INT; 0 for empty or all-space lines."""
     t = trimmed(line)
-    return F.when(t == "", F.lit(0)).otherwise(F.size(F.split(t, _SEPARATOR)))
-
-
-def _head(line: str | Column, position: int) -> Column:
-    t = trimmed(line)
-    return F.when(t != "", F.get(head_tokens(line), position))
+    return F.when(t == "", F.lit(0)).otherwise(F.regexp_count(t, F.lit(" +")).cast("int") + 1)
 
 
 def clock_token(line: str | Column) -> Column:
     """Token 1, or NULL when the line has no tokens."""
-    return _head(line, 0)
+    t = trimmed(line)
+    return F.when(t != "", F.substring_index(t, " ", 1))
 
 
 def thread_token(line: str | Column) -> Column:
     """Token 2, or NULL when the line has fewer than two tokens."""
-    return _head(line, 1)
+    return F.nullif(F.regexp_extract(trimmed(line), _SECOND, 1), F.lit(""))
 
 
 def level_token(line: str | Column) -> Column:
     """Token 3, or NULL when the line has fewer than three tokens."""
-    return _head(line, 2)
+    return F.nullif(F.regexp_extract(trimmed(line), _THIRD, 1), F.lit(""))
 
 
 def last_token(line: str | Column) -> Column:
@@ -70,10 +65,10 @@ def is_known_level(level: str | Column) -> Column:
     return F.coalesce(_col(level).isin(*LEVELS), F.lit(False))
 
 
-def _record_regex(levels: tuple[str, ...]) -> str:
-    # Token 1 (possibly empty after a leading space), token 2, then token 3
-    # ending at a space or at the end of the line.
-    return r"^[^ ]* +[^ ]+ +(" + "|".join(levels) + r")( |$)"
+def record_regex(levels: tuple[str, ...] = LEVELS) -> str:
+    """Token 1 (possibly empty after a leading space), token 2, then token 3
+    ending at a space or at the end of the line, each captured."""
+    return r"^([^ ]*) +([^ ]+) +(" + "|".join(levels) + r")(?: |$)"
 
 
 def is_valid_record(line: str | Column, levels: tuple[str, ...] = LEVELS) -> Column:
@@ -83,4 +78,4 @@ def is_valid_record(line: str | Column, levels: tuple[str, ...] = LEVELS) -> Col
     never splits lines it is about to drop. Equivalent to
     ``is_known_level(level_token(line))`` restricted to ``levels``.
     """
-    return F.coalesce(_col(line).rlike(_record_regex(tuple(levels))), F.lit(False))
+    return F.coalesce(_col(line).rlike(record_regex(tuple(levels))), F.lit(False))

@@ -21,6 +21,7 @@ from loglens.functions.tokens import (
     is_valid_record,
     last_token,
     level_token,
+    record_regex,
     thread_token,
     token_count,
 )
@@ -41,17 +42,17 @@ def parse_logs(lines: DataFrame) -> DataFrame:
 def known_level_records(lines: DataFrame, levels: tuple[str, ...] | None = None) -> DataFrame:
     """Keep valid records (3+ tokens, token 3 a known level) and add their fields.
 
-    ``levels`` narrows the kept levels, e.g. ``("ERROR",)``. A valid line has
-    at least three tokens, so its first three come from one split with a
-    limit of four pieces, computed once per line.
+    ``levels`` narrows the kept levels, e.g. ``("ERROR",)``. The expression
+    that decides validity also captures the first three tokens.
     """
-    kept = lines.where(is_valid_record("line", levels) if levels else is_valid_record("line"))
-    head = kept.withColumn("_head", F.split("line", " +", 4))
-    return head.select(
+    wanted = tuple(levels) if levels else LEVELS
+    pattern = record_regex(wanted)
+    kept = lines.where(is_valid_record("line", wanted))
+    return kept.select(
         *lines.columns,
-        F.col("_head")[0].alias("clock"),
-        F.col("_head")[1].alias("thread"),
-        F.col("_head")[2].alias("level"),
+        F.regexp_extract("line", pattern, 1).alias("clock"),
+        F.regexp_extract("line", pattern, 2).alias("thread"),
+        F.regexp_extract("line", pattern, 3).alias("level"),
         last_token("line").alias("last_token"),
     )
 
