@@ -171,7 +171,7 @@ def ranked_error_intervals_per_setting(spark: SparkSession, folder: str) -> Data
     hits = F.array_compact(
         F.array(
             *[
-                F.when(matches("last_token", p), F.struct(F.lit(sid).alias("setting_id"), bucket_of("ms", n).alias("bucket")))
+                F.when(matches("last_token", p), F.struct(F.lit(sid).cast("long").alias("setting_id"), bucket_of("ms", n).alias("bucket")))
                 for sid, p, n in settings
             ]
         )
