@@ -256,11 +256,16 @@ c AS (
   FROM grid g LEFT JOIN dated x ON x.log_date = g.log_date AND x.b = g.b AND x.level = 'ERROR'
   GROUP BY 1, 2
 ),
-s AS (SELECT b, avg(c) AS mean, stddev_pop(c) AS sd FROM c GROUP BY b)
+s AS (
+  SELECT b, count(*)::BIGINT AS d, sum(c)::BIGINT AS s1, sum(c * c)::BIGINT AS s2 FROM c GROUP BY b
+)
 SELECT c.log_date, {label_sql('c.b * 300000')} AS interval_start, c.c AS n_errors,
-       s.mean AS mean_errors, (c.c - s.mean) / s.sd AS z
+       s.s1::DOUBLE / s.d AS mean_errors,
+       (c.c * s.d - s.s1)::DOUBLE / sqrt((s.d * s.s2 - s.s1 * s.s1)::DOUBLE) AS z
 FROM c JOIN s ON s.b = c.b
-WHERE s.sd > 0 AND c.c > s.mean + 3 * s.sd
+WHERE s.d * s.s2 - s.s1 * s.s1 > 0
+  AND c.c * s.d - s.s1 > 0
+  AND (c.c * s.d - s.s1) * (c.c * s.d - s.s1) > 9 * (s.d * s.s2 - s.s1 * s.s1)
 """
 
 # ------------------------------------------------------------ host and file reports

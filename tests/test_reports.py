@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import duckdb
 import pytest
 
 from loglens.plans import hosts, intervals, matches, quality
 from loglens.plans import reference_sql as ref
-from tests.conftest import assert_same
+from tests.conftest import TABLES, assert_same, data_dir
 
 CASES = [
     (intervals.level_counts_by_day_interval, ref.LEVEL_COUNTS_BY_DAY_INTERVAL_SQL, False),
@@ -53,3 +54,24 @@ def test_matches_reference(spark, duck, folder, query, sql, ordered):
 def test_stack_traces_stitch_across_blocks(spark, duck, folder, block_lines):
     got = quality.error_stack_traces(spark, folder, block_lines=block_lines)
     assert_same(got, duck, ref.ERROR_STACK_TRACES_SQL)
+
+
+@pytest.fixture(scope="module")
+def duck_sf01():
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir('sf0.1')}/{t}.parquet')")
+    yield con
+    con.close()
+
+
+@pytest.mark.parametrize(
+    "query,sql",
+    [(intervals.error_count_anomalies, ref.ERROR_COUNT_ANOMALIES_SQL), (intervals.error_bursts, ref.ERROR_BURSTS_SQL)],
+    ids=["error_count_anomalies", "error_bursts"],
+)
+def test_rare_event_reports_on_larger_tables(spark, duck_sf01, query, sql):
+    # At the smallest scale neither report has rows; the larger tables do.
+    got = query(spark, data_dir("sf0.1"))
+    assert got.count() > 0
+    assert_same(got, duck_sf01, sql)
