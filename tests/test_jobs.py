@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bz2
 import glob
 import gzip
 import os
@@ -203,3 +204,17 @@ def test_core_jobs_over_warehouse_tables(spark, folder, tmp_path):
     jobs.run_ranked_error_intervals(spark, folder, str(tmp_path / "counts"), str(tmp_path / "q2"), tables=True)
     want = "".join(f"{r.interval_start}\t{r.n_errors}\n" for r in core.ranked_error_intervals(spark, folder).collect())
     assert _report(str(tmp_path / "q2")).decode() == want
+
+
+def test_text_source_recursive_and_bzip2(spark, tmp_path):
+    root = tmp_path / "logs"
+    (root / "2026-03-02" / "host-a").mkdir(parents=True)
+    (root / "2026-03-03" / "host-b").mkdir(parents=True)
+    _write(root / "2026-03-02" / "host-a" / "app.log", ["09:00:00.000 [main] INFO a"])
+    with open(root / "2026-03-03" / "host-b" / "app.log.bz2", "wb") as f:
+        f.write(bz2.compress(b"09:00:01.000 [main] WARN b\n"))
+    assert read_log_text(spark, str(root)).count() == 0
+    got = sorted((os.path.basename(r.file_path), r.line) for r in read_log_text(spark, str(root), recursive=True).collect())
+    assert got == [("app.log", "09:00:00.000 [main] INFO a"), ("app.log.bz2", "09:00:01.000 [main] WARN b")]
+    glob_read = sorted(r.line for r in read_log_text(spark, str(root / "*" / "*")).collect())
+    assert glob_read == ["09:00:00.000 [main] INFO a", "09:00:01.000 [main] WARN b"]

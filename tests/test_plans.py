@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -65,3 +66,12 @@ def test_side_tables_are_broadcast(spark, folder):
     plan = formatted_plan(core.level_counts(spark, folder))
     assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
     assert "SortMergeJoin" not in plan
+
+
+def test_stack_trace_windows_split_files_into_blocks(spark, folder):
+    nodes = simple_plan(quality.error_stack_traces(spark, folder))
+    keys = [re.search(r"\], \[([^\]]*)\], \[", n).group(1) for n in nodes if n.startswith("Window ")]
+    # The line-level windows are keyed by file and block, so one huge file
+    # spreads over many tasks; only the fragment-level stitch is per file.
+    line_level = [k for k in keys if "block" in k]
+    assert line_level and all(k.startswith("file_id") for k in line_level)
