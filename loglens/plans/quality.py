@@ -100,94 +100,99 @@ def _strip_colon(token):
 
 def error_stack_traces(spark: SparkSession, folder: str, block_lines: int = 1_000_000) -> DataFrame:
     """line_id, n_continuation, n_frames, exception, root_cause for each valid
-    ERROR record followed in its file by a run of continuation lines.
-
-    A continuation line begins with a tab or 'Caused by: ', or its first
-    space-separated token ends with ':'. Only ERROR records and continuation
-    lines are kept, so any other line shows up as a gap in line numbers, and
-    runs are islands of consecutive line numbers.
-
-    Islands are found per (file, block of ``block_lines`` line numbers), so a
-    file holding a large share of the corpus still spreads over many tasks.
-    A run crossing a block edge leaves a fragment open at the start of the
-    next block; only such open fragments and the fragments ending on a block's
-    last line number (at most two per block) are stitched together per file.
-    """
-    frags = _trace_fragments(spark, folder, block_lines)
-    block_start = F.col("block") * block_lines
-    is_open = F.col("head.cont") & (F.col("first_no") == block_start)
-    at_end = F.col("last_no") == block_start + (block_lines - 1)
-    marked = frags.withColumn("boundary", is_open | at_end).withColumn("open", is_open)
-    interior = marked.where(~F.col("boundary"))
-
-    by_file = Window.partitionBy("file_id").orderBy("first_no")
-    link = F.col("open") & (F.lag("last_no").over(by_file) == F.col("first_no") - 1)
-    chained = marked.where("boundary").withColumn("link", link.cast("int"))
-    chained = chained.withColumn(
-        "chain", F.sum(1 - F.col("link")).over(by_file.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    stitched = chained.groupBy("file_id", "chain").agg(
-        F.min(F.struct("first_no", "head")).alias("root"),
-        F.sum("n_continuation").alias("n_continuation"),
-        F.sum("n_frames").alias("n_frames"),
-        F.min("first_cont").alias("first_cont"),
-        F.max("last_caused").alias("last_caused"),
-    )
-    columns = ["head", "n_continuation", "n_frames", "first_cont", "last_caused"]
-    runs = interior.select(*columns).unionByName(stitched.select(F.col("root.head").alias("head"), *columns[1:]))
-    traced = runs.where(F.col("head.anchor") & (F.col("n_continuation") > 0))
-    cause_token = F.substring_index(
-        F.col("last_caused.line").substr(F.lit(len("Caused by: ") + 1), F.lit(1 << 30)), " ", 1
-    )
-    return traced.select(
-        F.col("head.line_id").alias("line_id"),
-        "n_continuation",
-        "n_frames",
-        _strip_colon(F.substring_index(F.col("first_cont.line"), " ", 1)).alias("exception"),
-        F.when(cause_token.endswith(":"), cause_token.substr(F.lit(1), F.length(cause_token) - 1))
-        .otherwise(cause_token)
-        .alias("root_cause"),
-    )
+    ERROR record followed in its file by a run of continuation lines."""
+    lines = deliveries(spark, folder).select("line_id", "file_id", "line_no", "line")
+    return stack_traces(lines, block_lines)
 
 
-def _trace_fragments(spark: SparkSession, folder: str, block_lines: int) -> DataFrame:
-    """Islands of consecutive ERROR/continuation lines within each block of a file.
+def stack_traces(lines: DataFrame, block_lines: int = 1_000_000) -> DataFrame:
+    """Traces of ERROR records in ``lines`` (line_id, file_id, line_no, line).
 
-    One row per fragment: its head row (line number, line id, whether it is an
-    ERROR record that can anchor a trace, whether it is a continuation line),
-    first and last line numbers, continuation and frame counts, the first
-    continuation line and the last 'Caused by: ' line.
+    A continuation line begins with a tab or 'Caused by: ', or its first
+    space-separated token ends with ':'. The trace of an ERROR record is the
+    run of continuation lines right after it, up to a gap or another line;
+    an ERROR record may itself be a continuation line of an earlier trace.
+    Only ERROR records and continuation lines are kept, so any other line
+    shows up as a gap in line numbers.
+
+    Runs (a line plus the consecutive continuation lines after it) are found
+    per (file, block of ``block_lines`` line numbers), so a file holding a
+    large share of the corpus still spreads over many tasks. A run crossing a
+    block edge leaves a fragment open at the start of the next block; only
+    such open fragments and fragments ending on a block's last line number
+    (at most two per block) are stitched per file. Each kept line then learns
+    its run, and a window over each run gives every ERROR record the
+    continuation lines that follow it.
     """
     if block_lines < 1:
         raise ValueError("block_lines must be at least 1")
-    lines = deliveries(spark, folder).select("line_id", "file_id", "line_no", "line")
     first_token = F.substring_index(F.col("line"), " ", 1)
     cont = F.col("line").startswith("\t") | F.col("line").startswith("Caused by: ") | first_token.endswith(":")
     err = is_valid_record("line", ("ERROR",))
     # Only ERROR records and continuation lines cross the shuffle that
     # collapses repeated deliveries.
     kept = once_per_line(
-        lines.select("*", cont.alias("cont"), err.alias("err")).where(F.col("cont") | F.col("err"))
+        lines.select("line_id", "file_id", "line_no", "line", cont.alias("cont"), err.alias("err")).where(
+            F.col("cont") | F.col("err")
+        )
     )
     kept = kept.withColumn("block", floor_div(F.col("line_no"), block_lines))
     in_block = Window.partitionBy("file_id", "block").orderBy("line_no")
+    running = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prev_no = F.lag("line_no").over(in_block)
     brk = (~F.col("cont")) | prev_no.isNull() | (prev_no != F.col("line_no") - 1)
-    segmented = kept.withColumn("brk", brk.cast("int")).withColumn(
-        "seg", F.sum("brk").over(in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = (
+        kept.withColumn("brk", brk)
+        .withColumn("seg", F.sum(F.col("brk").cast("int")).over(running))
+        .withColumn("seg_first", F.last(F.when(F.col("brk"), F.col("line_no")), ignorenulls=True).over(running))
     )
-    caused = F.col("line").startswith("Caused by: ")
-    frame = F.col("line").startswith("\tat ")
-    return segmented.groupBy("file_id", "block", "seg").agg(
-        F.min(
-            F.struct("line_no", "line_id", (F.col("err") & ~F.col("cont")).alias("anchor"), "cont")
-        ).alias("head"),
+
+    # Fragments that may continue across a block edge, stitched per file.
+    block_start = F.col("block") * block_lines
+    frags = rows.groupBy("file_id", "block", "seg").agg(
         F.min("line_no").alias("first_no"),
         F.max("line_no").alias("last_no"),
-        F.count_if("cont").alias("n_continuation"),
-        F.count_if(F.col("cont") & frame).alias("n_frames"),
-        F.min(F.when(F.col("cont"), F.struct("line_no", "line"))).alias("first_cont"),
-        F.max(F.when(F.col("cont") & caused, F.struct("line_no", "line"))).alias("last_caused"),
+        F.min(F.struct("line_no", "cont")).alias("head"),
+    )
+    is_open = F.col("head.cont") & (F.col("first_no") == block_start)
+    at_end = F.col("last_no") == block_start + (block_lines - 1)
+    by_file = Window.partitionBy("file_id").orderBy("first_no")
+    boundary = frags.where(is_open | at_end).withColumn("open", is_open)
+    link = F.col("open") & (F.lag("last_no").over(by_file) == F.col("first_no") - 1)
+    chained = boundary.withColumn(
+        "chain", F.sum(1 - link.cast("int")).over(by_file.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    roots = chained.select(
+        "file_id", "block", "seg", F.min("first_no").over(Window.partitionBy("file_id", "chain")).alias("root")
+    )
+    runs = rows.join(broadcast_if_small(roots), ["file_id", "block", "seg"], "left").withColumn(
+        "run", F.coalesce(F.col("root"), F.col("seg_first"))
+    )
+
+    # Every line of a run after a line is a continuation line.
+    in_run = Window.partitionBy("file_id", "run").orderBy("line_no")
+    after = in_run.rowsBetween(1, Window.unboundedFollowing)
+    frame = F.col("line").startswith("\tat ")
+    caused = F.col("line").startswith("Caused by: ")
+    traced = runs.select(
+        "line_id",
+        "err",
+        F.count(F.lit(1)).over(after).alias("n_continuation"),
+        F.sum(frame.cast("long")).over(after).alias("n_frames"),
+        F.lead("line").over(in_run).alias("next_line"),
+        F.max(F.when(caused, F.struct("line_no", "line"))).over(after).alias("last_caused"),
+    ).where(F.col("err") & (F.col("n_continuation") > 0))
+    cause_token = F.substring_index(
+        F.col("last_caused.line").substr(F.lit(len("Caused by: ") + 1), F.lit(1 << 30)), " ", 1
+    )
+    return traced.select(
+        "line_id",
+        F.col("n_continuation").cast("long").alias("n_continuation"),
+        F.coalesce(F.col("n_frames"), F.lit(0)).cast("long").alias("n_frames"),
+        _strip_colon(F.substring_index(F.col("next_line"), " ", 1)).alias("exception"),
+        F.when(cause_token.endswith(":"), cause_token.substr(F.lit(1), F.length(cause_token) - 1))
+        .otherwise(cause_token)
+        .alias("root_cause"),
     )
 
 
@@ -204,6 +209,7 @@ def exception_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 __all__ = [
+    "stack_traces",
     "exception_counts",
     "dedupe_deliveries",
     "dedupe_log_lines",

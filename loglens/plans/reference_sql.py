@@ -402,9 +402,9 @@ SELECT line_id, any_value(file_id) AS file_id, any_value(line_no) AS line_no, ma
 FROM log_lines GROUP BY line_id
 """
 
-# Continuation runs by a join formulation: a continuation line belongs to the
-# nearest preceding non-continuation line when every line between them is a
-# present continuation line.
+# Stack traces by islands: consecutive continuation lines share
+# line_no - row_number(); an ERROR record's trace is the part of the island
+# holding its next line that comes after it.
 ERROR_STACK_TRACES_SQL = RECORDS_CTE + """
 , lines AS (
   SELECT r.line_id, r.file_id, r.line_no, r.line,
@@ -413,34 +413,35 @@ ERROR_STACK_TRACES_SQL = RECORDS_CTE + """
          (r.n_tokens >= 3 AND r.level = 'ERROR') AS err
   FROM recs r
 ),
-anchored AS (
-  SELECT c.file_id, c.line_no, c.line,
-         (SELECT max(n.line_no) FROM lines n
-          WHERE n.file_id = c.file_id AND n.line_no < c.line_no AND NOT n.cont) AS anchor
-  FROM lines c WHERE c.cont
+conts AS (
+  SELECT file_id, line_no, line,
+         line_no - row_number() OVER (PARTITION BY file_id ORDER BY line_no) AS island
+  FROM lines WHERE cont
 ),
-connected AS (
-  SELECT a.* FROM anchored a
-  WHERE a.anchor IS NOT NULL
-    AND (SELECT count(*) FROM lines x
-         WHERE x.file_id = a.file_id AND x.cont AND x.line_no > a.anchor AND x.line_no <= a.line_no)
-        = a.line_no - a.anchor
+starts AS (
+  SELECT e.line_id, e.file_id, e.line_no AS e_no, c.island
+  FROM lines e JOIN conts c ON c.file_id = e.file_id AND c.line_no = e.line_no + 1
+  WHERE e.err
+),
+traces AS (
+  SELECT s.line_id, c.line_no, c.line
+  FROM starts s JOIN conts c ON c.file_id = s.file_id AND c.island = s.island AND c.line_no > s.e_no
 ),
 runs AS (
-  SELECT file_id, anchor, count(*)::BIGINT AS n_continuation,
+  SELECT line_id, count(*)::BIGINT AS n_continuation,
          count(*) FILTER (WHERE starts_with(line, chr(9) || 'at '))::BIGINT AS n_frames,
          arg_min(line, line_no) AS first_line,
          arg_max(line, line_no) FILTER (WHERE starts_with(line, 'Caused by: ')) AS caused_line
-  FROM connected GROUP BY file_id, anchor
+  FROM traces GROUP BY line_id
 )
-SELECT e.line_id, r.n_continuation, r.n_frames,
-       CASE WHEN ends_with(split_part(r.first_line, ' ', 1), ':')
-            THEN rtrim(split_part(r.first_line, ' ', 1), ':') END AS exception,
-       CASE WHEN r.caused_line IS NULL THEN NULL
-            WHEN ends_with(split_part(substr(r.caused_line, 12), ' ', 1), ':')
-            THEN left(split_part(substr(r.caused_line, 12), ' ', 1), length(split_part(substr(r.caused_line, 12), ' ', 1)) - 1)
-            ELSE split_part(substr(r.caused_line, 12), ' ', 1) END AS root_cause
-FROM runs r JOIN lines e ON e.file_id = r.file_id AND e.line_no = r.anchor AND e.err
+SELECT line_id, n_continuation, n_frames,
+       CASE WHEN ends_with(split_part(first_line, ' ', 1), ':')
+            THEN rtrim(split_part(first_line, ' ', 1), ':') END AS exception,
+       CASE WHEN caused_line IS NULL THEN NULL
+            WHEN ends_with(split_part(substr(caused_line, 12), ' ', 1), ':')
+            THEN left(split_part(substr(caused_line, 12), ' ', 1), length(split_part(substr(caused_line, 12), ' ', 1)) - 1)
+            ELSE split_part(substr(caused_line, 12), ' ', 1) END AS root_cause
+FROM runs
 """
 
 # ------------------------------------------------------------ saved counts

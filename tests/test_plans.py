@@ -70,7 +70,8 @@ def test_side_tables_are_broadcast(spark, folder):
 
 def test_stack_trace_windows_split_files_into_blocks(spark, folder):
     nodes = simple_plan(quality.error_stack_traces(spark, folder))
-    keys = [re.search(r"\], \[([^\]]*)\], \[", n).group(1) for n in nodes if n.startswith("Window ")]
+    found = [re.search(r"\], \[([^\]]*)\], \[", n) for n in nodes if n.startswith("Window ")]
+    keys = [m.group(1) for m in found if m]
     # The line-level windows are keyed by file and block, so one huge file
     # spreads over many tasks; only the fragment-level stitch is per file.
     line_level = [k for k in keys if "block" in k]
