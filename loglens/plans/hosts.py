@@ -122,7 +122,7 @@ def _lags(spark: SparkSession, folder: str) -> DataFrame:
     recs = valid_records(spark, folder).select(
         "line_id", "host", "file_id", clock_ms("clock").alias("ms"), "ingested_at"
     )
-    first = recs.groupBy("line_id", "file_id", "ms").agg(
+    first = recs.repartition("line_id").groupBy("line_id", "file_id", "ms").agg(
         F.max("host").alias("host"), F.min("ingested_at").alias("arrival")
     )
     side = file_attributes(_files(spark, folder), "host", "log_date").where(F.col("log_date").isNotNull())

@@ -61,9 +61,12 @@ def orphan_lines(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """line_id, deliveries, first_ingested_at, last_ingested_at for lines
     delivered two or more times (exact copies included)."""
-    lines = read_table(spark, folder, "log_lines")
+    lines = read_table(spark, folder, "log_lines").select("line_id", "ingested_at")
+    # Line ids are nearly unique and copies sit in different input tasks, so
+    # rows are shuffled by line_id and aggregated only after the exchange.
     return (
-        lines.groupBy("line_id")
+        lines.repartition("line_id")
+        .groupBy("line_id")
         .agg(
             F.count("*").alias("deliveries"),
             F.min("ingested_at").alias("first_ingested_at"),
@@ -89,7 +92,8 @@ def dedupe_deliveries(lines: DataFrame) -> DataFrame:
     Copies share text, file and position (the grouping keys); a host missing
     on some copies is taken from the others.
     """
-    return lines.groupBy("line_id", "file_id", "line_no", "line").agg(
+    by_line = lines.repartition("line_id")
+    return by_line.groupBy("line_id", "file_id", "line_no", "line").agg(
         F.max("host").alias("host"), F.min("ingested_at").alias("first_ingested_at"), F.count("*").alias("deliveries")
     ).select("line_id", "file_id", "line_no", "host", "line", "first_ingested_at", "deliveries")
 
