@@ -26,7 +26,7 @@ from pyspark.sql.utils import AnalysisException
 from loglens.config import DEFAULT_INTERVAL_SECONDS, DEFAULT_PATTERN, check_interval, check_pattern
 from loglens.functions.clock import bucket_of, clock_ms, interval_label
 from loglens.functions.text import matches
-from loglens.operators.records import known_level_records
+from loglens.operators.records import known_level_records, once_per_line
 from loglens.operators.reports import rank_interval_counts
 from loglens.session import new_work_dir
 from loglens.sources.corpus import deliveries
@@ -65,7 +65,8 @@ def merge_batch(
     done = committed_batches(spark, store)
     if batch in done:
         return False
-    new = records.select("line_id", *key).distinct()
+    # Shuffled by line_id once: the collapse and the anti join share it.
+    new = once_per_line(records.select("line_id", *key))
     if done:
         seen = spark.read.parquet(*[f"{store}/seen/batch={d}" for d in done]).select("line_id")
         new = new.join(seen, "line_id", "left_anti")

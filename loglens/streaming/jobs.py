@@ -145,7 +145,7 @@ def read_published(spark: SparkSession, output: str) -> DataFrame:
 def _emit_first_arrivals(output: str):
     def emit(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        firsts = batch.groupBy("line_id").agg(
+        firsts = batch.repartition("line_id").groupBy("line_id").agg(
             F.min(F.struct("ingested_at", "file_id", "line_no", "host", "line")).alias("r")
         )
         try:
