@@ -169,7 +169,10 @@ def stack_traces(lines: DataFrame, block_lines: int = 1_000_000) -> DataFrame:
     roots = chained.select(
         "file_id", "block", "seg", F.min("first_no").over(Window.partitionBy("file_id", "chain")).alias("root")
     )
-    runs = rows.join(broadcast_if_small(roots), ["file_id", "block", "seg"], "left").withColumn(
+    # At most two rows per block. They derive from the scan itself, so the
+    # broadcast is left to adaptive execution, which checks their actual size
+    # at run time and otherwise joins by shuffle, instead of a counting pass.
+    runs = rows.join(roots, ["file_id", "block", "seg"], "left").withColumn(
         "run", F.coalesce(F.col("root"), F.col("seg_first"))
     )
 
