@@ -71,6 +71,36 @@ def level_counts_by_interval_per_host(
     )
 
 
+def error_share_by_service_interval(
+    spark: SparkSession, folder: str, interval_seconds: int = DEFAULT_INTERVAL_SECONDS
+) -> DataFrame:
+    """service, interval_start, n_messages, n_errors, error_share: the share of
+    ERROR messages per service in each interval of the day, to see which
+    service drives an error spike. service is NULL for unknown hosts.
+
+    Counts are reduced per host and bucket before the (small) host inventory
+    is joined.
+    """
+    n = check_interval(interval_seconds)
+    recs = _host_records(spark, folder, bucket_of(clock_ms("clock"), n).alias("bucket"), "level")
+    per_host = recs.groupBy("eff_host", "bucket").agg(
+        F.count("*").alias("n"), F.count_if(F.col("level") == "ERROR").alias("e")
+    )
+    services = _hosts(spark, folder).select(F.col("host").alias("eff_host"), "service")
+    per_service = (
+        per_host.join(broadcast_if_small(services), "eff_host", "left")
+        .groupBy("service", "bucket")
+        .agg(F.sum("n").alias("n_messages"), F.sum("e").alias("n_errors"))
+    )
+    return per_service.orderBy(F.asc_nulls_last("service"), "bucket").select(
+        "service",
+        interval_label("bucket", n).alias("interval_start"),
+        "n_messages",
+        "n_errors",
+        (F.col("n_errors") / F.col("n_messages")).cast("double").alias("error_share"),
+    )
+
+
 def file_level_counts(spark: SparkSession, folder: str) -> DataFrame:
     """file_id, path, level, n_messages; path is NULL for unlisted files."""
     counts = (
@@ -169,6 +199,7 @@ def ingest_lag_quantiles(spark: SparkSession, folder: str, accuracy: int = 2_000
 
 
 __all__ = [
+    "error_share_by_service_interval",
     "file_level_counts",
     "host_zone_interval_counts",
     "ingest_lag_quantiles",

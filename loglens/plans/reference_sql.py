@@ -293,6 +293,16 @@ SELECT host, {label_sql('b * 30000')} AS interval_start, level, n_messages FROM
 )
 """
 
+ERROR_SHARE_BY_SERVICE_INTERVAL_SQL = RECORDS_CTE + _HOSTED + f"""
+SELECT service, {label_sql('b * 30000')} AS interval_start, n_messages, n_errors,
+       n_errors::DOUBLE / n_messages AS error_share
+FROM (
+  SELECT h.service, x.ms_of_day // 30000 AS b, count(*)::BIGINT AS n_messages,
+         count(*) FILTER (WHERE x.level = 'ERROR')::BIGINT AS n_errors
+  FROM hosted x LEFT JOIN hosts h ON h.host = x.eff_host GROUP BY 1, 2
+)
+"""
+
 FILE_LEVEL_COUNTS_SQL = RECORDS_CTE + """
 SELECT t.file_id, f.path, t.level, count(*)::BIGINT AS n_messages
 FROM valid t LEFT JOIN log_files f ON f.file_id = t.file_id GROUP BY 1, 2, 3

@@ -26,6 +26,7 @@ CASES = [
     (hosts.level_counts_by_service, ref.LEVEL_COUNTS_BY_SERVICE_SQL, False),
     (hosts.level_counts_by_interval_per_host, ref.LEVEL_COUNTS_BY_INTERVAL_PER_HOST_SQL, False),
     (hosts.file_level_counts, ref.FILE_LEVEL_COUNTS_SQL, False),
+    (hosts.error_share_by_service_interval, ref.ERROR_SHARE_BY_SERVICE_INTERVAL_SQL, False),
     (hosts.thread_level_counts, ref.THREAD_LEVEL_COUNTS_SQL, False),
     (hosts.host_zone_interval_counts, ref.HOST_ZONE_INTERVAL_COUNTS_SQL, False),
     (hosts.late_line_report, ref.LATE_LINE_REPORT_SQL, False),
