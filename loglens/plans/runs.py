@@ -46,7 +46,12 @@ def parse_saved_counts(saved: DataFrame) -> DataFrame:
         .when(blank, "empty")
         .otherwise("no_count")
     )
-    return saved.select("*", bucket.alias("bucket"), n_errors.alias("n_errors"), reason.alias("reason"))
+    return saved.select(
+        "*",
+        F.when(readable, bucket).alias("bucket"),
+        F.when(readable, n_errors).alias("n_errors"),
+        reason.alias("reason"),
+    )
 
 
 def read_interval_counts(spark: SparkSession, folder: str) -> DataFrame:
