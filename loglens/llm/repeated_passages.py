@@ -243,7 +243,7 @@ def _compare(width: int):
     return shard_array
 
 
-def _cut(width: int):
+def _cut(width: int, whole_characters: bool):
     def texts_left(texts: pa.Table, answers: pa.Table) -> pa.Table:
         data, offsets = packed(texts.column("text")) if texts.num_rows else (np.zeros(0, np.uint8), np.zeros(1, np.int64))
         docs = _doc_ids(texts) if texts.num_rows else np.zeros(0, np.int64)
@@ -263,6 +263,9 @@ def _cut(width: int):
             np.add.at(gone, windows, 1)
             np.add.at(gone, windows + width, -1)
         gone = np.cumsum(gone[:-1]) > 0
+        if whole_characters and len(data):
+            first = np.flatnonzero((data & 0xC0) != 0x80)
+            gone = np.repeat(np.logical_or.reduceat(gone, first), np.diff(first, append=len(data)))
         begins = gone.copy()
         begins[1:] &= ~gone[:-1]
         begins[offsets[:-1][offsets[:-1] < len(data)]] = gone[offsets[:-1][offsets[:-1] < len(data)]]
@@ -279,13 +282,14 @@ def _cut(width: int):
     return texts_left
 
 
-def remove_repeated_passages(docs: DataFrame, *, width: int = 50, group_bytes: int = GROUP_BYTES) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, *, width: int = 50, whole_characters: bool = False, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """Cuts every byte that a ``width``-byte string of a smaller doc_id covers.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns
     one row per input row: doc_id, n_bytes, n_removed, n_spans (maximal removed
-    runs), ``kept`` (the bytes left; a cut may fall inside a character) and
-    their SHA-256. Strings are judged on the input, never on what is left.
+    runs), ``kept`` (the bytes left) and their SHA-256. Strings are judged on the
+    input, never on what is left. A cut may fall inside a character; with
+    ``whole_characters`` it takes all of it.
 
     A null text is empty; texts shorter than ``width`` stay whole. A null
     doc_id counts as greater than every other. Rows with the same doc_id never
@@ -306,7 +310,7 @@ def remove_repeated_passages(docs: DataFrame, *, width: int = 50, group_bytes: i
     )
     answers = pieces.groupBy("shard").applyInArrow(_compare(width), "group long, content binary, counts binary, holders binary")
     return texts.groupBy("group").cogroup(answers.groupBy("group")).applyInArrow(
-        _cut(width),
+        _cut(width, whole_characters),
         "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string",
     )
 

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import numpy as np
 
-_LEAST, _MOST = 256, 1 << 17
+#: Slots looked at together, and how few suffixes are placed by binary search.
+_LEAST, _MOST, _SMALL = 256, 1 << 17, 4096
+_NUMBERS = np.arange(_MOST)
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -69,63 +71,58 @@ def _name(text: np.ndarray, leftmost: np.ndarray, order: np.ndarray) -> tuple[np
 
 def _place(found: np.ndarray, chars: np.ndarray, suffixes: np.ndarray, free: np.ndarray, step: int) -> None:
     """Puts suffixes into the next free slots of their characters' buckets, in order."""
-    by = np.argsort(chars, kind="stable")
+    by = chars.argsort(kind="stable")
     chars = chars[by]
-    first = np.flatnonzero(np.append(True, chars[1:] != chars[:-1]))
-    counts = np.diff(first, append=len(chars))
-    found[free[chars] + step * (np.arange(len(chars)) - np.repeat(first, counts))] = suffixes[by]
-    free[chars[first]] += step * counts
+    if len(chars) < _SMALL:
+        first = chars.searchsorted(chars)
+    else:
+        new = np.flatnonzero(chars[1:] != chars[:-1]) + 1
+        first = np.repeat(np.append(0, new), np.diff(new, prepend=0, append=len(chars)))
+    slots = free[chars] + step * (_NUMBERS[: len(chars)] - first if len(chars) <= len(_NUMBERS) else np.arange(len(chars)) - first)
+    found[slots] = suffixes[by]
+    free[chars] = slots + step  # of equal characters the last one counts
 
 
-def _induce(text: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray, heads: np.ndarray) -> np.ndarray:
-    """The order of all suffixes that follows from the given order of the leftmost-smaller ones."""
+def _scan(text: np.ndarray, found: np.ndarray, takes: np.ndarray, free: np.ndarray, step: int) -> None:
+    """Lets every suffix, in order, place the one that starts before it, if ``takes`` has that one.
+
+    With ``step`` 1 buckets fill from their heads and the scan goes up; with -1
+    both go the other way.
+    """
     n = len(text)
-    found = np.full(n, -1, np.int32)
-    if len(leftmost):
-        back = leftmost[::-1]
-        _place(found, text[back], back, heads[1:] - 1, -1)
-    free = heads[:-1].copy()
-    found[free[text[-1]]] = n - 1
-    free[text[-1]] += 1
-    at, block = 0, _LEAST
+    at, block = 0, _LEAST  # slots are counted in the direction of the scan
     while at < n:
         end = min(n, at + block)
-        here = found[at:end]
-        slots = np.flatnonzero(here > 0)
+        here = found[at:end] if step > 0 else found[n - end : n - at][::-1]
+        slots = (here > 0).nonzero()[0]
         before = here[slots] - 1
-        larger = ~smaller[before]
-        slots, before = slots[larger], before[larger]
-        if len(before):
+        fits = takes[before].nonzero()[0]
+        if len(fits):
+            slots, before = slots[fits], before[fits]
             chars = text[before]
-            end = min(end, int(free[chars].min()))
-            if end < at + len(here):
-                keep = int(np.searchsorted(slots, end - at))
+            filled = int(free[chars].min()) if step > 0 else n - 1 - int(free[chars].max())
+            if filled < end:  # what comes from there on isn't final yet
+                end = filled
+                keep = slots.searchsorted(end - at)
                 before, chars = before[:keep], chars[:keep]
             if len(before):
-                _place(found, chars, before, free, 1)
+                _place(found, chars, before, free, step)
         block = min(_MOST, max(_LEAST, 2 * (end - at)))
         at = end
-    filled = found >= 0
-    found[filled & smaller[found]] = -1
-    free = heads[1:] - 1
-    at, block = n, _LEAST  # slots from at on are done
-    while at > 0:
-        start = max(0, at - block)
-        here = found[start:at][::-1]
-        slots = np.flatnonzero(here > 0)
-        before = here[slots] - 1
-        less = smaller[before]
-        slots, before = slots[less], before[less]
-        if len(before):
-            chars = text[before]
-            start = max(start, int(free[chars].max()) + 1)
-            if start > at - len(here):
-                keep = int(np.searchsorted(slots, at - start))
-                before, chars = before[:keep], chars[:keep]
-            if len(before):
-                _place(found, chars, before, free, -1)
-        block = min(_MOST, max(_LEAST, 2 * (at - start)))
-        at = start
+
+
+def _induce(text: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    """The order of all suffixes that follows from the given order of the leftmost-smaller ones."""
+    found = np.full(len(text), -1, np.int32)
+    if len(leftmost):
+        back = leftmost[::-1]
+        _place(found, text[back], back, heads[1:] - 1, -1)
+    free = heads[:-1].copy()
+    found[free[text[-1]]] = len(text) - 1
+    free[text[-1]] += 1
+    _scan(text, found, ~smaller, free, 1)
+    found[(found >= 0) & smaller[found]] = -1
+    _scan(text, found, smaller, heads[1:] - 1, -1)
     return found
 
 
