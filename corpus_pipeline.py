@@ -8,14 +8,13 @@ the shared checkpoint folder and reads it again for the next.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.llm import line_spread, packing, quality, repeated_passages, simhash
 from loglens.llm.byte_tokens import vocabulary_file
-from loglens.llm.tables import read_table, shared_folder
+from loglens.llm.tables import read_table
+from loglens.session import new_work_dir
 
 _COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -37,7 +36,10 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest doc_id of each near-duplicate group."""
+    """Keeps the document with the smallest doc_id of each near-duplicate group.
+
+    Documents without a doc_id leave here: nothing could name them later on.
+    """
     groups = simhash.near_duplicate_groups(docs)
     first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
     return _documents(docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
@@ -66,7 +68,7 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the documents of a corpus folder; returns the packed pieces."""
     docs = read_table(spark, folder, "documents")
-    path = f"{shared_folder(spark)}/pipeline-{uuid.uuid4().hex}"
+    path = new_work_dir(spark, "pipeline")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, folder).write.parquet(f"{path}/{number}")
         docs = spark.read.parquet(f"{path}/{number}")

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.tables import shared_folder
+from loglens.session import new_work_dir
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -20,7 +18,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     than the round at work. Links of a node to itself and nulls are ignored.
     """
     spark = links.sparkSession
-    folder = f"{shared_folder(spark)}/components-{uuid.uuid4().hex}"
+    folder = new_work_dir(spark, "components")
 
     def written(edges: DataFrame, name: str) -> tuple[DataFrame, tuple]:
         edges.write.parquet(f"{folder}/{name}")

@@ -13,7 +13,6 @@ So only the last sequence of a shard is padded.
 
 from __future__ import annotations
 
-import uuid
 import zlib
 from collections.abc import Iterator
 
@@ -24,7 +23,8 @@ from pyspark.sql import functions as F
 
 from loglens.llm.byte_tokens import encoder, vocabulary_file
 from loglens.llm.spans import expand
-from loglens.llm.tables import read_table, shared_folder
+from loglens.llm.tables import read_table
+from loglens.session import new_work_dir
 
 #: Tokens that end every document, and tokens of one shard.
 END, _SHARD_TOKENS = 0, 2_000_000
@@ -36,7 +36,8 @@ _K1, _B = 1.2, 0.75
 
 def _encode(vocabulary):
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(vocabulary.value).encode
+        encode = encoder(vocabulary.value).encode_to_numpy
+        end = np.array([END], "<u4").tobytes()
         ids, docs, sizes, total = [], [], [], 0
 
         def shard() -> pa.RecordBatch:
@@ -50,11 +51,10 @@ def _encode(vocabulary):
             names = batch.column("doc_id").to_pylist()
             for name, text in zip(names, batch.column("text"), strict=True):
                 found = encode(text.as_py() or "", allowed_special="all")
-                found.append(END)
-                ids.append(np.array(found, np.uint32).astype("<u4").tobytes())
+                ids += (found.astype("<u4").tobytes(), end)
                 docs.append(name)
-                sizes.append(len(found))
-                total += len(found)
+                sizes.append(len(found) + 1)
+                total += len(found) + 1
                 if total >= _SHARD_TOKENS:
                     yield shard()
                     ids, docs, sizes, total = [], [], [], 0
@@ -155,7 +155,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, *, length: int = 1024, with
     """
     spark = docs.sparkSession
     context = spark.sparkContext
-    path = f"{shared_folder(spark)}/tokens-{uuid.uuid4().hex}"
+    path = new_work_dir(spark, "tokens")
     encoded = docs.select("doc_id", "text").mapInArrow(_encode(context.broadcast(vocabulary)), "docs array<long>, sizes binary, tokens binary")
     encoded.write.option("compression", "zstd").parquet(path)
     shards = spark.read.schema(encoded.schema).parquet(path)

@@ -29,10 +29,10 @@ from pyspark.sql import functions as F
 
 from loglens.llm.spans import SpanHashes, expand, mix, packed, slices
 from loglens.llm.suffix_array import common_prefixes, suffix_array
-from loglens.llm.tables import GROUP_BYTES, group_count, read_table
+from loglens.llm.tables import group_count, read_table
 
-#: Bytes of an anchor.
-ANCHOR = 20
+#: Bytes of an anchor, and text of one group.
+ANCHOR, GROUP_BYTES = 20, 8 << 20
 #: Text hashed at once, and text of one suffix array.
 _SLICE, _ARRAY = 1 << 20, 1 << 20
 _NO_DOC = np.iinfo(np.int64).max

@@ -25,13 +25,3 @@ def group_count(texts: DataFrame, column: str, group_bytes: int = GROUP_BYTES) -
     least = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return max(least, math.ceil(total / group_bytes))
 
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that the driver and all executors share for intermediate tables."""
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        checkpoint = spark.sparkContext._jsc.sc().getCheckpointDir()
-        folder = checkpoint.get() if checkpoint.isDefined() else None
-    if not folder:
-        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    return folder.rstrip("/")

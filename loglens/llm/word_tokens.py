@@ -8,7 +8,6 @@ which gives the same ids as the tokenizers library.
 
 from __future__ import annotations
 
-import hashlib
 import heapq
 import json
 import re
