@@ -18,7 +18,7 @@ from loglens.config import MS_PER_DAY, check_interval
 CLOCK_PREFIX = r"^([0-9]{1,9}):([0-9]{1,9}):([0-9]{1,9})\.([0-9]{1,9})"
 
 # Strict clock form: exactly HH:mm:ss.SSS and nothing more.
-STRICT_CLOCK = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
+STRICT_CLOCK = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -80,6 +80,17 @@ def trunc_div(value: Column, divisor: int) -> Column:
     return F.when(value < 0, -magnitude).otherwise(magnitude)
 
 
+def micros_since_midnight_of(day: str | Column, moment: str | Column) -> Column:
+    """Microseconds from the start of a DATE to a TIMESTAMP_NTZ, as BIGINT.
+
+    Both are wall-clock values, so no time zone and no change of clocks counts.
+    """
+    apart = _col(moment) - _col(day).cast("timestamp_ntz")
+    part = lambda unit: F.extract(F.lit(unit), apart).cast("decimal(20,6)")
+    seconds = part("DAY") * 86_400 + part("HOUR") * 3_600 + part("MINUTE") * 60 + part("SECOND")
+    return (seconds * 1_000_000).cast("long")
+
+
 def label_of_ms(ms: str | Column) -> Column:
     """Zero-padded HH:mm:ss of a millisecond value, taken modulo 24 hours."""
     secs = F.floor(F.pmod(_col(ms), F.lit(MS_PER_DAY)) / F.lit(1000)).cast("long")

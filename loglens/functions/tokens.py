@@ -67,8 +67,9 @@ def is_known_level(level: str | Column) -> Column:
 
 def record_regex(levels: tuple[str, ...] = LEVELS) -> str:
     """Token 1 (possibly empty after a leading space), token 2, then token 3
-    ending at a space or at the end of the line, each captured."""
-    return r"^([^ ]*) +([^ ]+) +(" + "|".join(levels) + r")(?: |$)"
+    ending at a space or at the very end of the line (``$`` would also stop
+    before a final line break), each captured."""
+    return r"^([^ ]*) +([^ ]+) +(" + "|".join(levels) + r")(?: |\z)"
 
 
 def is_valid_record(line: str | Column, levels: tuple[str, ...] = LEVELS) -> Column:

@@ -11,20 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side table broadcast to every executor, in rows. The side tables here
-# carry a few narrow columns (ids, a host name, a date), so this stays well
-# below the broadcast memory limits.
-MAX_BROADCAST_ROWS = 2_000_000
+# Largest side table broadcast to every executor, in bytes of its values.
+MAX_BROADCAST_BYTES = 64 << 20
 
 
-def broadcast_if_small(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``side`` for broadcast when it holds at most ``max_rows`` rows.
+def broadcast_if_small(side: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``side`` for broadcast when its values take at most ``max_bytes``.
 
-    Counting runs one small job over the side table, a bounded cost paid once
-    per query to guarantee the broadcast never grows with the large side.
+    Adding up their sizes runs one small job over the side table, a bounded
+    cost paid once per query to guarantee the broadcast never grows with the
+    large side.
     """
-    n = side.limit(max_rows + 1).count()
-    return F.broadcast(side) if n <= max_rows else side
+    texts = [F.coalesce(F.octet_length(c), F.lit(0)) for c, kind in side.dtypes if kind == "string"]
+    size = sum(texts, F.lit(16 * len(side.columns)))
+    total = side.agg(F.sum(size.cast("long"))).first()[0] or 0
+    return F.broadcast(side) if total <= max_bytes else side
 
 
 def hidden_file_ids(files: DataFrame) -> DataFrame:
@@ -40,21 +41,8 @@ def file_attributes(files: DataFrame, *columns: str) -> DataFrame:
     return files.select("file_id", *columns)
 
 
-def with_file_attributes(df: DataFrame, files: DataFrame, *columns: str, prefix: str = "file_") -> DataFrame:
-    """Left join manifest columns (renamed ``prefix + column``) by file_id."""
-    side = file_attributes(files, *columns)
-    side = side.select("file_id", *[F.col(c).alias(prefix + c) for c in columns])
-    return df.join(broadcast_if_small(side), "file_id", "left")
-
-
 def with_effective_host(df: DataFrame, files: DataFrame) -> DataFrame:
-    """Add ``eff_host``: the line's own host, else the host of its file, else NULL.
-
-    Only lines without a host need the manifest, so the (rare) host-less rows
-    are joined separately and the bulk of the data never meets a join.
-    """
-    has_host = df.where(F.col("host").isNotNull()).withColumn("eff_host", F.col("host"))
-    hostless = df.where(F.col("host").isNull())
-    side = file_attributes(files, "host").select("file_id", F.col("host").alias("eff_host"))
-    filled = hostless.join(broadcast_if_small(side), "file_id", "left")
-    return has_host.unionByName(filled)
+    """Add ``eff_host``: the line's own host, else the host of its file, else NULL."""
+    side = file_attributes(files, "host").select("file_id", F.col("host").alias("file_host"))
+    joined = df.join(broadcast_if_small(side), "file_id", "left")
+    return joined.withColumn("eff_host", F.coalesce("host", "file_host")).drop("file_host")

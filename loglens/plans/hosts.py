@@ -1,9 +1,8 @@
 """Reports per host, service, file and thread, and arrival-lag reports.
 
 The host of a line is its own ``host``, else the host its file has in the
-manifest, else NULL (a group of its own). Only host-less lines need the
-manifest, so the manifest join runs on that small slice alone; per-file and
-per-host counts are reduced before any join with a side table.
+manifest, else NULL (a group of its own). Per-file and per-host counts are
+reduced before any join with a side table where the report allows it.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.config import DEFAULT_INTERVAL_SECONDS, MS_PER_DAY, check_interval
-from loglens.functions.clock import bucket_of, clock_ms, interval_label, label_of_ms, trunc_div
+from loglens.functions.clock import bucket_of, clock_ms, interval_label, label_of_ms, micros_since_midnight_of, trunc_div
 from loglens.functions.text import thread_name
 from loglens.operators.joins import broadcast_if_small, file_attributes, with_effective_host
 from loglens.operators.records import once_per_line
@@ -158,7 +157,7 @@ def _lags(spark: SparkSession, folder: str) -> DataFrame:
     side = file_attributes(_files(spark, folder), "host", "log_date").where(F.col("log_date").isNotNull())
     side = side.select("file_id", F.col("host").alias("file_host"), "log_date")
     dated = first.join(broadcast_if_small(side), "file_id")
-    micros = F.timestamp_diff("MICROSECOND", F.to_timestamp_ntz(F.col("log_date")), F.col("arrival"))
+    micros = micros_since_midnight_of("log_date", "arrival")
     return dated.select(
         F.coalesce("host", "file_host").alias("eff_host"),
         ((micros - F.col("ms") * 1000) / F.lit(1_000_000)).cast("double").alias("lag_seconds"),

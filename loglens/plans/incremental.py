@@ -1,18 +1,19 @@
-"""Incremental count tables, folded in one daily batch at a time by upsert.
+"""Incremental count tables, folded in one batch of lines at a time by upsert.
 
-A store folder holds:
+A store folder holds, under numbers that count the commits:
 
-* ``counts/batch=<date>``: the whole count table as of that batch (small,
+* ``counts/version=<n>``: the whole count table as of that commit (small,
   bounded by buckets x levels), rewritten by a full-outer-join upsert;
-* ``seen/batch=<date>``: the line ids that batch added, so later batches skip
-  lines merged before;
-* ``commits``: one row per committed batch, appended last.
-
-A batch is committed once its commit row exists. Re-running a committed batch
-does nothing; a batch interrupted before its commit is redone from scratch,
-overwriting its own folders, so a stop at any point loses and double-counts
-nothing. Every batch reads the previous version from files, so lineage never
-grows across batches.
+* ``seen/version=<n>``: the line ids that the commit added, so later batches
+  skip lines merged before;
+* ``commits``: one row per commit, appended last.
+
+The current table is that of the highest committed number, in whatever order
+days arrive. A day may be folded in again at any time: only lines that no
+commit holds are added, and a batch without any changes nothing. A batch
+interrupted before its commit is redone under the same number, overwriting its
+own folders, so a stop at any point loses and double-counts nothing. Every
+batch reads the previous version from files, so lineage never grows.
 """
 
 from __future__ import annotations
@@ -32,21 +33,33 @@ from loglens.session import new_work_dir
 from loglens.sources.corpus import deliveries
 
 
+def _read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored table at a path, or None if there is none yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def _commits(spark: SparkSession, store: str) -> list[tuple[int, str]]:
+    """(version, batch) of every commit, in order."""
+    stored = _read_stored(spark, f"{store}/commits")
+    return sorted((r.version, r.batch) for r in stored.collect()) if stored is not None else []
+
+
 def committed_batches(spark: SparkSession, store: str) -> list[str]:
     """Dates (ISO strings) of the batches committed to ``store``, in order."""
-    try:
-        rows = spark.read.parquet(f"{store}/commits").select("batch").distinct().collect()
-    except AnalysisException:
-        return []
-    return sorted(str(r.batch) for r in rows)
+    return sorted({batch for _, batch in _commits(spark, store)})
 
 
 def read_counts(spark: SparkSession, store: str, schema: str) -> DataFrame:
-    """The count table as of the last committed batch (empty before the first)."""
-    done = committed_batches(spark, store)
-    if not done:
+    """The count table as of the last commit (empty before the first)."""
+    commits = _commits(spark, store)
+    if not commits:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{store}/counts/batch={done[-1]}")
+    return spark.read.parquet(f"{store}/counts/version={commits[-1][0]}")
 
 
 def merge_batch(
@@ -60,25 +73,29 @@ def merge_batch(
 ) -> bool:
     """Upsert one batch of (line_id, *key) records into the store.
 
-    Returns False (and changes nothing) when the batch is already committed.
+    Returns False (and changes nothing) when earlier commits hold every line.
     """
-    done = committed_batches(spark, store)
-    if batch in done:
-        return False
-    # Shuffled by line_id once: the collapse and the anti join share it.
+    commits = _commits(spark, store)
+    version = commits[-1][0] + 1 if commits else 1
     new = once_per_line(records.select("line_id", *key))
-    if done:
-        seen = spark.read.parquet(*[f"{store}/seen/batch={d}" for d in done]).select("line_id")
-        new = new.join(seen, "line_id", "left_anti")
-    new.write.mode("overwrite").parquet(f"{store}/seen/batch={batch}")
-    added = spark.read.parquet(f"{store}/seen/batch={batch}")
+    if commits:
+        # Written first: with its size known, Spark can send the batch's ids to
+        # the history instead of shuffling every id ever merged.
+        new.write.mode("overwrite").parquet(f"{store}/incoming/version={version}")
+        new = spark.read.parquet(f"{store}/incoming/version={version}")
+        seen = spark.read.parquet(*[f"{store}/seen/version={n}" for n, _ in commits]).select("line_id")
+        new = new.join(seen.join(new.select("line_id"), "line_id", "left_semi"), "line_id", "left_anti")
+    new.write.mode("overwrite").parquet(f"{store}/seen/version={version}")
+    added = spark.read.parquet(f"{store}/seen/version={version}")
+    if commits and added.isEmpty():
+        return False
     delta = added.groupBy(*key).agg(F.count("*").alias("delta"))
     previous = read_counts(spark, store, schema)
     merged = previous.join(delta, key, "full_outer").select(
         *key, (F.coalesce(F.col(count_column), F.lit(0)) + F.coalesce(F.col("delta"), F.lit(0))).alias(count_column)
     )
-    merged.write.mode("overwrite").parquet(f"{store}/counts/batch={batch}")
-    spark.createDataFrame([(batch,)], "batch STRING").write.mode("append").parquet(f"{store}/commits")
+    merged.write.mode("overwrite").parquet(f"{store}/counts/version={version}")
+    spark.createDataFrame([(version, batch)], "version INT, batch STRING").write.mode("append").parquet(f"{store}/commits")
     return True
 
 
@@ -97,8 +114,8 @@ def fold_daily_batches(
     count_column: str,
     schema: str,
 ) -> DataFrame:
-    """Merge every ingest date of ``lines`` not yet committed, in date order,
-    and return the final count table. Resumes after the last committed batch."""
+    """Merge what every ingest date of ``lines`` adds, in date order, and return
+    the final count table. After a stop, what was committed isn't added again."""
     for day in batch_dates(lines):
         start = F.to_timestamp_ntz(F.lit(day))
         # A range on the raw column, so the day's filter reaches the Parquet scan.

@@ -22,7 +22,7 @@ from loglens.config import (
 )
 from loglens.functions.clock import interval_label
 from loglens.operators.joins import broadcast_if_small, file_attributes
-from loglens.operators.reports import bucketed
+from loglens.operators.reports import bucketed, count_by_bucket_level
 from loglens.plans.core import error_interval_counts, valid_records
 from loglens.sources.tables import read_table
 
@@ -132,11 +132,8 @@ def level_interval_rollup(
     A NULL interval_start marks a level total; NULL in both columns the grand total.
     """
     n = check_interval(interval_seconds)
-    rolled = (
-        bucketed(valid_records(spark, folder), n, "level")
-        .rollup("level", "bucket")
-        .agg(F.count("*").alias("n_messages"))
-    )
+    counts = count_by_bucket_level(valid_records(spark, folder), n)
+    rolled = counts.rollup("level", "bucket").agg(F.sum("n_messages").alias("n_messages"))
     return rolled.orderBy(F.asc_nulls_last("level"), F.asc_nulls_last("bucket")).select(
         F.when(F.col("bucket").isNotNull(), interval_label("bucket", n)).alias("interval_start"),
         "level",
@@ -165,35 +162,36 @@ def level_counts_by_interval_filled(
     """interval_start, level, n_messages over every bucket of the day and every
     level, zero where nothing was logged, plus any bucket beyond the day.
 
-    The zero grid is generated with ``range`` and unioned with the counts
-    before one aggregation, so no join is needed.
+    Buckets are counted with a column per level, the empty buckets of the day
+    are added with ``range``, and each bucket then unfolds into its levels. A
+    bucket reached beyond the day so gets all four levels too.
     """
     n = check_interval(interval_seconds)
-    counts = bucketed(valid_records(spark, folder), n, "level").groupBy("bucket", "level").agg(
-        F.count("*").alias("n_messages")
+    counts = _pivoted(spark, folder, n)
+    day = spark.range(0, math.ceil(SECONDS_PER_DAY / n)).select(
+        F.col("id").alias("bucket"), *[F.lit(0).cast("long").alias(v) for v in LEVELS]
     )
-    n_buckets = math.ceil(SECONDS_PER_DAY / n)
-    levels = F.explode(F.array(*[F.lit(v) for v in LEVELS])).alias("level")
-    day_grid = spark.range(0, n_buckets).select(F.col("id").alias("bucket"), levels)
-    # A bucket reached beyond the day joins the grid with all four levels too.
-    late_grid = counts.where(F.col("bucket") >= n_buckets).select("bucket").distinct().select("bucket", levels)
-    grid = day_grid.unionByName(late_grid).withColumn("n_messages", F.lit(0).cast("long"))
-    filled = counts.unionByName(grid).groupBy("bucket", "level").agg(F.sum("n_messages").alias("n_messages"))
-    return filled.orderBy("bucket", "level").select(
+    filled = counts.unionByName(day).groupBy("bucket").agg(*[F.sum(v).alias(v) for v in LEVELS])
+    levels = F.array(*[F.struct(F.lit(v).alias("level"), F.col(v).alias("n_messages")) for v in LEVELS])
+    return filled.select("bucket", F.inline(levels)).orderBy("bucket", "level").select(
         interval_label("bucket", n).alias("interval_start"), "level", "n_messages"
     )
 
 
+def _pivoted(spark: SparkSession, folder: str, interval_seconds: int) -> DataFrame:
+    """bucket, and a count for each level in a column of its name."""
+    return bucketed(valid_records(spark, folder), interval_seconds, "level").groupBy("bucket").agg(
+        *[F.count_if(F.col("level") == v).alias(v) for v in LEVELS]
+    )
+
+
 def level_counts_pivot_by_interval(
     spark: SparkSession, folder: str, interval_seconds: int = DEFAULT_INTERVAL_SECONDS
 ) -> DataFrame:
     """interval_start, debug, error, info, warn: one row per bucket, a count per level."""
     n = check_interval(interval_seconds)
-    counts = bucketed(valid_records(spark, folder), n, "level").groupBy("bucket").agg(
-        *[F.count_if(F.col("level") == v).alias(v.lower()) for v in LEVELS]
-    )
-    return counts.orderBy("bucket").select(
-        interval_label("bucket", n).alias("interval_start"), *[v.lower() for v in LEVELS]
+    return _pivoted(spark, folder, n).orderBy("bucket").select(
+        interval_label("bucket", n).alias("interval_start"), *[F.col(v).alias(v.lower()) for v in LEVELS]
     )
 
 
@@ -286,11 +284,14 @@ def error_count_anomalies(
         .groupBy("log_date", "bucket")
         .agg(F.sum("c").alias("c"))
     )
+    # One slot of each day stands for the day when days are counted.
+    first_slot = F.row_number().over(Window.partitionBy("log_date").orderBy("bucket")) == 1
+    daily = daily.withColumn("first_slot", first_slot.cast("long"))
     by_slot = Window.partitionBy("bucket")
     # Days come from every dated valid record; statistics cover the day's slots.
     stats = daily.select(
         "*",
-        F.size(F.collect_set("log_date").over(Window.partitionBy())).cast("long").alias("n_days"),
+        F.sum("first_slot").over(Window.partitionBy()).alias("n_days"),
         F.sum("c").over(by_slot).alias("s1"),
         F.sum(F.col("c") * F.col("c")).over(by_slot).alias("s2"),
     )

@@ -8,13 +8,12 @@ deliveries; counts collapse them on narrow columns first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.config import DEFAULT_PATTERN, check_pattern
 from loglens.functions.text import first_match, matches, utf16_length
 from loglens.operators.records import once_per_line
-from loglens.operators.reports import longest_matching_tokens
 from loglens.plans.core import valid_records
 
 
@@ -97,13 +96,10 @@ def longest_matching_token_lines(spark: SparkSession, folder: str, pattern: str
     """level, line_id, token_length: the records that set each level's longest
     matching last token; ties give several rows.
 
-    The per-level maxima (at most one row per level) are broadcast back to the
-    matching records, so no window partitions the data by level.
+    Spark drops shorter tokens in every task before the shuffle, so only the
+    records that may win meet per level.
     """
     hits = _hits(spark, folder, pattern).select("line_id", "level", utf16_length("last_token").alias("token_length"))
-    best = longest_matching_tokens(valid_records(spark, folder), pattern).withColumnRenamed("max_length", "token_length")
-    # At most one row per level: a proven bound, so no counting job is needed.
-    winners = hits.join(F.broadcast(best), ["level", "token_length"])
-    return once_per_line(winners.select("line_id", "level", "token_length")).select(
-        "level", "line_id", "token_length"
-    ).orderBy("level", "line_id")
+    longest = F.rank().over(Window.partitionBy("level").orderBy(F.desc("token_length")))
+    winners = hits.withColumn("place", longest).where(F.col("place") == 1).drop("place")
+    return once_per_line(winners).select("level", "line_id", "token_length").orderBy("level", "line_id")

@@ -136,9 +136,11 @@ def stack_traces(lines: DataFrame, block_lines: int = 1_000_000) -> DataFrame:
     # Only ERROR records and continuation lines cross the shuffle that
     # collapses repeated deliveries.
     kept = once_per_line(
-        lines.select("line_id", "file_id", "line_no", "line", cont.alias("cont"), err.alias("err")).where(
-            F.col("cont") | F.col("err")
-        )
+        lines.select(
+            "line_id", "file_id", "line_no", cont.alias("cont"), err.alias("err"), first_token.alias("first_token"),
+            F.col("line").startswith("\tat ").cast("long").alias("frame"),
+            F.when(F.col("line").startswith("Caused by: "), F.regexp_extract("line", "^Caused by: +([^ ]+)", 1)).alias("cause"),
+        ).where(F.col("cont") | F.col("err"))
     )
     kept = kept.withColumn("block", floor_div(F.col("line_no"), block_lines))
     in_block = Window.partitionBy("file_id", "block").orderBy("line_no")
@@ -176,30 +178,24 @@ def stack_traces(lines: DataFrame, block_lines: int = 1_000_000) -> DataFrame:
         "run", F.coalesce(F.col("root"), F.col("seg_first"))
     )
 
-    # Every line of a run after a line is a continuation line.
-    in_run = Window.partitionBy("file_id", "run").orderBy("line_no")
-    after = in_run.rowsBetween(1, Window.unboundedFollowing)
-    frame = F.col("line").startswith("\tat ")
-    caused = F.col("line").startswith("Caused by: ")
+    # Every line of a run after a line is a continuation line. The windows run
+    # from the end of the run, so that each frame only ever grows.
+    from_end = Window.partitionBy("file_id", "run").orderBy(F.desc("line_no"))
+    after = from_end.rowsBetween(Window.unboundedPreceding, -1)
     traced = runs.select(
         "line_id",
         "err",
         F.count(F.lit(1)).over(after).alias("n_continuation"),
-        F.sum(frame.cast("long")).over(after).alias("n_frames"),
-        F.lead("line").over(in_run).alias("next_line"),
-        F.max(F.when(caused, F.struct("line_no", "line"))).over(after).alias("last_caused"),
+        F.sum("frame").over(after).alias("n_frames"),
+        F.lag("first_token").over(from_end).alias("next_token"),
+        F.first("cause", ignorenulls=True).over(after).alias("cause"),
     ).where(F.col("err") & (F.col("n_continuation") > 0))
-    cause_token = F.substring_index(
-        F.col("last_caused.line").substr(F.lit(len("Caused by: ") + 1), F.lit(1 << 30)), " ", 1
-    )
     return traced.select(
         "line_id",
-        F.col("n_continuation").cast("long").alias("n_continuation"),
-        F.coalesce(F.col("n_frames"), F.lit(0)).cast("long").alias("n_frames"),
-        _strip_colon(F.substring_index(F.col("next_line"), " ", 1)).alias("exception"),
-        F.when(cause_token.endswith(":"), cause_token.substr(F.lit(1), F.length(cause_token) - 1))
-        .otherwise(cause_token)
-        .alias("root_cause"),
+        "n_continuation",
+        "n_frames",
+        _strip_colon(F.col("next_token")).alias("exception"),
+        F.coalesce(_strip_colon(F.col("cause")), F.col("cause")).alias("root_cause"),
     )
 
 

@@ -12,17 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.config import DEFAULT_INTERVAL_SECONDS, MS_PER_DAY
-from loglens.functions.clock import bucket_of, clock_ms, interval_label, label_of_ms
+from loglens.functions.clock import bucket_of, clock_ms, label_of_ms
 from loglens.functions.text import java_regex_is_valid, matches
 from loglens.operators.records import once_per_line
 from loglens.plans.core import valid_records
 from loglens.sinks.files import count_line_fields
 from loglens.sources.tables import read_table
 
-# Most stored settings one job fans out to; each becomes a literal expression
-# in a single pass over the records.
-MAX_SETTINGS = 256
-
 
 # ------------------------------------------------------------ saved counts
 
@@ -121,70 +117,67 @@ def validate_run_settings(spark: SparkSession, folder: str) -> DataFrame:
 def valid_settings(spark: SparkSession, folder: str) -> list[tuple[int, str, int]]:
     """(setting_id, pattern, interval_seconds) of every valid setting.
 
-    Settings are configuration, not data: the table is small and fixed, and
-    its rows become literal expressions (each pattern compiled once per task).
+    Settings are configuration that people write, not data: the table is small.
     """
     checked = check_settings(read_table(spark, folder, "run_settings")).where("valid")
-    rows = checked.select("setting_id", "pattern", "interval_seconds").limit(MAX_SETTINGS + 1).collect()
-    if len(rows) > MAX_SETTINGS:
-        raise ValueError(f"more than {MAX_SETTINGS} valid run settings; split the job")
+    rows = checked.select("setting_id", "pattern", "interval_seconds").collect()
     return sorted((r.setting_id, r.pattern, r.interval_seconds) for r in rows)
 
 
-def _settings_frame(spark: SparkSession, settings: list[tuple[int, str, int]]) -> DataFrame:
-    return spark.createDataFrame(
-        [(sid, n) for sid, _, n in settings], "setting_id BIGINT, interval_seconds INT"
-    )
+def _per_second(records: DataFrame, *columns: str) -> DataFrame:
+    """``columns``, second, n: records per second of the day, whatever the interval.
+
+    A whole number of seconds makes every interval, so buckets of any width
+    follow from these counts.
+    """
+    second = bucket_of(clock_ms("clock"), 1).alias("second")
+    return records.select(second, *columns).groupBy("second", *columns).agg(F.count("*").alias("n"))
+
+
+def _in_buckets(counts: DataFrame, width: str) -> DataFrame:
+    """Adds ``bucket``, the interval of ``width`` seconds that holds ``second``."""
+    seconds = F.col(width)
+    return counts.withColumn("bucket", ((F.col("second") - F.pmod(F.col("second"), seconds)) / seconds).cast("long"))
 
 
 def level_counts_by_interval_per_setting(spark: SparkSession, folder: str) -> DataFrame:
     """setting_id, interval_start, level, n_messages: the level histogram once per
     valid setting, with that setting's interval.
 
-    One pass over the records: each record is spread over the distinct
-    intervals in use, aggregated, and only then matched to setting ids.
+    Records are counted per second and level first. That small table is spread
+    over the distinct intervals in use, and only then matched to setting ids.
     """
     settings = valid_settings(spark, folder)
     if not settings:
         return spark.createDataFrame([], "setting_id BIGINT, interval_start STRING, level STRING, n_messages BIGINT")
-    intervals = sorted({n for _, _, n in settings})
-    recs = once_per_line(valid_records(spark, folder).select("line_id", "level", clock_ms("clock").alias("ms")))
-    spread = recs.select(
-        "level",
-        F.explode(
-            F.array(*[F.struct(F.lit(n).alias("n"), bucket_of("ms", n).alias("bucket")) for n in intervals])
-        ).alias("b"),
-    )
-    counts = spread.groupBy("b.n", "b.bucket", "level").agg(F.count("*").alias("n_messages"))
-    # At most MAX_SETTINGS rows, checked when the settings were read.
-    by_setting = counts.join(F.broadcast(_settings_frame(spark, settings).withColumnRenamed("interval_seconds", "n")), "n")
-    labels = F.coalesce(*[F.when(F.col("n") == n, interval_label("bucket", n)) for n in intervals])
-    return by_setting.orderBy("setting_id", "bucket", "level").select(
-        "setting_id", labels.alias("interval_start"), "level", "n_messages"
+    widths = F.array(*[F.lit(n) for n in sorted({n for _, _, n in settings})])
+    lines = once_per_line(valid_records(spark, folder).select("line_id", "level", "clock"))
+    spread = _in_buckets(_per_second(lines, "level").withColumn("width", F.explode(widths)), "width")
+    counts = spread.groupBy("width", "bucket", "level").agg(F.sum("n").alias("n_messages"))
+    ids = spark.createDataFrame([(sid, n) for sid, _, n in settings], "setting_id BIGINT, width INT")
+    return counts.join(ids, "width").orderBy("setting_id", "bucket", "level").select(
+        "setting_id", _label_with_interval(F.col("bucket"), F.col("width")).alias("interval_start"), "level", "n_messages"
     )
 
 
 def ranked_error_intervals_per_setting(spark: SparkSession, folder: str) -> DataFrame:
     """setting_id, interval_start, n_errors: the error ranking once per valid
-    setting with its own pattern and interval, ranked within each setting."""
+    setting with its own pattern and interval, ranked within each setting.
+
+    Every distinct pattern is searched where the lines are read. Only lines
+    that match one go on, with the numbers of their patterns, and only their
+    clocks are read.
+    """
     settings = valid_settings(spark, folder)
     if not settings:
         return spark.createDataFrame([], "setting_id BIGINT, interval_start STRING, n_errors BIGINT")
-    errs = once_per_line(
-        valid_records(spark, folder, ("ERROR",)).select("line_id", "last_token", clock_ms("clock").alias("ms"))
-    )
-    hits = F.array_compact(
-        F.array(
-            *[
-                F.when(matches("last_token", p), F.struct(F.lit(sid).cast("long").alias("setting_id"), bucket_of("ms", n).alias("bucket")))
-                for sid, p, n in settings
-            ]
-        )
-    )
-    spread = errs.select(F.explode(hits).alias("h"))
-    counts = spread.groupBy("h.setting_id", "h.bucket").agg(F.count("*").alias("n_errors"))
-    seconds = dict((sid, n) for sid, _, n in settings)
-    labels = F.coalesce(*[F.when(F.col("setting_id") == sid, interval_label("bucket", n)) for sid, n in seconds.items()])
-    return counts.orderBy("setting_id", F.desc("n_errors"), "bucket").select(
-        "setting_id", labels.alias("interval_start"), "n_errors"
+    number = {p: k for k, p in enumerate(sorted({p for _, p, _ in settings}))}
+    found = F.array_compact(F.array(*[F.when(matches("last_token", p), F.lit(k)) for p, k in number.items()]))
+    errors = valid_records(spark, folder, ("ERROR",)).select("line_id", "clock", found.alias("patterns"))
+    hits = once_per_line(errors.where(F.size("patterns") > 0))
+    counts = _per_second(hits.select("clock", F.explode("patterns").alias("pattern")), "pattern")
+    ids = spark.createDataFrame([(sid, number[p], n) for sid, p, n in settings], "setting_id BIGINT, pattern INT, width INT")
+    ranked = _in_buckets(counts.join(ids, "pattern"), "width").groupBy("setting_id", "width", "bucket").agg(F.sum("n").alias("n_errors"))
+    return ranked.orderBy("setting_id", F.desc("n_errors"), "bucket").select(
+        "setting_id", _label_with_interval(F.col("bucket"), F.col("width")).alias("interval_start"), "n_errors"
     )

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from loglens.config import DEFAULT_INTERVAL_SECONDS, DEFAULT_PATTERN, check_interval, check_pattern
-from loglens.functions.clock import bucket_of, clock_ms
+from loglens.functions.clock import bucket_of, clock_ms, micros_since_midnight_of
 from loglens.functions.text import matches
 from loglens.operators.joins import broadcast_if_small, file_attributes, hidden_file_ids
 from loglens.operators.records import known_level_records
@@ -85,7 +85,7 @@ def level_counts_by_interval_stream(
     dates = file_attributes(files, "log_date").where(F.col("log_date").isNotNull())
     dated = visible_stream(stream, files).join(broadcast_if_small(dates), "file_id")
     recs = known_level_records(dated).withColumn("ms", clock_ms("clock"))
-    lag_us = F.timestamp_diff("MICROSECOND", F.to_timestamp_ntz(F.col("log_date")), F.col("ingested_at")) - F.col("ms") * 1000
+    lag_us = micros_since_midnight_of("log_date", "ingested_at") - F.col("ms") * 1000
     timely = recs.where(lag_us <= F.lit(max_lag_seconds * 1_000_000))
     firsts = first_deliveries(timely, dedupe_horizon)
     return (

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime
+
 import pytest
 
 from loglens.operators.reports import rank_interval_counts
 from loglens.plans import core, runs
 from loglens.plans import reference_sql as ref
+from loglens.sources.tables import SCHEMAS
 from tests.conftest import assert_same, spark_rows
 
 
@@ -78,3 +81,24 @@ def test_ranking_per_setting_matches_single_runs(spark, folder):
         counts = core.error_interval_counts(spark, folder, pattern=pattern, interval_seconds=n)
         single = spark_rows(rank_interval_counts(counts, n))
         assert mine == single, sid
+
+
+def _tables(spark, path, lines, settings):
+    """A warehouse folder with made-up log lines and run settings."""
+    rows = [(i, 1, i, "h", datetime.datetime(2026, 1, 1), line) for i, line in enumerate(lines)]
+    spark.createDataFrame(rows, SCHEMAS["log_lines"]).write.parquet(f"{path}/log_lines.parquet")
+    spark.createDataFrame([], SCHEMAS["log_files"]).write.parquet(f"{path}/log_files.parquet")
+    rows = [(i, f"s{i}", p, n, datetime.datetime(2026, 1, 1)) for i, (p, n) in enumerate(settings)]
+    spark.createDataFrame(rows, SCHEMAS["run_settings"]).write.parquet(f"{path}/run_settings.parquet")
+    return str(path)
+
+
+def test_hundreds_of_settings_and_a_bad_clock_that_no_pattern_selects(spark, tmp_path):
+    lines = ["00:01:00.000 [t] ERROR x7", "00:01:59.999 [t] ERROR x7", "00:00:00.500 [t] ERROR x299"]
+    settings = [(f"x{k}$", k + 1) for k in range(300)]
+    folder = _tables(spark, tmp_path / "good", lines, settings)
+    counted = runs.level_counts_by_interval_per_setting(spark, folder).groupBy("setting_id").sum("n_messages").collect()
+    assert sorted(map(tuple, counted)) == [(k, 3) for k in range(300)]
+    folder = _tables(spark, tmp_path / "bad", [*lines, "never [t] ERROR nothing"], settings)
+    ranked = [tuple(r) for r in runs.ranked_error_intervals_per_setting(spark, folder).collect()]
+    assert ranked == [(7, "00:00:56", 1), (7, "00:01:52", 1), (299, "00:00:00", 1)]

@@ -104,13 +104,13 @@ def test_incremental_merge_resumes_and_is_idempotent(spark, folder, tmp_path):
     final = partial(spark, folder, store=store).collect()
     assert final == core.level_counts_by_interval(spark, folder).collect()
     committed = incremental.committed_batches(spark, store)
-    before = sorted(spark.read.parquet(f"{store}/counts/batch={committed[-1]}").collect())
+    before = sorted(incremental.read_counts(spark, store, "").collect())
     assert not incremental.merge_batch(
         spark, store, committed[0], to_records(lines), ["bucket", "level"], "n_messages",
         "bucket BIGINT, level STRING, n_messages BIGINT",
     )
     assert incremental.committed_batches(spark, store) == committed
-    assert sorted(spark.read.parquet(f"{store}/counts/batch={committed[-1]}").collect()) == before
+    assert sorted(incremental.read_counts(spark, store, "").collect()) == before
 
 
 def test_bounded_dedupe_state_gives_same_counts(spark, folder, tmp_path):
@@ -127,3 +127,19 @@ def test_bounded_dedupe_state_gives_same_counts(spark, folder, tmp_path):
     q.awaitTermination()
     got = {r.level: r.n_messages for r in streaming.read_published(spark, str(tmp_path / "out")).collect()}
     assert got == {r.level: r.n_messages for r in core.level_counts(spark, folder).collect()}
+
+
+def test_incremental_merge_takes_days_in_any_order_and_lines_that_come_later(spark, tmp_path):
+    # Made-up lines: the day each arrived on, and its bucket.
+    store, schema = str(tmp_path / "store"), "bucket BIGINT, n BIGINT"
+
+    def fold(day, *ids):
+        records = spark.createDataFrame([(i, i % 2) for i in ids], "line_id BIGINT, bucket BIGINT")
+        return incremental.merge_batch(spark, store, day, records, ["bucket"], "n", schema)
+
+    assert fold("2026-01-01", 1, 2)
+    assert fold("2026-01-03", 5, 2)
+    assert fold("2026-01-02", 3, 4)
+    assert fold("2026-01-01", 1, 2, 6)  # the first day has grown
+    assert not fold("2026-01-03", 5, 2)
+    assert sorted(map(tuple, incremental.read_counts(spark, store, schema).collect())) == [(0, 3), (1, 3)]

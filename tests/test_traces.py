@@ -77,3 +77,12 @@ def test_traces_match_a_direct_walk(spark, seed, block_lines):
     df = spark.createDataFrame(rows, "line_id BIGINT, file_id BIGINT, line_no BIGINT, line STRING")
     got = {tuple(r) for r in quality.stack_traces(df, block_lines).collect()}
     assert got == expected(rows)
+
+
+def test_a_very_long_trace_and_a_cause_after_two_spaces(spark):
+    n = 200_000
+    lines = spark.range(n).selectExpr(
+        "id AS line_id", "0L AS file_id", "id AS line_no",
+        f"CASE id WHEN 0 THEN '{ERROR}' WHEN {n - 1} THEN 'Caused by:  late.Failure: x' ELSE '{FRAME}' END AS line",
+    )
+    assert [tuple(r) for r in quality.stack_traces(lines).collect()] == [(0, n - 1, n - 2, None, "late.Failure")]
