@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
-from loglens.llm.spans import SpanHashes, mix
+from loglens.llm.spans import SpanHashes, mix, slices
 
 #: Hashed features of one family fall into this many buckets.
 BUCKETS = 1 << 18
@@ -110,14 +111,27 @@ class Sparse:
     row: np.ndarray
     column: np.ndarray
     count: np.ndarray
-    rows: int
+    #: Features of each text, repeats included.
+    sizes: np.ndarray
 
     @classmethod
-    def of(cls, grams: Grams) -> Sparse:
-        n = len(grams.edges) - 1
-        row = np.repeat(np.arange(n), np.diff(grams.edges))
-        key, count = np.unique(row * BUCKETS + grams.buckets, return_counts=True)
-        return cls(key // BUCKETS, key % BUCKETS, count.astype(np.float64), n)
+    def of(cls, texts: list[bytes], family: Callable[[np.ndarray, np.ndarray], Grams]) -> Sparse:
+        """Counts one family of features, some texts at a time."""
+        offsets = np.cumsum([0, *map(len, texts)])
+        parts = []
+        for a, b in slices(offsets, 1 << 19):
+            grams = family(np.frombuffer(b"".join(texts[a:b]), np.uint8), offsets[a : b + 1] - offsets[a])
+            sizes = np.diff(grams.edges)
+            key, count = np.unique(np.repeat(np.arange(b - a), sizes) * BUCKETS + grams.buckets, return_counts=True)
+            parts.append(((key // BUCKETS + a).astype(np.int32), (key % BUCKETS).astype(np.int32), count.astype(np.float32), sizes))
+        return cls(*map(np.concatenate, zip(*parts, strict=True)))
+
+    def only(self, columns: np.ndarray) -> Sparse:
+        """The same texts with the given features alone."""
+        kept = np.zeros(BUCKETS, bool)
+        kept[columns] = True
+        which = kept[self.column]
+        return Sparse(self.row[which], self.column[which], self.count[which], self.sizes)
 
     def columns_telling(self, label: np.ndarray, most: int, least_rows: int) -> np.ndarray:
         """The features whose presence goes most clearly with a label, strongest first."""
@@ -144,7 +158,7 @@ def fit_logistic(x: Sparse, values: np.ndarray, target: np.ndarray, steps: int =
     w, first, second = (np.zeros(len(used) + 1) for _ in range(3))
     each = np.where(target > 0.5, 0.5 / max(target.sum(), 1), 0.5 / max((1 - target).sum(), 1))
     for step in range(1, steps + 1):
-        error = (sigmoid(np.bincount(x.row, w[column] * values, x.rows) + w[-1]) - target) * each
+        error = (sigmoid(np.bincount(x.row, w[column] * values, len(x.sizes)) + w[-1]) - target) * each
         gradient = np.append(np.bincount(column, error[x.row] * values, len(used)), error.sum())
         gradient[:-1] += decay * w[:-1] / max(len(used), 1)
         first += 0.1 * (gradient - first)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm.hashed_text import Grams, Sparse, char_grams, fit_logistic, lines, sigmoid, word_grams, words
+from loglens.llm.hashed_text import BUCKETS, Sparse, char_grams, fit_logistic, lines, sigmoid, word_grams, words
 from loglens.llm.labelled import labelled_sample
 from loglens.llm.spans import SpanHashes, mix, packed, slices
 from loglens.llm.tables import read_table
@@ -40,11 +40,9 @@ class QualityModel:
     offset: float
 
     def probability(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        return sigmoid(self.slope * _raw(self.weights, [f(data, offsets) for f in _FAMILIES]) + self.offset)
-
-
-def _raw(weights: list[np.ndarray], grams: list[Grams]) -> np.ndarray:
-    return sum(g.sums(w) / np.maximum(np.diff(g.edges), 1) for w, g in zip(weights, grams, strict=True))
+        grams = [family(data, offsets) for family in _FAMILIES]
+        raw = sum(g.sums(w) / np.maximum(np.diff(g.edges), 1) for w, g in zip(self.weights, grams, strict=True))
+        return sigmoid(self.slope * raw + self.offset)
 
 
 def train(texts: list[bytes], good: np.ndarray) -> QualityModel:
@@ -54,25 +52,16 @@ def train(texts: list[bytes], good: np.ndarray) -> QualityModel:
     """
     held = np.arange(len(texts)) % 3 == 2
     if any(len(set(good[x])) < 2 for x in (held, ~held)):
-        return QualityModel([np.zeros(1 << 18) for _ in _FAMILIES], 0.0, 60.0)
-    data = np.frombuffer(b"".join(texts), np.uint8)
-    offsets = np.cumsum([0, *map(len, texts)])
-    weights, grams = [], []
+        return QualityModel([np.zeros(BUCKETS) for _ in _FAMILIES], 0.0, 60.0)
+    weights, raw = [], np.zeros(held.sum())
     for family in _FAMILIES:
-        found = family(data, offsets)
-        counts = Sparse.of(found)
-        seen = ~held[counts.row]
-        training = Sparse(counts.row[seen], counts.column[seen], counts.count[seen], counts.rows)
-        kept = np.zeros(1 << 18, bool)
-        kept[training.columns_telling(np.where(held, 0, good), 1 << 13, 5)] = True
-        chosen = kept[training.column]
-        training = Sparse(training.row[chosen], training.column[chosen], training.count[chosen], counts.rows)
-        share = 100 * training.count / np.maximum(np.diff(found.edges), 1)[training.row]
-        fitted = Sparse(np.cumsum(~held)[training.row] - 1, training.column, training.count, int((~held).sum()))
-        w, _ = fit_logistic(fitted, share, good[~held])
+        counts = Sparse.of([t for t, h in zip(texts, held, strict=True) if not h], family)
+        counts = counts.only(counts.columns_telling(good[~held], 1 << 13, 5))
+        w, _ = fit_logistic(counts, 100 * counts.count / counts.sizes[counts.row], good[~held])
         weights.append(100 * w)
-        grams.append(found)
-    return QualityModel(weights, *_calibrate(_raw(weights, grams)[held], good[held]))
+        others = Sparse.of([t for t, h in zip(texts, held, strict=True) if h], family)
+        raw += np.bincount(others.row, weights[-1][others.column] * others.count, len(raw)) / np.maximum(others.sizes, 1)
+    return QualityModel(weights, *_calibrate(raw, good[held]))
 
 
 def _calibrate(score: np.ndarray, good: np.ndarray) -> tuple[float, float]:

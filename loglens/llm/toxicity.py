@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm.hashed_text import BUCKETS, Grams, Sparse, fit_logistic, sigmoid, word_beginnings
+from loglens.llm.hashed_text import BUCKETS, Sparse, fit_logistic, sigmoid, word_beginnings
 from loglens.llm.labelled import labelled_sample, unlike_texts
 from loglens.llm.spans import packed, slices
 from loglens.llm.tables import read_table
@@ -34,8 +34,8 @@ TOXIC_FROM = 0.7
 VOTERS = 300
 #: Cues that the classifier weighs, at most.
 FEATURES = 300
-#: Features that this many added words would make up in a text keep short texts from extreme shares.
-_ADDED_WORDS = 10
+#: Features added to each text's number, those of ten words, keep short texts from extreme shares.
+_ADDED = 70
 _SLICE = 1 << 20
 
 
@@ -90,11 +90,7 @@ class ToxicityModel:
 
     def score(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         grams = word_beginnings(data, offsets)
-        return sigmoid(grams.sums(self.weights) / _size(grams) + self.bias)
-
-
-def _size(grams: Grams) -> np.ndarray:
-    return np.diff(grams.edges) + 7.0 * _ADDED_WORDS
+        return sigmoid(grams.sums(self.weights) / (np.diff(grams.edges) + _ADDED) + self.bias)
 
 
 def train(texts: list[bytes], toxic: np.ndarray, share: float) -> ToxicityModel:
@@ -108,8 +104,7 @@ def train(texts: list[bytes], toxic: np.ndarray, share: float) -> ToxicityModel:
     texts, toxic = [texts[k] for k in own], toxic[own]
     if len(set(toxic)) < 2:
         return ToxicityModel(np.zeros(BUCKETS), -60.0)
-    grams = word_beginnings(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]))
-    counts = Sparse.of(grams)
+    counts = Sparse.of(texts, word_beginnings)
     # Cues stand at least five times as often in toxic texts as in clean ones.
     telling = counts.columns_telling(toxic, 1 << 14, 4)
     ones = np.bincount(counts.column, toxic[counts.row], BUCKETS) / toxic.sum()
@@ -121,12 +116,9 @@ def train(texts: list[bytes], toxic: np.ndarray, share: float) -> ToxicityModel:
     # The person who labelled the texts is one more voter, whose accuracy is estimated like the others'.
     votes = np.column_stack([votes, toxic.astype(np.float32)])
     posterior = fit_label_model(votes, toxic).posterior(votes)
-    used = np.zeros(BUCKETS, bool)
-    used[telling] = True
-    chosen = used[counts.column]
-    x = Sparse(counts.row[chosen], counts.column[chosen], counts.count[chosen], counts.rows)
+    x = counts.only(telling)
     scale = 1000.0
-    weights, bias = fit_logistic(x, scale * x.count / _size(grams)[x.row], posterior, steps=250)
+    weights, bias = fit_logistic(x, scale * x.count / (x.sizes + _ADDED)[x.row], posterior, steps=250)
     # Training weighs both classes the same; the corpus holds fewer toxic texts.
     return ToxicityModel(scale * weights, bias + 0.5 * np.log(max(share, 1e-3) / max(1 - share, 1e-3)))
 
@@ -140,7 +132,7 @@ def _voters(counts: Sparse, cues: np.ndarray) -> np.ndarray:
     voters = cues[: 4 * VOTERS]
     place = np.full(BUCKETS, -1)
     place[voters] = np.arange(len(voters))
-    votes = np.zeros((counts.rows, len(voters)), np.float32)
+    votes = np.zeros((len(counts.sizes), len(voters)), np.float32)
     cast = place[counts.column] >= 0
     votes[counts.row[cast], place[counts.column[cast]]] = 1
     both, sizes = votes.T @ votes, votes.sum(axis=0)
