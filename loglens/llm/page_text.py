@@ -24,6 +24,7 @@ from loglens.llm.hashed_text import words
 from loglens.llm.spans import SpanHashes, mix, packed
 from loglens.llm.suffix_array import common_prefixes, suffix_array
 from loglens.llm.tables import group_count, read_table
+from loglens.operators.joins import broadcast_if_small
 
 #: Words of a run that counts as repeated.
 RUN = 8
@@ -110,28 +111,36 @@ def repeated_words(data: np.ndarray, offsets: np.ndarray, host: np.ndarray, run:
     """Starts and ends of all words, and whether each lies in a run of ``run`` words that another page of its host has too."""
     starts, ends = words(data, offsets)
     page = np.searchsorted(offsets, starts, "right") - 1
-    if not len(starts):
-        return starts, ends, np.zeros(0, bool)
-    _, token = np.unique(mix(SpanHashes(data).of(starts, ends) + host[page]), return_inverse=True)
-    # A zero ends each page, so that no run goes on from one to the next.
-    slot = np.arange(len(token)) + page
-    text = np.zeros(len(token) + len(offsets) - 1, np.int64)
+    repeated = np.zeros(len(starts), bool)
+    if len(starts) < run:
+        return starts, ends, repeated
+    hashes = mix(SpanHashes(data).of(starts, ends) + host[page])
+    # No repeated run crosses a pair of words that stands only once, so the array needs the stretches between those.
+    _, pair, times = np.unique(mix(hashes[:-1] * np.uint64(3) + hashes[1:]), return_inverse=True, return_counts=True)
+    new = np.append(True, (times[pair] == 1) | (page[1:] != page[:-1]))
+    stretch = np.cumsum(new) - 1
+    kept = np.flatnonzero(np.bincount(stretch)[stretch] >= run)
+    if not len(kept):
+        return starts, ends, repeated
+    _, token = np.unique(hashes[kept], return_inverse=True)
+    stretch = np.cumsum(new[kept]) - 1
+    slot = np.arange(len(kept)) + stretch
+    text = np.zeros(len(kept) + int(stretch[-1]) + 1, np.int64)  # a zero ends each stretch
     text[slot] = token + 1
     pages = np.zeros(len(text), np.int64)
-    pages[slot] = page
+    pages[slot] = page[kept]
     order = suffix_array(text)
     first = np.flatnonzero(common_prefixes(text, order)[order] < run)
     shared = np.minimum.reduceat(pages[order], first) != np.maximum.reduceat(pages[order], first)
     begins = np.zeros(len(text), bool)
     begins[order] = np.repeat(shared, np.diff(first, append=len(text)))
-    # Runs of fewer words end at a page's end and are equal only by the zero after them.
-    last = np.searchsorted(page, page, "right")
-    begins = begins[slot] & (np.arange(len(token)) + run <= last)
-    covered = np.zeros(len(token) + run + 1, np.int64)
-    at = np.flatnonzero(begins)
+    inside = np.arange(len(kept)) + run <= np.searchsorted(stretch, stretch, "right")
+    at = np.flatnonzero(begins[slot] & inside)
+    covered = np.zeros(len(kept) + 1, np.int64)
     np.add.at(covered, at, 1)
     np.add.at(covered, at + run, -1)
-    return starts, ends, np.cumsum(covered)[: len(token)] > 0
+    repeated[kept] = np.cumsum(covered)[:-1] > 0
+    return starts, ends, repeated
 
 
 def _unique_runs(table: pa.Table) -> pa.Table:
@@ -156,11 +165,12 @@ def main_text(pages: DataFrame, *, group_bytes: int = _GROUP_BYTES) -> DataFrame
     host are dealt into several groups: what a site repeats stands on pages of
     every one. Repeated rows stay, and share their text with each other.
     """
-    groups = group_count(pages, "html", group_bytes)
     host = F.xxhash64(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#]*@)?([^/?#:]*)", 1)))
     named = pages.select("page_id", "url", "html", host.alias("host"))
-    large = named.groupBy("host").agg(F.ceil(F.sum(F.octet_length("html")) / F.lit(group_bytes)).alias("parts")).where("parts > 1")
-    dealt = named.join(large, "host", "left").withColumn(
+    sizes = named.groupBy("host").agg(F.sum(F.octet_length("html")).alias("bytes")).checkpoint()
+    groups = group_count(sizes.agg(F.sum("bytes")).first()[0], pages.sparkSession, group_bytes)
+    large = sizes.select("host", F.ceil(F.col("bytes") / F.lit(group_bytes)).alias("parts")).where("parts > 1")
+    dealt = named.join(broadcast_if_small(large), "host", "left").withColumn(
         "part", F.pmod(F.xxhash64("host", F.pmod(F.xxhash64("page_id"), F.coalesce("parts", F.lit(1)))), F.lit(groups))
     )
     parsed = dealt.select("page_id", "url", "host", "part", "html").mapInArrow(

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from loglens.llm.spans import SpanHashes, expand, mix, packed, slices
 from loglens.llm.suffix_array import common_prefixes, suffix_array
-from loglens.llm.tables import group_count, read_table
+from loglens.llm.tables import group_count, read_table, total_bytes
 
 #: Bytes of an anchor, and text of one group.
 ANCHOR, GROUP_BYTES = 20, 8 << 20
@@ -297,7 +297,7 @@ def remove_repeated_passages(docs: DataFrame, *, width: int = 50, whole_characte
     """
     if not ANCHOR < width <= ANCHOR + 255:
         raise ValueError(f"width must be from {ANCHOR + 1} to {ANCHOR + 255}")
-    groups = group_count(docs, "text", group_bytes)
+    groups = group_count(total_bytes(docs, "text"), docs.sparkSession, group_bytes)
     # The same exchange of texts serves all three steps that read them.
     texts = docs.select(
         F.pmod(F.xxhash64("doc_id"), F.lit(groups)).alias("group"), "doc_id", "text"

@@ -153,12 +153,16 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: Counter[str] = Counter()
 
     def counted() -> pa.RecordBatch:
-        counts.pop("", None)
-        return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+        found: Counter[str] = Counter()
+        for word, n in counts.items():  # signs are cut off once for each distinct word
+            for piece in (word,) if word.isalpha() else _NO_LETTERS.split(word):
+                found[piece] += n
+        found.pop("", None)
+        return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["word", "n"])
 
     for batch in batches:
         for text in batch.column(0):
-            counts.update(_NO_LETTERS.split((text.as_py() or "").lower()))
+            counts.update((text.as_py() or "").lower().split())
             if len(counts) > _REMEMBERED:
                 yield counted()
                 counts.clear()
