@@ -11,6 +11,9 @@ from loglens.streaming.jobs import (
     read_line_stream,
     read_published,
     start_first_arrivals,
+    visible_error_counts,
+    visible_interval_counts,
+    visible_level_counts,
 )
 
 __all__ = [
@@ -24,4 +27,7 @@ __all__ = [
     "read_line_stream",
     "read_published",
     "start_first_arrivals",
+    "visible_error_counts",
+    "visible_interval_counts",
+    "visible_level_counts",
 ]

@@ -4,7 +4,9 @@ The input is a stream of rows shaped like the ``log_lines`` table, e.g. Parquet
 files dropped into a landing folder by the collector in arrival order. Every
 job:
 
-* drops lines of hidden files with a stream-static anti join on the manifest;
+* keeps its counts per file and looks the files up in the manifest when it
+  publishes. The manifest is read anew for each micro-batch, so a file listed
+  while the query runs counts, and one listed as hidden stops counting;
 * drops repeated deliveries by ``line_id`` with Spark's streaming
   de-duplication state (exact; pass ``dedupe_horizon`` to bound the state with
   an event-time watermark on ``ingested_at`` when copies are known to arrive
@@ -17,13 +19,15 @@ job:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from loglens.config import DEFAULT_INTERVAL_SECONDS, DEFAULT_PATTERN, check_interval, check_pattern
-from loglens.functions.clock import bucket_of, clock_ms, micros_since_midnight_of
+from loglens.functions.clock import bucket_of, clock_ms
 from loglens.functions.text import matches
 from loglens.operators.joins import broadcast_if_small, file_attributes, hidden_file_ids
 from loglens.operators.records import known_level_records
@@ -40,13 +44,8 @@ def read_line_stream(spark: SparkSession, landing: str, max_files_per_trigger: i
     return reader.parquet(landing)
 
 
-def visible_stream(stream: DataFrame, files: DataFrame) -> DataFrame:
-    """Drop lines of hidden files (static manifest, size-checked broadcast)."""
-    return stream.join(broadcast_if_small(hidden_file_ids(files)), "file_id", "left_anti")
-
-
-def first_deliveries(stream: DataFrame, dedupe_horizon: str | None = None) -> DataFrame:
-    """One row per line_id, the first one seen.
+def first_deliveries(stream: DataFrame, dedupe_horizon: str | None = None, *also: str) -> DataFrame:
+    """One row per line_id (and the columns ``also``), the first one seen.
 
     Without a horizon the state keeps every line_id ever seen (exact for any
     lateness). With one, state older than the watermark is dropped.
@@ -56,78 +55,109 @@ def first_deliveries(stream: DataFrame, dedupe_horizon: str | None = None) -> Da
         timed = stream.withColumn("_arrival", F.col("ingested_at").cast("timestamp"))
         return (
             timed.withWatermark("_arrival", dedupe_horizon)
-            .dropDuplicatesWithinWatermark(["line_id"])
+            .dropDuplicatesWithinWatermark(["line_id", *also])
             .drop("_arrival")
         )
-    return stream.dropDuplicates(["line_id"])
+    return stream.dropDuplicates(["line_id", *also])
+
+
+def level_counts_stream(stream: DataFrame, dedupe_horizon: str | None = None) -> DataFrame:
+    """Running file_id, level, n over distinct line ids; publish with ``visible_level_counts``."""
+    lines = first_deliveries(stream, dedupe_horizon)
+    return known_level_records(lines).groupBy("file_id", "level").agg(F.count("*").alias("n"))
 
 
-def level_counts_stream(stream: DataFrame, files: DataFrame, dedupe_horizon: str | None = None) -> DataFrame:
-    """Running level, n_messages over distinct line ids of visible files."""
-    lines = first_deliveries(visible_stream(stream, files), dedupe_horizon)
-    return known_level_records(lines).groupBy("level").agg(F.count("*").alias("n_messages"))
+def visible_level_counts(counts: DataFrame, files: DataFrame) -> DataFrame:
+    """level, n_messages of the files that the manifest doesn't hide."""
+    return _visible(counts, files).groupBy("level").agg(F.sum("n").alias("n_messages"))
 
 
 def level_counts_by_interval_stream(
     stream: DataFrame,
-    files: DataFrame,
     interval_seconds: int = DEFAULT_INTERVAL_SECONDS,
     max_lag_seconds: int = 7200,
     dedupe_horizon: str | None = None,
 ) -> DataFrame:
-    """Running log_date, bucket, level, n_messages, days kept apart.
+    """Running file_id, first_date, bucket, level, n; publish with ``visible_interval_counts``.
 
-    A line counts only when its first delivery arrives at most
-    ``max_lag_seconds`` after its event time (log_date plus clock). Later
-    copies arrive later still, so the lag filter runs before de-duplication.
+    A line counts only when a delivery arrives at most ``max_lag_seconds`` after
+    its event time, the file's log_date plus the clock. ``first_date`` is the
+    earliest log_date for which a delivery is in time. All timely deliveries of
+    a line share it, as none arrives most of a day before it was written.
     """
     n = check_interval(interval_seconds)
-    dates = file_attributes(files, "log_date").where(F.col("log_date").isNotNull())
-    dated = visible_stream(stream, files).join(broadcast_if_small(dates), "file_id")
-    recs = known_level_records(dated).withColumn("ms", clock_ms("clock"))
-    lag_us = micros_since_midnight_of("log_date", "ingested_at") - F.col("ms") * 1000
-    timely = recs.where(lag_us <= F.lit(max_lag_seconds * 1_000_000))
-    firsts = first_deliveries(timely, dedupe_horizon)
+    recs = known_level_records(stream).withColumn("ms", clock_ms("clock"))
+    late = F.make_dt_interval(secs=((F.col("ms") + F.lit(max_lag_seconds * 1000)) / 1000).cast("decimal(18,6)"))
+    latest = F.col("ingested_at") - late
+    day = latest.cast("date")
+    recs = recs.withColumn("first_date", F.when(day.cast("timestamp_ntz") < latest, F.date_add(day, 1)).otherwise(day))
     return (
-        firsts.withColumn("bucket", bucket_of("ms", n))
-        .groupBy("log_date", "bucket", "level")
-        .agg(F.count("*").alias("n_messages"))
+        first_deliveries(recs, dedupe_horizon, "first_date")
+        .withColumn("bucket", bucket_of("ms", n))
+        .groupBy("file_id", "first_date", "bucket", "level")
+        .agg(F.count("*").alias("n"))
     )
 
 
+def visible_interval_counts(counts: DataFrame, files: DataFrame) -> DataFrame:
+    """log_date, bucket, level, n_messages of dated files, days kept apart."""
+    dates = file_attributes(files, "log_date").where(F.col("log_date").isNotNull())
+    dated = _visible(counts, files).join(broadcast_if_small(dates), "file_id").where(F.col("first_date") <= F.col("log_date"))
+    return dated.groupBy("log_date", "bucket", "level").agg(F.sum("n").alias("n_messages"))
+
+
 def error_intervals_stream(
     stream: DataFrame,
-    files: DataFrame,
     pattern: str = DEFAULT_PATTERN,
     interval_seconds: int = DEFAULT_INTERVAL_SECONDS,
     dedupe_horizon: str | None = None,
 ) -> DataFrame:
-    """Running bucket, n_errors of ERROR lines whose last token matches."""
+    """Running file_id, bucket, n of ERROR lines whose last token matches; publish with ``visible_error_counts``."""
     n = check_interval(interval_seconds)
-    p = check_pattern(pattern)
-    errs = known_level_records(visible_stream(stream, files), ("ERROR",)).where(matches("last_token", p))
+    errs = known_level_records(stream, ("ERROR",)).where(matches("last_token", check_pattern(pattern)))
     firsts = first_deliveries(errs, dedupe_horizon)
     return (
         firsts.withColumn("bucket", bucket_of(clock_ms("clock"), n))
-        .groupBy("bucket")
-        .agg(F.count("*").alias("n_errors"))
+        .groupBy("file_id", "bucket")
+        .agg(F.count("*").alias("n"))
     )
 
 
+def visible_error_counts(counts: DataFrame, files: DataFrame) -> DataFrame:
+    """bucket, n_errors of the files that the manifest doesn't hide."""
+    return _visible(counts, files).groupBy("bucket").agg(F.sum("n").alias("n_errors"))
+
+
+def _visible(counts: DataFrame, files: DataFrame) -> DataFrame:
+    return counts.join(broadcast_if_small(hidden_file_ids(files)), "file_id", "left_anti")
+
+
 def publish_each_batch(
-    result: DataFrame,
+    counts: DataFrame,
+    finish: Callable[[DataFrame, DataFrame], DataFrame],
+    manifest: Callable[[], DataFrame],
     output: str,
     checkpoint: str,
     available_now: bool = False,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Start ``result`` in complete mode, writing the whole table after each
-    micro-batch to ``<output>/epoch=<id>``."""
+    """Start ``counts`` in complete mode, writing the whole report after each
+    micro-batch to ``<output>/epoch=<id>``.
+
+    The report is ``finish(counts, manifest())``; ``manifest`` is called for
+    every micro-batch, so it must read the table anew. Of the reports that this
+    query has written, the last two stay.
+    """
+    written: list[str] = []
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/epoch={epoch_id}")
+        path = f"{output}/epoch={epoch_id}"
+        finish(batch, manifest()).write.mode("overwrite").parquet(path)
+        written.append(path)
+        while len(written) > 2:
+            _remove(batch.sparkSession, written.pop(0))
 
-    writer = result.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -135,6 +165,11 @@ def publish_each_batch(
     return writer.start()
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def read_published(spark: SparkSession, output: str) -> DataFrame:
     """The latest published version of a result table."""
     published = spark.read.parquet(output)
@@ -151,8 +186,9 @@ def _emit_first_arrivals(output: str):
         try:
             earlier = spark.read.parquet(output).where(F.col("epoch") < epoch_id).select("line_id")
             firsts = firsts.join(earlier, "line_id", "left_anti")
-        except AnalysisException:
-            pass
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":  # nothing emitted yet
+                raise
         firsts.select(
             "line_id", "r.file_id", "r.line_no", "r.host", "r.ingested_at", "r.line"
         ).write.mode("overwrite").parquet(f"{output}/epoch={epoch_id}")

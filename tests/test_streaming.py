@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from loglens.operators.records import known_level_records
 from loglens.operators.reports import rank_interval_counts
 from loglens.plans import core, incremental
 from loglens.sources import corpus
-from loglens.sources.tables import read_table
+from loglens.sources.tables import SCHEMAS, read_table
 
 
 def _landing(spark, folder, target):
@@ -42,11 +43,15 @@ def test_level_counts_survive_restart(spark, folder, tmp_path):
     half = len(days) // 2
     _copy_into(days[:half], landing)
     stream = streaming.read_line_stream(spark, landing, max_files_per_trigger=1)
-    streaming.publish_each_batch(streaming.level_counts_stream(stream, files), out, ck, available_now=True).awaitTermination()
+    streaming.publish_each_batch(
+        streaming.level_counts_stream(stream), streaming.visible_level_counts, lambda: files, out, ck, available_now=True
+    ).awaitTermination()
     first = {r.level: r.n_messages for r in streaming.read_published(spark, out).collect()}
     _copy_into(days[half:], landing)
     stream = streaming.read_line_stream(spark, landing, max_files_per_trigger=1)
-    streaming.publish_each_batch(streaming.level_counts_stream(stream, files), out, ck, available_now=True).awaitTermination()
+    streaming.publish_each_batch(
+        streaming.level_counts_stream(stream), streaming.visible_level_counts, lambda: files, out, ck, available_now=True
+    ).awaitTermination()
     final = {r.level: r.n_messages for r in streaming.read_published(spark, out).collect()}
     assert final == {r.level: r.n_messages for r in core.level_counts(spark, folder).collect()}
     assert all(first[k] <= final[k] for k in first)
@@ -59,7 +64,7 @@ def test_error_ranking_stream(spark, folder, tmp_path):
     stream = streaming.read_line_stream(spark, landing, max_files_per_trigger=2)
     files = read_table(spark, folder, "log_files")
     q = streaming.publish_each_batch(
-        streaming.error_intervals_stream(stream, files), str(tmp_path / "out"), str(tmp_path / "ck"), available_now=True
+        streaming.error_intervals_stream(stream), streaming.visible_error_counts, lambda: files, str(tmp_path / "out"), str(tmp_path / "ck"), available_now=True
     )
     q.awaitTermination()
     got = rank_interval_counts(streaming.read_published(spark, str(tmp_path / "out"))).collect()
@@ -106,7 +111,7 @@ def test_incremental_merge_resumes_and_is_idempotent(spark, folder, tmp_path):
     committed = incremental.committed_batches(spark, store)
     before = sorted(incremental.read_counts(spark, store, "").collect())
     assert not incremental.merge_batch(
-        spark, store, committed[0], to_records(lines), ["bucket", "level"], "n_messages",
+        spark, store, committed[0], to_records(visible_early), ["bucket", "level"], "n_messages",
         "bucket BIGINT, level STRING, n_messages BIGINT",
     )
     assert incremental.committed_batches(spark, store) == committed
@@ -121,7 +126,7 @@ def test_bounded_dedupe_state_gives_same_counts(spark, folder, tmp_path):
     files = read_table(spark, folder, "log_files")
     # Copies in these tables arrive within a few days of each other.
     q = streaming.publish_each_batch(
-        streaming.level_counts_stream(stream, files, dedupe_horizon="10 days"),
+        streaming.level_counts_stream(stream, dedupe_horizon="10 days"), streaming.visible_level_counts, lambda: files,
         str(tmp_path / "out"), str(tmp_path / "ck"), available_now=True,
     )
     q.awaitTermination()
@@ -143,3 +148,36 @@ def test_incremental_merge_takes_days_in_any_order_and_lines_that_come_later(spa
     assert fold("2026-01-01", 1, 2, 6)  # the first day has grown
     assert not fold("2026-01-03", 5, 2)
     assert sorted(map(tuple, incremental.read_counts(spark, store, schema).collect())) == [(0, 3), (1, 3)]
+
+
+def test_a_running_stream_sees_new_manifest_rows(spark, tmp_path):
+    # Made-up lines and files; file 2 comes while the stream runs, and file 1 turns out to be hidden.
+    at = datetime.datetime(2026, 3, 8, 0, 10)
+    landing, manifest = str(tmp_path / "landing"), str(tmp_path / "manifest")
+
+    def add(file_id, path, *ids):
+        line = "00:00:01.000 [t] INFO x"
+        row = (file_id, "h", path, at.date(), False, 1, at)
+        spark.createDataFrame([row], SCHEMAS["log_files"]).write.mode("append").parquet(manifest)
+        spark.createDataFrame([(i, file_id, i, "h", at, line) for i in ids], SCHEMAS["log_lines"]).write.mode("append").parquet(landing)
+
+    def latest(out):
+        return [tuple(r) for r in streaming.read_published(spark, out).collect()]
+
+    add(1, "logs/a.log", 1, 2)
+    stream, out = streaming.read_line_stream(spark, landing), str(tmp_path / "out")
+    query = streaming.publish_each_batch(
+        streaming.level_counts_by_interval_stream(stream), streaming.visible_interval_counts,
+        lambda: spark.read.parquet(manifest), out, str(tmp_path / "ck"), processing_time="0 seconds",
+    )
+    try:
+        query.processAllAvailable()
+        assert latest(out) == [(at.date(), 0, "INFO", 2)]
+        add(2, "logs/b.log", 3, 4, 4, 5)
+        query.processAllAvailable()
+        assert latest(out) == [(at.date(), 0, "INFO", 5)]
+        add(1, "logs/.a.log", 1)
+        query.processAllAvailable()
+        assert latest(out) == [(at.date(), 0, "INFO", 3)]
+    finally:
+        query.stop()
