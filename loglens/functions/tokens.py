@@ -80,3 +80,20 @@ def is_valid_record(line: str | Column, levels: tuple[str, ...] = LEVELS) -> Col
     ``is_known_level(level_token(line))`` restricted to ``levels``.
     """
     return F.coalesce(_col(line).rlike(record_regex(tuple(levels))), F.lit(False))
+
+
+# What follows the level: a logger ended by a lone '-', or the '-' alone, then the message.
+_AFTER_LEVEL = r"(?s)^[^ ]* +[^ ]+ +[^ ]+(?: +(?:-(?: +|\z)|([^ ]+) +-(?: +|\z))?(.*))?\z"
+
+
+def logger_token(line: str | Column) -> Column:
+    """Token 4 if token 5 is a lone '-' (and token 4 isn't), else NULL."""
+    return F.nullif(F.regexp_extract(trimmed(line), _AFTER_LEVEL, 1), F.lit(""))
+
+
+def message_text(line: str | Column) -> Column:
+    """The raw text after the level, or after the first lone '-' among tokens 4 and 5.
+
+    Inner spacing stays; trailing U+0020 go. Empty when nothing follows.
+    """
+    return F.regexp_extract(trimmed(line), _AFTER_LEVEL, 2)
