@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.llm.hashed_text import words
-from loglens.llm.spans import SpanHashes, mix, packed
+from loglens.llm.spans import SpanHashes, mix, packed, slices
 from loglens.llm.suffix_array import common_prefixes, suffix_array
 from loglens.llm.tables import group_count, read_table
 from loglens.operators.joins import broadcast_if_small
@@ -30,6 +30,8 @@ from loglens.operators.joins import broadcast_if_small
 RUN = 8
 #: Page source of one group of pages, in bytes.
 _GROUP_BYTES = 8 << 20
+#: Pages parsed, and bytes of text hashed, at once.
+_PAGES, _SLICE = 250, 1 << 20
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|title|textarea|noscript|template|svg|iframe|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -98,7 +100,7 @@ def blocks(source: str) -> tuple[list[str], list[bool]]:
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (whole.slice(at, _PAGES) for whole in batches for at in range(0, whole.num_rows, _PAGES)):
         parsed = [blocks(x.as_py() or "") for x in batch.column("html")]
         yield pa.RecordBatch.from_arrays([
             *(batch.column(c) for c in ("page_id", "url", "host", "part")),
@@ -114,7 +116,11 @@ def repeated_words(data: np.ndarray, offsets: np.ndarray, host: np.ndarray, run:
     repeated = np.zeros(len(starts), bool)
     if len(starts) < run:
         return starts, ends, repeated
-    hashes = mix(SpanHashes(data).of(starts, ends) + host[page])
+    edges, hashes = np.searchsorted(starts, offsets), np.empty(len(starts), np.uint64)
+    for a, b in slices(offsets, _SLICE):
+        base, part = offsets[a], slice(edges[a], edges[b])
+        hashes[part] = SpanHashes(data[base : offsets[b]]).of(starts[part] - base, ends[part] - base)
+    hashes = mix(hashes + host[page])
     # No repeated run crosses a pair of words that stands only once, so the array needs the stretches between those.
     _, pair, times = np.unique(mix(hashes[:-1] * np.uint64(3) + hashes[1:]), return_inverse=True, return_counts=True)
     new = np.append(True, (times[pair] == 1) | (page[1:] != page[:-1]))
@@ -148,7 +154,7 @@ def _unique_runs(table: pa.Table) -> pa.Table:
     host = np.asarray(table.column("host").to_numpy(), np.int64).astype(np.uint64)
     starts, ends, repeated = repeated_words(data, offsets, host)
     texts, edges = table.column("own").to_pylist(), np.searchsorted(starts, offsets)
-    block = np.append(0, np.cumsum(data == 0x0A))[starts]
+    block = np.searchsorted(np.flatnonzero(data == 0x0A), starts)
     for k in np.flatnonzero(~np.asarray(table.column("has_own").to_numpy(zero_copy_only=False), bool)):
         kept = np.flatnonzero(~repeated[edges[k] : edges[k + 1]]) + edges[k]
         new = np.diff(block[kept], prepend=-1) > 0
