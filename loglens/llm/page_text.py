@@ -4,7 +4,10 @@
    like are left out by their elements and class names.
 2. The words of all pages of a host are put one after the other. Their suffix
    array shows which runs of words stand on two pages or more.
-3. Text in an ``article`` or ``main`` element is the page's own, even where another
+3. A large host is dealt over several groups of pages, each with its own array.
+   If some of its pages need it, every group reports the hashes of its runs, each
+   once, and learns which of them other groups hold too.
+4. Text in an ``article`` or ``main`` element is the page's own, even where another
    page republishes it. A page without such an element keeps what is left of its
    blocks when the runs that it shares with other pages are cut out.
 """
@@ -17,6 +20,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,32 +107,54 @@ def blocks(source: str) -> tuple[list[str], list[bool]]:
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in (whole.slice(at, _PAGES) for whole in batches for at in range(0, whole.num_rows, _PAGES)):
         parsed = [blocks(x.as_py() or "") for x in batch.column("html")]
+        texts = ["\n".join(b) for b, _ in parsed]
         yield pa.RecordBatch.from_arrays([
-            *(batch.column(c) for c in ("page_id", "url", "host", "part")),
-            pa.array(["\n".join(b) for b, _ in parsed], pa.string()), pa.array([any(o) for _, o in parsed], pa.bool_()),
-            pa.array(["\n".join(t for t, o in zip(b, own, strict=True) if o) for b, own in parsed], pa.string()),
-        ], ["page_id", "url", "host", "part", "blocks", "has_own", "own"])
+            *(batch.column(c) for c in ("page_id", "url", "host", "parts", "part")),
+            pa.array(texts, pa.string()), pa.array([bytes(own) for _, own in parsed], pa.binary()),
+            pa.array(np.fromiter((xxhash.xxh64_intdigest(t.replace("\n", " ")) for t in texts), np.uint64, len(texts)).view(np.int64)),
+        ], ["page_id", "url", "host", "parts", "part", "blocks", "own", "content"])
 
 
-def repeated_words(data: np.ndarray, offsets: np.ndarray, host: np.ndarray, run: int = RUN) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of all words, and whether each lies in a run of ``run`` words that another page of its host has too."""
+def _numbers(table: pa.Table, name: str) -> np.ndarray:
+    return np.asarray(table.column(name).to_numpy(), np.int64).astype(np.uint64)
+
+
+def _without_own_text(table: pa.Table) -> np.ndarray:
+    return np.array([1 not in own for own in table.column("own").to_pylist()], bool)
+
+
+def _hashed_words(data: np.ndarray, offsets: np.ndarray, host: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end, page and hash of every word; the hash of a word differs from host to host."""
     starts, ends = words(data, offsets)
     page = np.searchsorted(offsets, starts, "right") - 1
-    repeated = np.zeros(len(starts), bool)
-    if len(starts) < run:
-        return starts, ends, repeated
     edges, hashes = np.searchsorted(starts, offsets), np.empty(len(starts), np.uint64)
     for a, b in slices(offsets, _SLICE):
         base, part = offsets[a], slice(edges[a], edges[b])
         hashes[part] = SpanHashes(data[base : offsets[b]]).of(starts[part] - base, ends[part] - base)
-    hashes = mix(hashes + host[page])
+    return starts, ends, page, mix(hashes + host[page])
+
+
+def _runs(page: np.ndarray, hashes: np.ndarray, run: int = RUN) -> tuple[np.ndarray, np.ndarray]:
+    """The first word of every run of ``run`` words on one page, and the run's hash."""
+    n = max(0, len(page) - run + 1)
+    total = np.zeros(n, np.uint64)
+    for k in range(run):
+        total = mix(total * np.uint64(3) + hashes[k : k + n])
+    at = np.flatnonzero(page[:n] == page[run - 1 : run - 1 + n])
+    return at, total[at]
+
+
+def _repeated_here(page: np.ndarray, hashes: np.ndarray, run: int = RUN) -> np.ndarray:
+    """The first words of the runs of ``run`` words that two pages of a host have, by suffix array."""
+    if len(page) < run:
+        return np.zeros(0, np.int64)
     # No repeated run crosses a pair of words that stands only once, so the array needs the stretches between those.
     _, pair, times = np.unique(mix(hashes[:-1] * np.uint64(3) + hashes[1:]), return_inverse=True, return_counts=True)
     new = np.append(True, (times[pair] == 1) | (page[1:] != page[:-1]))
     stretch = np.cumsum(new) - 1
     kept = np.flatnonzero(np.bincount(stretch)[stretch] >= run)
     if not len(kept):
-        return starts, ends, repeated
+        return kept
     _, token = np.unique(hashes[kept], return_inverse=True)
     stretch = np.cumsum(new[kept]) - 1
     slot = np.arange(len(kept)) + stretch
@@ -141,21 +168,72 @@ def repeated_words(data: np.ndarray, offsets: np.ndarray, host: np.ndarray, run:
     begins = np.zeros(len(text), bool)
     begins[order] = np.repeat(shared, np.diff(first, append=len(text)))
     inside = np.arange(len(kept)) + run <= np.searchsorted(stretch, stretch, "right")
-    at = np.flatnonzero(begins[slot] & inside)
-    covered = np.zeros(len(kept) + 1, np.int64)
-    np.add.at(covered, at, 1)
-    np.add.at(covered, at + run, -1)
-    repeated[kept] = np.cumsum(covered)[:-1] > 0
-    return starts, ends, repeated
+    return kept[begins[slot] & inside]
+
 
+def _asking(table: pa.Table) -> pa.Table:
+    """Hosts of several groups with a page here whose text depends on the other pages."""
+    return table.filter(pa.array(_without_own_text(table))).filter(pc.field("parts") > 1).select(["host", "parts"]).group_by(["host", "parts"]).aggregate([])
 
-def _unique_runs(table: pa.Table) -> pa.Table:
+
+def _report(shards: int):
+    def runs_held(texts: pa.Table, asked: pa.Table) -> pa.Table:
+        """The runs of the asked hosts' pages, for the shard of each."""
+        if texts.num_rows and asked.num_rows:
+            texts = texts.filter(pc.is_in(texts.column("host"), asked.column("host").combine_chunks()))
+        rows: dict[str, list] = {"shard": [], "part": [], "runs": [], "contents": []}
+        if texts.num_rows and asked.num_rows:
+            data, offsets = packed(texts.column("blocks"))
+            _, _, page, hashes = _hashed_words(data, offsets, _numbers(texts, "host"))
+            at, runs = _runs(page, hashes)
+            contents = _numbers(texts, "content")[page[at]]
+            order = np.lexsort((contents, runs))
+            runs, contents = runs[order], contents[order]
+            # Two different pages are enough to show that a run is repeated: the first and the last speak for all.
+            new = np.append(True, runs[1:] != runs[:-1])[: len(runs)]
+            ends = np.append(new[1:], True)[: len(runs)]
+            other = ends & (contents != contents[np.flatnonzero(new)][np.cumsum(new) - 1])
+            runs, contents = runs[new | other], contents[new | other]
+            shard = (runs % np.uint64(shards)).astype(np.int64)
+            order = np.argsort(shard, kind="stable")
+            runs, contents, edges = runs[order], contents[order], np.searchsorted(shard[order], np.arange(shards + 1))
+            for k in np.flatnonzero(np.diff(edges)).tolist():
+                here = slice(edges[k], edges[k + 1])
+                for name, value in zip(rows, (k, texts.column("part")[0].as_py(), runs[here].tobytes(), contents[here].tobytes()), strict=True):
+                    rows[name].append(value)
+        return pa.table(rows, pa.schema([("shard", pa.int64()), ("part", pa.int64()), ("runs", pa.binary()), ("contents", pa.binary())]))
+
+    return runs_held
+
+
+def _on_two_pages(table: pa.Table) -> pa.Table:
+    """Of a shard's runs, those that different pages hold, for each group that reported them."""
+    reported = [np.frombuffer(x, np.uint64) for x in table.column("runs").to_pylist()]
+    contents = np.concatenate([np.frombuffer(x, np.uint64) for x in table.column("contents").to_pylist()])
+    _, first, run = np.unique(np.concatenate(reported), return_index=True, return_inverse=True)
+    repeated = np.zeros(len(first), bool)
+    repeated[run[contents != contents[first][run]]] = True
+    edges = np.cumsum([0, *map(len, reported)])
+    held = [x[repeated[run[a:b]]].tobytes() for x, a, b in zip(reported, edges[:-1], edges[1:], strict=True)]
+    return pa.table({"part": table.column("part"), "runs": pa.array(held, pa.binary())})
+
+
+def _texts_left(table: pa.Table, elsewhere: pa.Table) -> pa.Table:
     data, offsets = packed(table.column("blocks"))
-    host = np.asarray(table.column("host").to_numpy(), np.int64).astype(np.uint64)
-    starts, ends, repeated = repeated_words(data, offsets, host)
-    texts, edges = table.column("own").to_pylist(), np.searchsorted(starts, offsets)
+    starts, ends, page, hashes = _hashed_words(data, offsets, _numbers(table, "host"))
+    begins = _repeated_here(page, hashes)
+    if elsewhere.num_rows:
+        at, runs = _runs(page, hashes)
+        known = np.concatenate([np.frombuffer(x, np.uint64) for x in elsewhere.column("runs").to_pylist()])
+        begins = np.union1d(begins, at[np.isin(runs, known)])
+    covered = np.zeros(len(starts) + 1, np.int64)
+    np.add.at(covered, begins, 1)
+    np.add.at(covered, begins + RUN, -1)
+    repeated = np.cumsum(covered)[:-1] > 0
+    edges = np.searchsorted(starts, offsets)
     block = np.searchsorted(np.flatnonzero(data == 0x0A), starts)
-    for k in np.flatnonzero(~np.asarray(table.column("has_own").to_numpy(zero_copy_only=False), bool)):
+    texts = ["\n".join(t for t, o in zip((b or "").split("\n"), own) if o) for b, own in zip(table.column("blocks").to_pylist(), table.column("own").to_pylist(), strict=True)]
+    for k in np.flatnonzero(_without_own_text(table)):
         kept = np.flatnonzero(~repeated[edges[k] : edges[k + 1]]) + edges[k]
         new = np.diff(block[kept], prepend=-1) > 0
         text = [(b"\n" if n else b" ") + data[a:b].tobytes() for a, b, n in zip(starts[kept], ends[kept], new, strict=True)]
@@ -168,22 +246,30 @@ def main_text(pages: DataFrame, *, group_bytes: int = _GROUP_BYTES) -> DataFrame
 
     ``pages`` needs page_id, url and html. A null or empty page has an empty
     text. Pages without a host in their url count as one host. Pages of a large
-    host are dealt into several groups: what a site repeats stands on pages of
-    every one. Repeated rows stay, and share their text with each other.
+    host are dealt into several groups of about ``group_bytes`` of source, which
+    doesn't change any text. Repeated rows stay, and share their text with each
+    other.
     """
     host = F.xxhash64(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#]*@)?([^/?#:]*)", 1)))
     named = pages.select("page_id", "url", "html", host.alias("host"))
     sizes = named.groupBy("host").agg(F.sum(F.octet_length("html")).alias("bytes")).checkpoint()
     groups = group_count(sizes.agg(F.sum("bytes")).first()[0], pages.sparkSession, group_bytes)
     large = sizes.select("host", F.ceil(F.col("bytes") / F.lit(group_bytes)).alias("parts")).where("parts > 1")
-    dealt = named.join(broadcast_if_small(large), "host", "left").withColumn(
-        "part", F.pmod(F.xxhash64("host", F.pmod(F.xxhash64("page_id"), F.coalesce("parts", F.lit(1)))), F.lit(groups))
-    )
-    parsed = dealt.select("page_id", "url", "host", "part", "html").mapInArrow(
-        _parse, "page_id long, url string, host long, part long, blocks string, has_own boolean, own string"
-    )
-    texts = parsed.groupBy("part").applyInArrow(_unique_runs, "page_id long, url string, text string")
-    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+    def group(number):
+        return F.pmod(F.xxhash64("host", number), F.lit(groups).cast("long"))
+
+    dealt = named.join(broadcast_if_small(large), "host", "left").withColumn("parts", F.coalesce("parts", F.lit(1).cast("long")))
+    # The same exchange of texts serves all three steps that read them.
+    texts = dealt.select("page_id", "url", "host", "parts", group(F.pmod(F.xxhash64("page_id"), "parts")).alias("part"), "html").mapInArrow(
+        _parse, "page_id long, url string, host long, parts long, part long, blocks string, own binary, content long"
+    ).repartition(groups, "part")
+    asking = texts.groupBy("part").applyInArrow(_asking, "host long, parts long").distinct()
+    asked = asking.select("host", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("k")).select(group(F.col("k")).alias("part"), "host").distinct()
+    held = texts.groupBy("part").cogroup(asked.groupBy("part")).applyInArrow(_report(groups), "shard long, part long, runs binary, contents binary")
+    elsewhere = held.groupBy("shard").applyInArrow(_on_two_pages, "part long, runs binary")
+    left = texts.groupBy("part").cogroup(elsewhere.groupBy("part")).applyInArrow(_texts_left, "page_id long, url string, text string")
+    return left.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def page_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,3 +49,13 @@ def test_main_text_of_pages(spark):
         1: (text, len(text)), 2: (text, len(text)), 3: ("", 0), 4: ("", 0), 10: (f"{shared}\n{own} 0a0", len(shared) + len(own) + 5),
         20: ("first page", 10), 21: ("second page", 11),
     }
+
+
+def test_a_passage_of_two_pages_is_found_across_the_groups_of_a_large_host(spark):
+    # Made-up pages without an article element; the passage stands on two of them.
+    own = {k: " ".join(f"w{k}x{j}" for j in range(12)) for k in range(40)}
+    passage = " ".join(f"again{j}" for j in range(9))
+    pages = [(k, f"http://e.example/{k}", f"<p>{text}</p>" + (f"<p>{passage}</p>" if k in (3, 31) else "")) for k, text in own.items()]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    for group_bytes in (300, 8 << 20):
+        assert {r.page_id: r.text for r in main_text(table, group_bytes=group_bytes).collect()} == own
