@@ -3,7 +3,8 @@
 1. Markup cuts a page into blocks of text. Menus, footers, adverts, forms and the
    like are left out by their elements and class names.
 2. The words of all pages of a host are put one after the other. Their suffix
-   array shows which runs of words stand on two pages or more.
+   array shows which runs of words stand on two pages or more. Pages with the
+   same words are copies and count as one.
 3. A large host is dealt over several groups of pages, each with its own array.
    If some of its pages need it, every group reports the hashes of its runs, each
    once, and learns which of them other groups hold too.
@@ -144,8 +145,11 @@ def _runs(page: np.ndarray, hashes: np.ndarray, run: int = RUN) -> tuple[np.ndar
     return at, total[at]
 
 
-def _repeated_here(page: np.ndarray, hashes: np.ndarray, run: int = RUN) -> np.ndarray:
-    """The first words of the runs of ``run`` words that two pages of a host have, by suffix array."""
+def _repeated_here(page: np.ndarray, content: np.ndarray, hashes: np.ndarray, run: int = RUN) -> np.ndarray:
+    """The first words of the runs of ``run`` words that two pages of a host have, by suffix array.
+
+    Pages with the same ``content`` are copies and count as one.
+    """
     if len(page) < run:
         return np.zeros(0, np.int64)
     # No repeated run crosses a pair of words that stands only once, so the array needs the stretches between those.
@@ -160,8 +164,8 @@ def _repeated_here(page: np.ndarray, hashes: np.ndarray, run: int = RUN) -> np.n
     slot = np.arange(len(kept)) + stretch
     text = np.zeros(len(kept) + int(stretch[-1]) + 1, np.int64)  # a zero ends each stretch
     text[slot] = token + 1
-    pages = np.zeros(len(text), np.int64)
-    pages[slot] = page[kept]
+    pages = np.zeros(len(text), np.uint64)
+    pages[slot] = content[page[kept]]
     order = suffix_array(text)
     first = np.flatnonzero(common_prefixes(text, order)[order] < run)
     shared = np.minimum.reduceat(pages[order], first) != np.maximum.reduceat(pages[order], first)
@@ -221,7 +225,7 @@ def _on_two_pages(table: pa.Table) -> pa.Table:
 def _texts_left(table: pa.Table, elsewhere: pa.Table) -> pa.Table:
     data, offsets = packed(table.column("blocks"))
     starts, ends, page, hashes = _hashed_words(data, offsets, _numbers(table, "host"))
-    begins = _repeated_here(page, hashes)
+    begins = _repeated_here(page, _numbers(table, "content"), hashes)
     if elsewhere.num_rows:
         at, runs = _runs(page, hashes)
         known = np.concatenate([np.frombuffer(x, np.uint64) for x in elsewhere.column("runs").to_pylist()])
@@ -247,8 +251,8 @@ def main_text(pages: DataFrame, *, group_bytes: int = _GROUP_BYTES) -> DataFrame
     ``pages`` needs page_id, url and html. A null or empty page has an empty
     text. Pages without a host in their url count as one host. Pages of a large
     host are dealt into several groups of about ``group_bytes`` of source, which
-    doesn't change any text. Repeated rows stay, and share their text with each
-    other.
+    doesn't change any text. Repeated rows and other copies of a page stay, and
+    none loses what only its copies share.
     """
     host = F.xxhash64(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#]*@)?([^/?#:]*)", 1)))
     named = pages.select("page_id", "url", "html", host.alias("host"))

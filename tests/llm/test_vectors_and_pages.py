@@ -59,3 +59,14 @@ def test_a_passage_of_two_pages_is_found_across_the_groups_of_a_large_host(spark
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
     for group_bytes in (300, 8 << 20):
         assert {r.page_id: r.text for r in main_text(table, group_bytes=group_bytes).collect()} == own
+
+
+def test_copies_of_a_page_keep_their_text(spark):
+    # Made-up pages without an article element: a repeated row, other urls and other markup for one text.
+    text = " ".join(f"w{k}" for k in range(20))
+    menu = " ".join(f"menu{k}" for k in range(10))
+    copies = [(1, "http://f.example/1", f"<p>{menu}</p><p>{text}</p>")] * 2 + [(k, f"http://f.example/{k}", f"<p>{menu} {text}</p>") for k in range(2, 9)]
+    table = spark.createDataFrame([*copies, (9, "http://f.example/9", f"<p>{menu}</p><p>other")], "page_id long, url string, html string")
+    for group_bytes in (300, 8 << 20):
+        got = sorted((r.page_id, r.text) for r in main_text(table, group_bytes=group_bytes).collect())
+        assert got == [*((k, text) for k, _, _ in copies), (9, "other")]
