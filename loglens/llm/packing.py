@@ -1,9 +1,13 @@
 """Packs documents into training sequences, each filled with lexically similar texts.
 
-1. Texts are encoded where they are read, and written as shards: rows that hold
-   the tokens of some thousand documents each. No text is shuffled.
-2. The number of documents that hold each token is summed over all shards.
-3. Each shard builds a BM25 inverted index of its documents. A document first
+1. Texts are encoded where they are read, and written in rows that hold the
+   tokens of some thousand documents each.
+2. The number of documents that hold each token is summed over all rows.
+3. Two weighted MinHashes draw two telling tokens of each document. Documents are
+   sorted by them over the whole corpus and cut into shards of bounded size, so
+   similar ones share a shard wherever they were read. A token that draws more
+   documents than a shard holds is split by the second one.
+4. Each shard builds a BM25 inverted index of its documents. A document first
    fills whole sequences of its own. Its rest is the seed of another: the index
    returns the unused neighbours that fill the window, best first. A neighbour
    that doesn't fit is cut, and its other part is the next seed.
@@ -13,6 +17,7 @@ So only the last sequence of a shard is padded.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator
 
@@ -26,8 +31,10 @@ from loglens.llm.spans import expand
 from loglens.llm.tables import read_table
 from loglens.session import new_work_dir
 
-#: Tokens that end every document, and tokens of one shard.
+#: The token that ends every document, and the most tokens of one shard.
 END, _SHARD_TOKENS = 0, 2_000_000
+#: How full shards are on average: their bounds come from a sample.
+_FILL = 0.75
 #: The seed's most telling tokens make up the query.
 _QUERY_TOKENS = 24
 #: BM25: how soon repeats of a token stop counting, and how far long documents are marked down.
@@ -78,12 +85,30 @@ def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(count)], ["token", "n"])
 
 
+def _weights(token: np.ndarray, count: np.ndarray, size: np.ndarray, rarity: np.ndarray, mean_size: float) -> np.ndarray:
+    """BM25 weights of tokens that stand ``count`` times in documents of ``size`` tokens."""
+    return rarity[token] * count * (_K1 + 1) / (count + _K1 * (1 - _B + _B * size / mean_size))
+
+
+def _drawn(tokens: np.ndarray, sizes: np.ndarray, rarity: np.ndarray, shared: np.ndarray, mean_size: float) -> list[np.ndarray]:
+    """Two tokens of each document. The more of their weight two documents share, the likelier they draw the same."""
+    doc, token, count = _distinct(tokens, sizes)
+    weight = _weights(token, count, sizes[doc], rarity, mean_size)
+    weight[~shared[token]] *= 1e-9  # a token of one document brings no others near
+    first, drawn = np.searchsorted(doc, np.arange(len(sizes))), []
+    for seed in (1, 2):
+        lot = np.log(1 - np.random.default_rng(seed).random(len(rarity)))[token] / weight
+        at = np.flatnonzero(lot == np.maximum.reduceat(lot, first)[doc])
+        drawn.append(token[at[np.append(True, doc[at][1:] != doc[at][:-1])]])
+    return drawn
+
+
 class _Index:
     """BM25 over the documents of a shard."""
 
     def __init__(self, tokens: np.ndarray, sizes: np.ndarray, rarity: np.ndarray, mean_size: float):
         doc, token, count = _distinct(tokens, sizes)
-        weight = rarity[token] * count * (_K1 + 1) / (count + _K1 * (1 - _B + _B * sizes[doc] / mean_size))
+        weight = _weights(token, count, sizes[doc], rarity, mean_size)
         # The query of each document: its tokens of the largest weight.
         order = np.lexsort((-weight, doc))
         begin = np.searchsorted(doc, np.arange(len(sizes) + 1))
@@ -142,7 +167,7 @@ def pack(sizes: np.ndarray, length: int, neighbours) -> list[tuple[int, int, int
         sequence += 1
 
 
-def pack_documents(docs: DataFrame, vocabulary: str, *, length: int = 1024, with_tokens: bool = False) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary: str, *, length: int = 1024, with_tokens: bool = False, shard_tokens: int = _SHARD_TOKENS) -> DataFrame:
     """One row for each piece of a document in a sequence of up to ``length`` tokens.
 
     A document is its token ids and the id 0. Columns: doc_id, ``start`` (its
@@ -150,46 +175,71 @@ def pack_documents(docs: DataFrame, vocabulary: str, *, length: int = 1024, with
     little-endian 32-bit numbers, doc_tokens, sequence_id, ``offset`` in the
     sequence, and ``tokens`` if asked for. Null and empty texts are the id 0
     alone. A null doc_id stays null; rows that repeat one are packed apart.
+    Neighbours are searched among about ``shard_tokens`` tokens of documents.
 
-    The encoded shards are written to the shared checkpoint folder.
+    The encoded texts are written to the shared checkpoint folder.
     """
     spark = docs.sparkSession
     context = spark.sparkContext
     path = new_work_dir(spark, "tokens")
     encoded = docs.select("doc_id", "text").mapInArrow(_encode(context.broadcast(vocabulary)), "docs array<long>, sizes binary, tokens binary")
     encoded.write.option("compression", "zstd").parquet(path)
-    shards = spark.read.schema(encoded.schema).parquet(path)
+    rows = spark.read.schema(encoded.schema).parquet(path)
     # One number for each token of the vocabulary.
-    held = shards.select("sizes", "tokens").mapInArrow(_holders, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).collect()
-    n_docs, n_tokens = shards.agg(F.sum(F.size("docs")), F.sum(F.octet_length("tokens") / 4)).first()
+    held = rows.select("sizes", "tokens").mapInArrow(_holders, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).collect()
+    n_docs, n_tokens = rows.agg(F.sum(F.size("docs")), F.sum(F.octet_length("tokens") / 4)).first()
     holders = np.zeros(max([0, *(r["token"] for r in held)]) + 1)
     for r in held:
         holders[r["token"]] = r["n"]
     rarity = context.broadcast(np.log(1 + ((n_docs or 0) - holders + 0.5) / (holders + 0.5)))
+    shared = context.broadcast(holders > 1)
     mean_size = (n_tokens or 0) / max(n_docs or 0, 1)
 
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packed_so_far = 0
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for task, names, sizes, tokens in zip(*(batch.column(c) for c in ("task", "docs", "sizes", "tokens")), strict=True):
+            for names, sizes, tokens in zip(*(batch.column(c) for c in ("docs", "sizes", "tokens")), strict=True):
                 size, ids = np.frombuffer(sizes.as_buffer(), np.int64), np.frombuffer(tokens.as_buffer(), np.uint32)
-                index = _Index(ids, size, rarity.value, mean_size)
-                doc, start, part, sequence, offset = np.array(pack(size, length, index.neighbours), np.int64).reshape(-1, 5).T
-                at = (np.cumsum(size) - size)[doc] + start
-                columns = [
-                    names.values.take(pa.array(doc)), pa.array(start), pa.array(part),
-                    pa.array([zlib.crc32(ids[a : a + n]) for a, n in zip(at.tolist(), part.tolist(), strict=True)], pa.int64()),
-                    pa.array(size[doc]), pa.array((task.as_py() << 40) + packed_so_far + sequence), pa.array(offset),
-                ]
-                if with_tokens:
-                    columns.append(pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(part)), pa.int32()), pa.array(ids[expand(at, part)].astype(np.int32))))
-                packed_so_far += int(sequence.max()) + 1
-                yield pa.RecordBatch.from_arrays(columns, names_out)
+                first, second = _drawn(ids, size, rarity.value, shared.value, mean_size)
+                offsets = pa.array(np.append(0, 4 * np.cumsum(size)), pa.int64()).buffers()[1]
+                texts = pa.Array.from_buffers(pa.large_binary(), len(size), [None, offsets, tokens.as_buffer()]).cast(pa.binary())
+                # Copies draw the same tokens; their place in the row tells them apart.
+                yield pa.RecordBatch.from_arrays([names.values, pa.array(first), pa.array(second), pa.array(np.arange(len(size))), texts], ["doc_id", "first", "second", "place", "tokens"])
+
+    def packed_shard(task: int, packed_so_far: int, names: list, texts: list[bytes]) -> tuple[pa.RecordBatch, int]:
+        size, ids = np.array([len(x) // 4 for x in texts], np.int64), np.frombuffer(b"".join(texts), np.uint32)
+        index = _Index(ids, size, rarity.value, mean_size)
+        doc, start, part, sequence, offset = np.array(pack(size, length, index.neighbours), np.int64).reshape(-1, 5).T
+        at = (np.cumsum(size) - size)[doc] + start
+        columns = [
+            pa.array(names, pa.int64()).take(pa.array(doc)), pa.array(start), pa.array(part),
+            pa.array([zlib.crc32(ids[a : a + n]) for a, n in zip(at.tolist(), part.tolist(), strict=True)], pa.int64()),
+            pa.array(size[doc]), pa.array((task << 40) + packed_so_far + sequence), pa.array(offset),
+        ]
+        if with_tokens:
+            columns.append(pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(part)), pa.int32()), pa.array(ids[expand(at, part)].astype(np.int32))))
+        return pa.RecordBatch.from_arrays(columns, names_out), packed_so_far + int(sequence.max()) + 1
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, texts, total, task, packed_so_far = [], [], 0, 0, 0
+        for batch in batches:
+            for task, name, tokens in zip(*(batch.column(c).to_pylist() for c in ("task", "doc_id", "tokens")), strict=True):
+                if texts and total + len(tokens) // 4 > shard_tokens:
+                    shard, packed_so_far = packed_shard(task, packed_so_far, names, texts)
+                    yield shard
+                    names, texts, total = [], [], 0
+                names.append(name)
+                texts.append(tokens)
+                total += len(tokens) // 4
+        if texts:
+            yield packed_shard(task, packed_so_far, names, texts)[0]
 
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
     schema += ", tokens array<int>" if with_tokens else ""
     names_out = [x.split()[0] for x in schema.split(", ")]
-    return shards.withColumn("task", F.spark_partition_id()).mapInArrow(packed, schema)
+    order = ["first", "second", "place"]
+    texts = rows.mapInArrow(keyed, "doc_id long, first long, second long, place long, tokens binary")
+    shards = texts.repartitionByRange(max(1, math.ceil((n_tokens or 0) / (_FILL * shard_tokens))), *order).sortWithinPartitions(*order)
+    return shards.select(F.spark_partition_id().alias("task"), "doc_id", "tokens").mapInArrow(packed, schema)
 
 
 def packing_report(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

@@ -72,6 +72,18 @@ def test_pieces_hold_every_token_once(texts):
         assert at <= 64
 
 
+def test_similar_documents_are_packed_together_wherever_they_stand(spark):
+    # Made-up texts on 25 topics; those of one topic stand 25 rows apart.
+    rng = np.random.default_rng(3)
+    rows = [(k, " ".join(f"{chr(97 + k % 25) * 3}{n}" for n in rng.permutation(12))) for k in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    by_sequence = defaultdict(list)
+    for r in pack_documents(table, vocabulary_file("byte_bpe_50k.json"), length=128, shard_tokens=1500).collect():
+        by_sequence[r.sequence_id].append(r.doc_id % 25)
+    alike = sum(len(topics) - len(set(topics)) for topics in by_sequence.values())
+    assert alike > 0.7 * sum(len(topics) - 1 for topics in by_sequence.values())
+
+
 def test_context_limits(texts):
     tokenizer = library("byte_bpe_50k.json")
     sizes = [len(tokenizer.encode(r.text or "", add_special_tokens=False).ids) for r in texts.collect()]
