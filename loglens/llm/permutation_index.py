@@ -22,7 +22,7 @@ from loglens.llm.tables import read_table
 
 #: Pivots, and how many of them a vector's order keeps.
 PIVOTS, ORDER = 256, 64
-#: Share of a block that is ranked by exact cosine, and how many vectors at least.
+#: Share of a block that is ranked by exact cosine, and how many vectors at least; ties come on top.
 RERANK, _LEAST = 0.15, 200
 #: Vectors from which pivots are chosen.
 _SAMPLE = 2048
@@ -69,7 +69,9 @@ def _search(pivots, nearest: int):
                 # number for all vectors, less twice this sum over the pivots in both orders.
                 both = kept - np.maximum(np.repeat(np.arange(kept), sizes), place[at])
                 closeness = np.bincount(post[at], both, len(ids))
-                chosen = np.argpartition(-closeness, most)[:most] if most < len(ids) else np.arange(len(ids))
+                # All that are as close as the last one belong to the part: scaled copies share one closeness.
+                least = np.partition(closeness, len(ids) - most)[len(ids) - most] if most < len(ids) else 0
+                chosen = np.flatnonzero(closeness >= least)
                 chosen = chosen[ids[chosen] != query_ids[k]]
                 score = (points[chosen] * asked[k]).sum(axis=1)  # row by row: equal vectors get equal scores
                 top = np.lexsort((ids[chosen], -score))[: 2 * nearest]

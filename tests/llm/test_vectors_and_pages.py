@@ -30,6 +30,16 @@ def test_neighbours_match_brute_force(spark):
     assert nearest_neighbours(table.limit(0), table).count() == 0
 
 
+def test_scaled_copies_are_all_compared(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(1500, 16))
+    vectors[700:1300] = vectors[700] * 2.0 ** np.arange(-300, 300)[:, None]
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    for query in (700, 1000, 1299):
+        got = nearest_neighbours(table, table.where(f"vec_id = {query}")).orderBy("rank").collect()
+        assert [r.vec_id for r in got] == [k for k in range(700, 706) if k != query][:5]
+
+
 def test_main_text_of_pages(spark):
     # Made-up pages.
     shared = "Welcome to our site where you find news and more every day of the week."
