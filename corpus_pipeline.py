@@ -38,17 +38,20 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the document with the smallest doc_id of each near-duplicate group.
 
-    Documents without a doc_id leave here: nothing could name them later on.
+    A document without a doc_id stays if its group has no other. Different texts
+    under one doc_id are documents of their own.
     """
-    groups = simhash.near_duplicate_groups(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return _documents(docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    keyed = docs.withColumn("key", F.xxhash64("doc_id", "text"))  # the same for repeated rows alone
+    groups = simhash.near_duplicate_groups(keyed.select(F.col("key").alias("doc_id"), "text"))
+    named = groups.select(F.col("doc_id").alias("key"), "component_id").distinct().join(keyed.select("key", "doc_id").distinct(), "key")
+    first = named.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "key")).alias("first")).select("first.key")
+    return _documents(keyed.join(first, "key", "left_semi").dropDuplicates(["key"]))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cuts passages that an earlier document holds out of the later ones."""
-    left = repeated_passages.remove_repeated_passages(docs, whole_characters=True).select("doc_id", F.col("kept").cast("string").alias("text"))
-    return _documents(docs.drop("text").join(left, "doc_id"))
+    left = repeated_passages.remove_repeated_passages(docs, whole_characters=True, carried=("lang", "source"))
+    return _documents(left.withColumn("text", F.col("kept").cast("string")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

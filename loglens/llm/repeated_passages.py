@@ -243,7 +243,7 @@ def _compare(width: int):
     return shard_array
 
 
-def _cut(width: int, whole_characters: bool):
+def _cut(width: int, whole_characters: bool, carried: tuple[str, ...]):
     def texts_left(texts: pa.Table, answers: pa.Table) -> pa.Table:
         data, offsets = packed(texts.column("text")) if texts.num_rows else (np.zeros(0, np.uint8), np.zeros(1, np.int64))
         docs = _doc_ids(texts) if texts.num_rows else np.zeros(0, np.int64)
@@ -277,15 +277,17 @@ def _cut(width: int, whole_characters: bool):
             "n_bytes": np.diff(offsets), "n_removed": total(gone), "n_spans": total(begins),
             "kept": pa.array(left, pa.binary()),
             "kept_sha256": pa.array([hashlib.sha256(x).hexdigest() for x in left], pa.string()),
+            **{name: texts.column(name) for name in carried},
         })
 
     return texts_left
 
 
-def remove_repeated_passages(docs: DataFrame, *, width: int = 50, whole_characters: bool = False, group_bytes: int = GROUP_BYTES) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, *, width: int = 50, whole_characters: bool = False, group_bytes: int = GROUP_BYTES, carried: tuple[str, ...] = ()) -> DataFrame:
     """Cuts every byte that a ``width``-byte string of a smaller doc_id covers.
 
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns
+    ``docs`` needs ``doc_id`` and ``text``; of its other columns only those named
+    in ``carried`` are kept, at the end of each row. Returns
     one row per input row: doc_id, n_bytes, n_removed, n_spans (maximal removed
     runs), ``kept`` (the bytes left) and their SHA-256. Strings are judged on the
     input, never on what is left. A cut may fall inside a character; with
@@ -298,9 +300,10 @@ def remove_repeated_passages(docs: DataFrame, *, width: int = 50, whole_characte
     if not ANCHOR < width <= ANCHOR + 255:
         raise ValueError(f"width must be from {ANCHOR + 1} to {ANCHOR + 255}")
     groups = group_count(total_bytes(docs, "text"), docs.sparkSession, group_bytes)
+    kinds = dict(docs.dtypes)
     # The same exchange of texts serves all three steps that read them.
     texts = docs.select(
-        F.pmod(F.xxhash64("doc_id"), F.lit(groups)).alias("group"), "doc_id", "text"
+        F.pmod(F.xxhash64("doc_id"), F.lit(groups)).alias("group"), "doc_id", "text", *carried
     ).repartition(groups, "group")
     anchors = texts.groupBy("group").applyInArrow(_anchors(width, groups), "shard long, group long, marks binary, many binary")
     shared = anchors.groupBy("shard").applyInArrow(_shared, "group long, shard long, marks binary")
@@ -310,8 +313,8 @@ def remove_repeated_passages(docs: DataFrame, *, width: int = 50, whole_characte
     )
     answers = pieces.groupBy("shard").applyInArrow(_compare(width), "group long, content binary, counts binary, holders binary")
     return texts.groupBy("group").cogroup(answers.groupBy("group")).applyInArrow(
-        _cut(width, whole_characters),
-        "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string",
+        _cut(width, whole_characters, carried),
+        "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string" + "".join(f", {name} {kinds[name]}" for name in carried),
     )
 
 
