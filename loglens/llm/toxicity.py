@@ -4,9 +4,9 @@
    (patterns) that stand mostly in toxic ones. A voter says "toxic" where it
    finds its string and "clean" elsewhere.
 2. A generative label model weighs them. Expectation-maximisation estimates how
-   often each voter fires on toxic and on clean texts, with the true labels
-   hidden; votes that still agree within a class count as one, by their
-   estimated correlations.
+   often each voter fires on toxic and on clean texts. The given labels are one
+   more voter and the starting guess, so the result leans on them. Votes that
+   still agree within a class count as one, by their estimated correlations.
 3. A linear classifier over hashed words and word beginnings, as shares of a
    text, learns the model's posterior labels. It scores every document.
 """
