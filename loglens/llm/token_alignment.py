@@ -19,6 +19,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,17 +38,61 @@ from loglens.session import new_work_dir
 _SPACE = re.compile(r"(?<=\S) (?=\S)")
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
 #: Distinct parts that a process remembers, documents encoded at once, and links of one block of documents.
-_REMEMBERED, _DOCS, _BLOCK_LINKS = 200_000, 500, 1 << 20
-
-
-def _ends(spans: list[tuple[int, int]], sizes: list[int], characters: list[int] | None) -> list[int]:
-    """The byte at which each token ends; ``characters`` has each character's first byte, if any is longer than one."""
-    ends, at = [], 0
-    for k, (begin, end) in enumerate(spans):
-        sure = begin < end and (k + 1 == len(spans) or spans[k + 1][0] == end)
-        at = (characters[end] if characters else end) if sure else at + sizes[k]
-        ends.append(at)
-    return ends
+_REMEMBERED, _DOCS, _BLOCK_LINKS = 500_000, 1000, 1 << 20
+
+
+class _Tokens:
+    """The tokens of many parts of text, one after the other, as one vocabulary cuts them."""
+
+    def __init__(self, ids: list[list[int]], spans: list[list[tuple[int, int]]], table: np.ndarray, starts: np.ndarray, parts: _Parts, shift: int):
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        self.edges = np.append(0, np.cumsum(sizes))
+        n = int(self.edges[-1])
+        self.ids = np.fromiter(chain.from_iterable(ids), np.int64, n)
+        part = np.repeat(np.arange(len(ids)), sizes)
+        lengths = np.diff(starts)[self.ids]
+        joined = table[expand(starts[self.ids], lengths)]
+        total = np.append(0, np.cumsum(lengths))
+        #: Whether the tokens of each part give its bytes.
+        self.same = parts.equal(joined, total[self.edges])
+        begin, end = np.fromiter(chain.from_iterable(chain.from_iterable(spans)), np.int64, 2 * n).reshape(-1, 2).T + shift
+        begin[self.edges[:-1][sizes > 0]] = 0  # the first token holds the space
+        last = np.zeros(n, bool)
+        last[self.edges[1:][sizes > 0] - 1] = True
+        # A span is a sure cut if the next token begins where it ends. In between, the decoded bytes count.
+        sure = (begin < end) & (last | (np.append(begin[1:], 0) == end))
+        cut = parts.byte_of(part, np.where(sure, end, 0))
+        before = np.maximum.accumulate(np.where(sure, np.arange(n), -1))
+        inside = before >= self.edges[:-1][part]
+        ends = np.where(inside, cut[before] + total[1:] - total[1:][before], parts.edges[part] + total[1:] - total[self.edges[:-1]][part])
+        self.ends = np.minimum(ends, parts.edges[-1])
+
+
+class _Parts:
+    """The bytes of many parts of text, each with a space before it."""
+
+    def __init__(self, parts: list[str]):
+        self._data = np.frombuffer("".join(f" {p}" for p in parts).encode(), np.uint8)
+        self._characters = np.append(np.flatnonzero((self._data & 0xC0) != 0x80), len(self._data))
+        self._first = np.append(0, np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)) + 1))
+        self.edges = self._characters[self._first]
+
+    def byte_of(self, part: np.ndarray, character: np.ndarray) -> np.ndarray:
+        return self._characters[self._first[part] + character]
+
+    def equal(self, joined: np.ndarray, edges: np.ndarray) -> np.ndarray:
+        """Whether each part has the bytes between two edges of ``joined``."""
+        sizes = np.diff(self.edges)
+        same = np.diff(edges) == sizes
+        sizes = np.where(same, sizes, 0)
+        differs = joined[expand(edges[:-1], sizes)] != self._data[expand(self.edges[:-1], sizes)]
+        return same & (np.diff(np.append(0, np.cumsum(differs))[np.append(0, np.cumsum(sizes))]) == 0)
+
+
+def _byte_table(tokens: dict[int, bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all tokens in order of their ids, and where each begins."""
+    ordered = [tokens.get(k, b"") for k in range(max(tokens, default=-1) + 1)]
+    return np.frombuffer(b"".join(ordered), np.uint8), np.cumsum([0, *map(len, ordered)])
 
 
 class Aligner:
@@ -61,12 +106,12 @@ class Aligner:
         self._b = sentencepiece.SentencePieceProcessor()
         self._b.LoadFromSerializedProto(model)
         of = byte_characters()
-        self._bytes_a = {k: bytes(of[c] for c in token) for token, k in json.loads(vocabulary)["model"]["vocab"].items() if all(c in of for c in token)}
+        self._bytes_a = _byte_table({k: bytes(of[c] for c in token) for token, k in json.loads(vocabulary)["model"]["vocab"].items() if all(c in of for c in token)})
         pieces = [self._b.IdToPiece(k) for k in range(self._b.GetPieceSize())]
-        self._bytes_b = [bytes([int(m[1], 16)]) if self._b.IsByte(k) and (m := _BYTE.fullmatch(p)) else p.replace("▁", " ").encode() for k, p in enumerate(pieces)]
+        self._bytes_b = _byte_table({k: bytes([int(m[1], 16)]) if self._b.IsByte(k) and (m := _BYTE.fullmatch(p)) else p.replace("▁", " ").encode() for k, p in enumerate(pieces)})
         #: Ids of A and B make one number; ``pieces`` is what separates them.
         self.pieces = len(pieces)
-        self.width = np.uint32 if (max(self._bytes_a, default=0) + 1) * self.pieces < 1 << 32 else np.uint64
+        self.width = np.uint32 if len(self._bytes_a[1]) * self.pieces < 1 << 32 else np.uint64
         # A piece with a space after another character would reach over the cuts.
         self._whole = any("▁" in p.lstrip("▁") for p in pieces)
         self._forget()
@@ -78,50 +123,53 @@ class Aligner:
         self._counts = np.zeros((0, 4), np.int64)
         self._links, self._edges = np.zeros(0, np.int64), np.zeros(1, np.int64)
 
-    def _align(self, part: str, a, b: dict) -> tuple[str, list[int], tuple[int, int, int, int]]:
-        """Groups as text, links, and counts of one part with a space before it."""
-        data = f" {part}".encode()
-        ids_a, ids_b = a.ids, b["ids"]
-        bytes_a, bytes_b = [self._bytes_a[k] for k in ids_a], [self._bytes_b[k] for k in ids_b]
-        if b"".join(bytes_a) != data or b"".join(bytes_b) != data:
-            return "", [], (0, 0, 0, 0)
-        characters = None
-        if len(data) > len(part) + 1:
-            characters = np.cumsum([0, 1, *(len(c.encode()) for c in part)]).tolist()
+    def _learn(self, new: list[str]) -> None:
+        """Encodes and aligns distinct parts, and remembers them."""
+        parts = _Parts(new)
+        found = self._a.encode_batch([f" {p}" for p in new], add_special_tokens=False)
+        a = _Tokens([x.ids for x in found], [x.offsets for x in found], *self._bytes_a, parts, 0)
+        found = self._b.Encode(new, return_type="offset_mapping", num_threads=1)
         # Spans of B don't count the space, which is part of its first token.
-        spans_b = [(begin + (k > 0), end + 1) for k, (begin, end) in enumerate(b["offsets"])]
-        ends_a, ends_b = _ends(a.offsets, list(map(len, bytes_a)), characters), _ends(spans_b, list(map(len, bytes_b)), characters)
-        groups, links, i, j = [], [], 0, 0
-        for end in sorted(set(ends_a).intersection(ends_b)):
-            x, y = ends_a.index(end, i) + 1, ends_b.index(end, j) + 1
-            groups.append(",".join(map(str, ids_a[i:x])) + "|" + ",".join(map(str, ids_b[j:y])))
-            links.append(ids_a[x - 1] * self.pieces + ids_b[y - 1])
-            i, j = x, y
-        return ";".join(groups), links, (len(ids_a), len(ids_b), len(groups), 1)
+        b = _Tokens([x["ids"] for x in found], [x["offsets"] for x in found], *self._bytes_b, parts, 1)
+        same = a.same & b.same
+        cut = np.zeros(parts.edges[-1] + 1, bool)
+        cut[a.ends] = True
+        ends = b.ends[cut[b.ends]]  # of tokens that end together
+        ends = ends[same[np.searchsorted(parts.edges, ends, "left") - 1]]
+        groups = np.searchsorted(ends, parts.edges, "right")  # where each part's groups begin
+        last_a, last_b = np.searchsorted(a.ends, ends), np.searchsorted(b.ends, ends)
+        first = np.zeros(len(ends), bool)
+        first[groups[:-1][np.diff(groups) > 0]] = True
+        part = np.repeat(np.arange(len(new)), np.diff(groups))
+        begin_a = np.where(first, a.edges[part], np.append(0, last_a[:-1] + 1)[: len(ends)])
+        begin_b = np.where(first, b.edges[part], np.append(0, last_b[:-1] + 1)[: len(ends)])
+        text_a, text_b = list(map(str, a.ids.tolist())), list(map(str, b.ids.tolist()))
+        texts = [
+            f"{text_a[i]}|{text_b[j]}" if i == x and j == y else f"{','.join(text_a[i : x + 1])}|{','.join(text_b[j : y + 1])}"
+            for i, x, j, y in zip(begin_a.tolist(), last_a.tolist(), begin_b.tolist(), last_b.tolist(), strict=True)
+        ]
+        self._number.update(zip(new, range(len(self._groups), len(self._groups) + len(new)), strict=True))
+        self._groups += [";".join(texts[x:y]) for x, y in zip(groups[:-1].tolist(), groups[1:].tolist(), strict=True)]
+        self._counts = np.concatenate([self._counts, np.column_stack([np.diff(a.edges), np.diff(b.edges), np.diff(groups), same])])
+        self._links = np.concatenate([self._links, a.ids[last_a] * self.pieces + b.ids[last_b]])
+        self._edges = np.append(self._edges, self._edges[-1] + groups[1:])
 
     def align(self, texts: list[str]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray]:
         """For some texts: counts of tokens of A, of B and of groups, the groups as text, all links, and how many each text has."""
         parts = [[] if not t else [t] if self._whole else _SPACE.split(t) for t in texts]
         if len(self._number) > _REMEMBERED:
             self._forget()
-        new = list({p for text in parts for p in text if p not in self._number})
+        new = list(set(chain.from_iterable(parts)).difference(self._number))
         if new:
-            found = [self._align(*x) for x in zip(
-                new, self._a.encode_batch([f" {p}" for p in new], add_special_tokens=False),
-                self._b.Encode(new, return_type="offset_mapping", num_threads=1), strict=True,
-            )]
-            self._number.update(zip(new, range(len(self._groups), len(self._groups) + len(new)), strict=True))
-            self._groups += [g for g, _, _ in found]
-            self._counts = np.concatenate([self._counts, np.array([c for _, _, c in found], np.int64)])
-            self._links = np.concatenate([self._links, np.array([x for _, links, _ in found for x in links], np.int64)])
-            self._edges = np.append(self._edges, self._edges[-1] + np.cumsum([len(links) for _, links, _ in found]))
+            self._learn(new)
         sizes = np.array(list(map(len, parts)), np.int64)
-        number = np.fromiter((self._number[p] for text in parts for p in text), np.int64, int(sizes.sum()))
+        number = np.fromiter(map(self._number.__getitem__, chain.from_iterable(parts)), np.int64, int(sizes.sum()))
         edges = np.append(0, np.cumsum(sizes))
         total = np.diff(np.concatenate([np.zeros((1, 4), np.int64), np.cumsum(self._counts[number], axis=0)])[edges], axis=0)
         kept = (total[:, 3] == sizes) & (sizes > 0)  # every part decodes to itself
+        written = self._groups.__getitem__
+        groups = [";".join(map(written, number[i:j].tolist())) if k else "" for i, j, k in zip(edges[:-1], edges[1:], kept, strict=True)]
         number = number[np.repeat(kept, sizes)]
-        groups = [";".join(self._groups[self._number[p]] for p in text) if k else "" for text, k in zip(parts, kept, strict=True)]
         n_links = np.where(kept, total[:, 2], 0)
         return total[:, :3] * kept[:, None], groups, self._links[expand(self._edges[number], np.diff(self._edges)[number])], n_links
 
