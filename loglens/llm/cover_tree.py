@@ -12,12 +12,14 @@ import heapq
 
 import numpy as np
 
-#: Nodes with at most this many vectors are leaves.
-LEAF = 32
+#: Nodes with at most this many vectors are leaves, and so are those whose balls would hold fewer than ``_FEW`` on average.
+LEAF, _FEW = 64, 8
+#: The radius of a level's balls, as a share of that of the level above.
+_SHRINK = 0.85
 
 
 class CoverTree:
-    """Nested balls over the rows of ``vectors``: each level's balls have half the radius of the one above."""
+    """Nested balls over the rows of ``vectors``: each level's balls are smaller than those of the one above."""
 
     def __init__(self, vectors: np.ndarray):
         self._vectors = vectors
@@ -26,22 +28,22 @@ class CoverTree:
         self.centers, self.radii, self._children, self._members = [], [], [], []
         if len(points):
             distances = np.sqrt(((points - points[0]) ** 2).sum(axis=1))
-            waiting = [(self._node(0, np.arange(len(points)), distances), distances.max() / 2)]
+            waiting = [self._node(0, np.arange(len(points)), distances)]
             while waiting:
-                node, radius = waiting.pop()
-                members = self._members[node]
+                node = waiting.pop()
+                members, balls = self._members[node], []
                 if len(members) <= LEAF or self.radii[node] == 0:
                     continue
-                children = []
-                while len(members):  # whatever is left begins a ball of its own
-                    center = members[0]
-                    distances = np.sqrt(((points[members] - points[center]) ** 2).sum(axis=1))
-                    inside = distances <= radius
+                while len(members) and len(balls) * _FEW <= len(self._members[node]) - len(members) + 8 * _FEW:
+                    distances = np.sqrt(((points[members] - points[members[0]]) ** 2).sum(axis=1))
+                    inside = distances <= _SHRINK * self.radii[node]
                     inside[0] = True
-                    children.append(self._node(center, members[inside], distances[inside]))
-                    members = members[~inside]
-                self._children[node], self._members[node] = np.array(children), None
-                waiting += [(child, radius / 2) for child in children]
+                    balls.append((members[0], members[inside], distances[inside]))
+                    members = members[~inside]  # whatever is left begins a ball of its own
+                if not len(members):
+                    children = [self._node(*ball) for ball in balls]
+                    self._children[node], self._members[node] = np.array(children), None
+                    waiting += children
         self.centers, self.radii = vectors[np.array(self.centers, np.int64)], np.array(self.radii)
 
     def _node(self, center: int, members: np.ndarray, distances: np.ndarray) -> int:
@@ -76,6 +78,8 @@ class CoverTree:
                 fits = (scores >= low) & (scores <= high)
                 if len(found) == most:
                     fits &= scores >= found[-1][0]
+                if np.count_nonzero(fits) > most:  # only the best of a leaf, ties included
+                    fits &= scores >= np.partition(scores[fits], -most)[-most]
                 if fits.any():
                     found += zip(scores[fits].tolist(), members[fits].tolist(), strict=True)
                     found = sorted(found, key=lambda x: (-x[0], ties[x[1]]))[:most]

@@ -12,7 +12,8 @@
 What is wanted are the classes that links connect, so members of one class need no
 comparison. Rounds first compare every member with one other of each crowded
 shingle. They join large clusters in linear time; the pairs of different classes
-that are left are compared in full, so no link between classes is lost.
+that are left are compared in full, so no link between classes is lost. Where a
+shingle is still crowded, its members meet in blocks, so that no list of pairs arises.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.llm.bk_tree import join_labels
 from loglens.llm.components import connected_components
 from loglens.llm.hashed_text import words
 from loglens.llm.spans import SpanHashes, mix, packed, slices
@@ -37,6 +39,8 @@ _GROUP_BYTES, _SLICE = 16 << 20, 1 << 20
 _PAIRS_EACH = 4
 #: Members that each one is compared with in a round.
 _TRIES = 4
+#: Members from which a shingle is crowded, members of one block, and shingles that blocks compare at once.
+_CROWD, _BLOCK, _COLUMNS = 256, 1000, 4096
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> Iterator[np.ndarray]:
@@ -155,6 +159,30 @@ def _alike(percent: int):
     return alike
 
 
+def _compare(percent: int):
+    def linked(table: pa.Table) -> pa.Table:
+        """Links that connect the similar members of two blocks, or of one."""
+        members, sizes = table.column("member").to_pylist(), np.asarray(table.column("size").to_numpy(), np.int64)
+        shingles = np.frombuffer(b"".join(table.column("shingles").to_pylist()), np.uint64)
+        _, column, holders = np.unique(shingles, return_inverse=True, return_counts=True)
+        row, shared = np.repeat(np.arange(len(sizes)), sizes), holders > 1
+        row, column = row[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+        common = np.zeros((len(sizes), len(sizes)), np.float32)
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        for first in range(0, int(shared.sum()), _COLUMNS):
+            a, b = np.searchsorted(column, [first, first + _COLUMNS])
+            held = np.zeros((len(sizes), _COLUMNS), np.float32)
+            held[row[a:b], column[a:b] - first] = 1
+            common += held @ held.T
+        x, y = np.nonzero(np.triu(100 * common >= percent * (sizes[:, None] + sizes[None, :] - common), 1))
+        labels = join_labels(np.arange(len(sizes)), x, y)
+        joined = np.flatnonzero(labels != np.arange(len(labels))).tolist()
+        return pa.table({"a": pa.array([members[k] for k in joined], pa.binary()), "b": pa.array([members[labels[k]] for k in joined], pa.binary())})
+
+    return linked
+
+
 class _Join:
     """Links between members, found through the groups that share a prefix shingle."""
 
@@ -203,7 +231,11 @@ class _Join:
             if not left:
                 return named.select("member", "class")
             last = left <= _PAIRS_EACH * entries or turn > 0 and new.count() <= members // 100
-            new = self._linked(self._all_pairs(posts, named) if last else self._some_each(posts, named, turn))
+            if last:
+                crowded = counts.groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") > _CROWD).select("shingle")
+                new = self._linked(self._all_pairs(posts.join(crowded, "shingle", "left_anti"), named)).union(self._crowds(posts.join(crowded, "shingle", "left_semi"), named))
+            else:
+                new = self._linked(self._some_each(posts, named, turn))
             links = new if links is None else links.union(new)
             turn += 1
             if last:
@@ -222,6 +254,33 @@ class _Join:
         chosen = near.groupBy("group", "class").agg(F.slice(F.array_sort(F.collect_set("other.leader")), 1, _TRIES).alias("others"))
         return named.join(chosen, ["group", "class"]).select(F.col("member").alias("a"), F.explode("others").alias("b"))
 
+    def _crowds(self, posts: DataFrame, named: DataFrame) -> DataFrame:
+        """Links between the classes of crowded shingles.
+
+        Groups that crowded shingles connect are one crowd. Members of its largest
+        class needn't meet each other: their blocks only meet those of the others.
+        """
+        posts = self._stored(posts.select("shingle", "group"))
+        first = posts.groupBy("shingle").agg(F.min("group").alias("first"))
+        joined = posts.join(first, "shingle").select("group", "first").distinct()
+        found = connected_components(joined, "group", "first").select(F.col("node").alias("group"), F.col("component").alias("crowd"))
+        crowds = posts.select("group").distinct().join(found, "group", "left").select("group", F.coalesce("crowd", "group").alias("crowd"))
+        members = self._stored(named.join(crowds, "group"))
+        classes = members.groupBy("crowd", "class").agg(F.count("*").alias("n"))
+        sizes = classes.groupBy("crowd").agg(F.max_by("class", F.struct("n", "class")).alias("largest"), F.max("n").alias("most"), F.sum("n").alias("all"))
+        blocks = lambda n: F.ceil(n / F.lit(_BLOCK)).cast("int")
+        dealt = members.join(sizes, "crowd").select(
+            "crowd", "member", blocks(F.col("all") - F.col("most")).alias("others"), blocks(F.col("most")).alias("large"), (F.col("class") == F.col("largest")).alias("in_largest")
+        )
+        # Blocks of the largest class have numbers below zero.
+        own = F.when(F.col("in_largest"), -1 - F.pmod(F.xxhash64("member"), F.col("large"))).otherwise(F.pmod(F.xxhash64("member"), F.col("others"))).cast("int")
+        met = F.when(F.col("in_largest"), F.sequence(F.lit(0), F.col("others") - 1)).otherwise(F.sequence(-F.col("large"), F.col("others") - 1))
+        sent = dealt.where("others > 0").select("crowd", "member", own.alias("own"), F.explode(met).alias("met")).select(
+            "crowd", "member", F.least("own", "met").alias("low"), F.greatest("own", "met").alias("high")
+        )
+        whole = self._sets.select("member", "size", "shingles")
+        return self._stored(sent.join(whole, "member").groupBy("crowd", "low", "high").applyInArrow(_compare(self._percent), "a binary, b binary"))
+
     def _all_pairs(self, posts: DataFrame, named: DataFrame) -> DataFrame:
         """All pairs of members of different classes that share a prefix shingle."""
         counts = posts.select("shingle", "class").distinct()

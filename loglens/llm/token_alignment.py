@@ -38,7 +38,9 @@ from loglens.session import new_work_dir
 _SPACE = re.compile(r"(?<=\S) (?=\S)")
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
 #: Distinct parts that a process remembers, documents encoded at once, and links of one block of documents.
-_REMEMBERED, _DOCS, _BLOCK_LINKS = 500_000, 1000, 1 << 20
+_REMEMBERED, _DOCS, _BLOCK_LINKS = 600_000, 250, 1 << 20
+#: Parts encoded at once.
+_NEW = 10_000
 
 
 class _Tokens:
@@ -160,8 +162,8 @@ class Aligner:
         if len(self._number) > _REMEMBERED:
             self._forget()
         new = list(set(chain.from_iterable(parts)).difference(self._number))
-        if new:
-            self._learn(new)
+        for at in range(0, len(new), _NEW):
+            self._learn(new[at : at + _NEW])
         sizes = np.array(list(map(len, parts)), np.int64)
         number = np.fromiter(map(self._number.__getitem__, chain.from_iterable(parts)), np.int64, int(sizes.sum()))
         edges = np.append(0, np.cumsum(sizes))

@@ -61,9 +61,11 @@ def edited_copies():
     return rows + [rows[12], (None, texts[13]), (None, "no other text is like this"), (None, None), (3, texts[-1])]
 
 
-@pytest.mark.parametrize("pairs_each", [4, 0])
-def test_links_match_all_pairs(spark, edited_copies, monkeypatch, pairs_each):
+@pytest.mark.parametrize(("pairs_each", "crowd"), [(4, 256), (0, 5)])
+def test_links_match_all_pairs(spark, edited_copies, monkeypatch, pairs_each, crowd):
     monkeypatch.setattr(shingle_join, "_PAIRS_EACH", pairs_each)
+    monkeypatch.setattr(shingle_join, "_CROWD", crowd)
+    monkeypatch.setattr(shingle_join, "_BLOCK", 12)
     docs = spark.createDataFrame([(d, t, "x", 1) for d, t in edited_copies], "doc_id long, text string, shingles string, `group` int")
     assert sorted(map(tuple, linked_documents(docs, group_bytes=4000).collect()), key=str) == expected(edited_copies)
 
