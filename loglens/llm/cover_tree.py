@@ -13,7 +13,7 @@ import heapq
 import numpy as np
 
 #: Nodes with at most this many vectors are leaves, and so are those whose balls would hold fewer than ``_FEW`` on average.
-LEAF, _FEW = 64, 8
+LEAF, _FEW = 256, 32
 #: The radius of a level's balls, as a share of that of the level above.
 _SHRINK = 0.85
 

@@ -15,6 +15,7 @@ import unicodedata
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import pyarrow as pa
 import regex
@@ -24,15 +25,16 @@ from pyspark.sql import functions as F
 from loglens.llm.byte_tokens import byte_characters, vocabulary_file
 from loglens.llm.lexicon import Lexicon, compile_lexicon
 from loglens.llm.tables import read_table
+from loglens.session import new_work_dir
 
 #: Words of the lexicon, the most frequent first.
 LEXICON_WORDS = 30_000
 _WORD_END = "</w>"
-#: How the vocabulary cuts words: contractions, letters, single digits, other signs.
-_PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+#: How the vocabulary cuts words: letters, contractions, single digits, other signs.
+_PIECE = regex.compile(r"\p{L}+|'(?:s|t|re|ve|m|ll|d)|\p{N}|[^\s\p{L}\p{N}]+")
 _NO_LETTERS = re.compile(r"[\W\d_]+")
 #: Pieces of text that a Python process remembers with their ids.
-_REMEMBERED = 300_000
+_REMEMBERED = 500_000
 #: Pieces up to this length are merged without a heap.
 _SHORT = 100
 
@@ -57,11 +59,12 @@ class Merger:
 
     def merge(self, word: bytes) -> list[int]:
         """The ids of one piece of text; the lowest rule goes first, and of equal ones the leftmost."""
-        ids = [*(self.inner[b] for b in word[:-1]), self.last[word[-1]]]
+        ids = list(map(self.inner.__getitem__, word))
+        ids[-1] = self.last[word[-1]]
         if len(ids) > _SHORT:
             return self._merge_long(ids)
         get, none = self.ranks.get, len(self.merged)
-        ranks = [get(a << 32 | b, none) for a, b in zip(ids, ids[1:])]
+        ranks = [get(a << 32 | b, none) for a, b in pairwise(ids)]
         while ranks and (rank := min(ranks)) < none:
             k = ranks.index(rank)
             ids[k] = self.merged[rank]
@@ -97,15 +100,20 @@ class Merger:
 
 
 class _Pieces(dict):
-    """What the tokens of a piece of text are written as; works a piece out when it first comes up."""
+    """The ids of a piece of text and what they decode to, both as text; works a piece out when it first comes up."""
 
-    def __init__(self, ids: Callable[[str], list[int]], written: Callable[[int], str]):
-        self._ids, self._written = ids, written
+    def __init__(self, ids: Callable[[str], list[int]], tokens: dict[int, str]):
+        self._ids, self._tokens = ids, tokens
 
-    def __missing__(self, piece: str) -> str:
+    def __missing__(self, piece: str) -> tuple[str, str]:
         if len(self) >= _REMEMBERED:
             self.clear()
-        found = self[piece] = " ".join(map(self._written, self._ids(piece)))
+        ids = self._ids(piece)
+        if len(ids) == 1:
+            found = str(ids[0]), self._tokens[ids[0]]
+        else:
+            found = " ".join(map(str, ids)), " ".join([self._tokens[k] for k in ids])
+        self[piece] = found
         return found
 
 
@@ -116,10 +124,7 @@ class WordEncoder:
         self._merger, self._lexicon = Merger(vocabulary), Lexicon(lexicon)
         special = self._merger.special
         self._special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
-        tokens = self._merger.tokens
-        self._ids = _Pieces(self.ids, str)
-        # Decodes from the ids already written, not from the text.
-        self._decoded = _Pieces(lambda ids: list(map(int, ids.split(" "))), tokens.__getitem__)
+        self._pieces = _Pieces(self.ids, self._merger.tokens)
 
     def ids(self, piece: str) -> list[int]:
         """The ids of a special token, or of one of the pieces that the vocabulary cuts text into."""
@@ -137,9 +142,10 @@ class WordEncoder:
             else:
                 # Sigma has one lower-case form here, also at a word's end.
                 pieces += _PIECE.findall(unicodedata.normalize("NFC", part).replace("Σ", "σ").lower())
-        found = list(map(self._ids.__getitem__, pieces))
-        ids = " ".join(found)
-        return ids.count(" ") + bool(ids), ids, " ".join(map(self._decoded.__getitem__, found))
+        if not pieces:
+            return 0, "", ""
+        ids, decoded = map(" ".join, zip(*map(self._pieces.__getitem__, pieces), strict=True))
+        return ids.count(" ") + 1, ids, decoded
 
 
 @lru_cache(maxsize=1)
@@ -170,10 +176,24 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def frequent_words(texts: DataFrame, most: int = LEXICON_WORDS) -> list[str]:
-    """The most frequent words in all texts."""
+    """The most frequent words in all texts, up to ``most``.
+
+    A histogram of the words' counts, in steps of about four percent, gives the
+    count from which they are taken. So the driver receives only the histogram
+    and the words chosen. The counts are written to the shared checkpoint folder.
+    """
+    spark = texts.sparkSession
+    path = new_work_dir(spark, "words")
     counts = texts.select("text").mapInArrow(_count_words, "word string, n long")
-    total = counts.groupBy("word").agg(F.sum("n").alias("n"))
-    return [r["word"] for r in total.orderBy(F.desc("n"), "word").limit(most).collect()]
+    counts.groupBy("word").agg(F.sum("n").alias("n")).withColumn("step", F.floor(16 * F.log2("n")).cast("int")).write.parquet(path)
+    counted = spark.read.schema("word string, n long, step int").parquet(path)
+    least, total = None, 0
+    for row in sorted(counted.groupBy("step").count().collect(), reverse=True):
+        total += row["count"]
+        if total > most:
+            break
+        least = row["step"]
+    return [] if least is None else sorted(r["word"] for r in counted.where(F.col("step") >= least).select("word").collect())
 
 
 def encode_texts(docs: DataFrame, vocabulary: str, lexicon_words: int = LEXICON_WORDS) -> DataFrame:
