@@ -11,7 +11,8 @@ only where an anchor occurs in two documents, in shards dealt by anchor:
    smallest doc_id that holds it.
 3. A shard builds the suffix array of its pieces by induced sorting. Suffixes
    whose common prefix is 50 bytes or more stand side by side, which gives the
-   smallest doc_id of every 50-byte string.
+   smallest doc_id of every 50-byte string. An anchor that always stands in the same
+   piece needs no array.
 4. Each group cuts the strings that a smaller doc_id holds out of its texts.
 
 No step gathers the documents that share a passage, so a passage in a third of
@@ -207,24 +208,27 @@ def _compare(width: int):
         order = np.lexsort((docs, content, anchor))
         new = np.append(True, content[order][1:] != content[order][:-1])
         one = order[new]
-        ends = np.cumsum(windows[one] + width)
-        new_anchor = np.append(True, anchor[one][1:] != anchor[one][:-1])
-        begins_anchor = np.flatnonzero(new_anchor)
-        holders, first = [], 0
-        while first < len(one):
-            reached = (ends[first - 1] if first else 0) + _ARRAY
-            k = np.searchsorted(begins_anchor, np.searchsorted(ends, reached, "right"), "right") - 1
-            last = int(begins_anchor[k])
-            if last <= first:
-                after = np.searchsorted(begins_anchor, first, "right")
-                last = int(begins_anchor[after]) if after < len(begins_anchor) else len(one)
-            if np.searchsorted(ends, reached, "right") >= len(one):
-                last = len(one)
-            x = one[first:last]
-            holders.append(_first_holders(data[expand(begin[x], windows[x] + width - 1)], windows[x], docs[x], width))
-            first = last
-        holder = np.concatenate(holders)
         at = np.cumsum(windows[one]) - windows[one]
+        # The only piece of an anchor shares its strings with no other: its smallest doc_id holds them first.
+        holder = np.repeat(docs[one], windows[one])
+        begins_anchor = np.flatnonzero(np.append(True, anchor[one][1:] != anchor[one][:-1]))
+        pieces = np.diff(begins_anchor, append=len(one))
+        compared = np.flatnonzero(np.repeat(pieces > 1, pieces))
+        ends = np.cumsum(windows[one[compared]] + width)
+        begins_anchor = np.cumsum(pieces[pieces > 1]) - pieces[pieces > 1]
+        first = 0
+        while first < len(compared):  # whole anchors, up to the size of an array or one at least
+            reached = np.searchsorted(ends, (ends[first - 1] if first else 0) + _ARRAY, "right")
+            last = len(compared)
+            if reached < last:
+                k = np.searchsorted(begins_anchor, reached, "right") - 1
+                if begins_anchor[k] <= first:
+                    k += 1
+                last = int(begins_anchor[k]) if k < len(begins_anchor) else last
+            x = compared[first:last]
+            p = one[x]
+            holder[expand(at[x], windows[p])] = _first_holders(data[expand(begin[p], windows[p] + width - 1)], windows[p], docs[p], width)
+            first = last
         place = np.empty(len(order), np.int64)
         place[order] = np.cumsum(new) - 1
         # A piece whose windows all have one first holder needs a single number.
@@ -272,7 +276,6 @@ def _cut(width: int, whole_characters: bool, carried: tuple[str, ...]):
         total = lambda flags: np.diff(np.append(0, np.cumsum(flags))[offsets])
         left = [data[a:b][~gone[a:b]].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
         return pa.table({
-            
             "doc_id": texts.column("doc_id"),
             "n_bytes": np.diff(offsets), "n_removed": total(gone), "n_spans": total(begins),
             "kept": pa.array(left, pa.binary()),
@@ -297,13 +300,13 @@ def remove_repeated_passages(docs: DataFrame, *, width: int = 50, whole_characte
     doc_id counts as greater than every other. Rows with the same doc_id never
     cut each other. An empty table gives an empty result.
     """
-    if not ANCHOR < width <= ANCHOR + 255:
-        raise ValueError(f"width must be from {ANCHOR + 1} to {ANCHOR + 255}")
+    if not ANCHOR < width <= ANCHOR + 254:  # a piece has up to width - ANCHOR + 1 windows
+        raise ValueError(f"width must be from {ANCHOR + 1} to {ANCHOR + 254}")
     groups = group_count(total_bytes(docs, "text"), docs.sparkSession, group_bytes)
     kinds = dict(docs.dtypes)
     # The same exchange of texts serves all three steps that read them.
     texts = docs.select(
-        F.pmod(F.xxhash64("doc_id"), F.lit(groups)).alias("group"), "doc_id", "text", *carried
+        F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).alias("group"), "doc_id", "text", *carried
     ).repartition(groups, "group")
     anchors = texts.groupBy("group").applyInArrow(_anchors(width, groups), "shard long, group long, marks binary, many binary")
     shared = anchors.groupBy("shard").applyInArrow(_shared, "group long, shard long, marks binary")
