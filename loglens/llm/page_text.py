@@ -38,13 +38,11 @@ RUN = 8
 _GROUP_BYTES = 8 << 20
 #: Pages parsed, and bytes of text hashed, at once.
 _PAGES, _SLICE = 250, 1 << 20
-_MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|textarea|noscript|template|svg|iframe|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?/][^>]*>",
-    re.S | re.I,
-)
+#: The rest of a tag after its name. A quote only opens a value right after the equals sign.
+_ATTRIBUTES = re.compile(r"""((?:[^>"'=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+|["'])*+)>""")
+_TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)")
+#: Elements whose content is no text of the page, and where each ends.
+_HIDDEN = {name: re.compile(rf"</{name}\b[^>]*>", re.I) for name in "script style title textarea noscript template svg iframe select".split()}
 _BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol option p pre section summary table tbody td tfoot th thead tr ul".split()
@@ -52,21 +50,69 @@ _BLOCKS = frozenset(
 _LEFT_OUT = frozenset("aside button dialog footer form head menu nav".split())
 _OWN_TEXT = frozenset(("article", "main"))
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Words of class names and ids that mark what isn't main text.
-_NAMES = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|consent|"
-    r"disqus|menu|nav|navbar|navigation|newsletter|notices?|popup|promo|related|share|sidebar|social|sponsored|subscribe|widget)(?![a-z])",
-    re.I,
+_VALUE = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+#: Names of classes, ids and roles that mark what isn't main text, and words that may stand beside one in such a name.
+_COMMENTS = frozenset("comment comments disqus".split())
+_FURNITURE = _COMMENTS | frozenset(
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs consent cookie cookies menu nav navbar navigation newsletter notice notices "
+    "popup promo related share sidebar social sponsored subscribe widget".split()
 )
+_BESIDE = frozenset("area bar block bottom box buttons container global left links list main page right section site slot top unit wrapper".split())
+
+
+def _marked(attributes: str) -> frozenset[str]:
+    """The words that mark an element as other than main text, each from a name that says nothing else."""
+    found: set[str] = set()
+    for value in _VALUE.finditer(attributes):
+        for name in (value[1] or value[2] or value[3] or "").lower().split():
+            parts = set(re.split(r"[-_]+", name))
+            if parts <= _FURNITURE | _BESIDE:
+                found |= parts & _FURNITURE
+    return frozenset(found)
+
+
+def _tags(source: str) -> Iterator[tuple[int, int, bool, str, str]]:
+    """Start, end, whether it closes, name and attributes of all markup, in time linear in the page.
+
+    Comments, declarations and hidden elements have no name.
+    """
+    at, last, quotes = 0, source.rfind(">"), True
+    while (at := source.find("<", at)) >= 0:
+        closing, name, attributes = False, "", ""
+        if source.startswith("<!--", at):
+            end = source.find("-->", at + 4)
+            end = len(source) if end < 0 else end + 3
+        elif at > last:
+            return
+        elif tag := _TAG.match(source, at):
+            closing, name = bool(tag[1]), tag[2].lower()
+            rest = _ATTRIBUTES.match(source, tag.end()) if quotes else None
+            if rest:
+                attributes, end = rest[1], rest.end()
+            else:  # a quote that never ends: from here on a tag ends at the next sign
+                quotes, end = False, source.find(">", tag.end()) + 1
+                attributes = source[tag.end() : end - 1]
+            if name in _HIDDEN and not closing:
+                over = _HIDDEN[name].search(source, end)
+                name, end = "", over.end() if over else len(source)
+        elif source[at + 1 : at + 2] in ("!", "?", "/"):
+            end = source.find(">", at) + 1
+        else:
+            at += 1
+            continue
+        yield at, end, closing, name, attributes
+        at = end
 
 
 def blocks(source: str) -> tuple[list[str], list[bool]]:
     """The text blocks of a page in order, and whether each is in an article.
 
     Character references are decoded, and white space in a block is one space.
+    An element is left out by its name or its classes. One that is left out by a
+    class, comments aside, goes on where the page's first article begins in it.
     """
     found, own, parts = [], [], []
-    left_out, depth, article, at = "", 0, 0, 0
+    left_out, depth, article, at, may_hold = "", 0, 0, 0, False
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -75,30 +121,30 @@ def blocks(source: str) -> tuple[list[str], list[bool]]:
             found.append(text)
             own.append(article > 0)
 
-    for tag in _MARKUP.finditer(source):
-        if not left_out and tag.start() > at:
-            parts.append(source[at : tag.start()])
-        at = tag.end()
-        name = (tag[3] or "").lower()
+    for start, end, closing, name, attributes in _tags(source):
+        if not left_out and start > at:
+            parts.append(source[at:start])
+        at = end
         if left_out:  # until the element that began it ends; a paragraph ends where the next block begins
-            if name == left_out:
-                depth += -1 if tag[2] else 1
-            if depth == 0 or left_out == "p" and name in _BLOCKS:
+            if may_hold and name in _OWN_TEXT and not closing and not any(own) and not _marked(attributes):
                 left_out = ""
-            continue
+            else:
+                if name == left_out:
+                    depth += -1 if closing else 1
+                if depth == 0 or left_out == "p" and name in _BLOCKS:
+                    left_out = ""
+                continue
         if name == "br":
             parts.append(" ")
-        if name not in _BLOCKS and name not in _LEFT_OUT:
-            if name and not tag[2] and name not in _VOID and tag[4] and _NAMES.search(tag[4]):
-                left_out, depth = name, 1
-            continue
-        end_block()
-        if tag[2]:
+        marked = _marked(attributes) if attributes and name and not closing and name not in _VOID and name not in ("body", "html") else frozenset()
+        if name in _BLOCKS or name in _LEFT_OUT:
+            end_block()
+        if closing:
             article -= name in _OWN_TEXT and article > 0
+        elif marked or name in _LEFT_OUT or name == "header" and not article:
+            left_out, depth, may_hold = name, 1, name not in _LEFT_OUT and name != "header" and not marked & _COMMENTS
         elif name in _OWN_TEXT:
             article += 1
-        elif name in _LEFT_OUT or name == "header" and not article or name not in ("body", "html") and tag[4] and _NAMES.search(tag[4]):
-            left_out, depth = name, 1
     if not left_out:
         parts.append(source[at:])
     end_block()

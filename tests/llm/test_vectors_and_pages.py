@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
+import pytest
 
-from loglens.llm.page_text import main_text
+from loglens.llm.page_text import blocks, main_text
 from loglens.llm.permutation_index import nearest_neighbours
 
 
@@ -80,3 +83,25 @@ def test_copies_of_a_page_keep_their_text(spark):
     for group_bytes in (300, 8 << 20):
         got = sorted((r.page_id, r.text) for r in main_text(table, group_bytes=group_bytes).collect())
         assert got == [*((k, text) for k, _, _ in copies), (9, "other")]
+
+
+@pytest.mark.parametrize(("source", "text"), [
+    # Made-up pages whose markup is easily misread.
+    ("<div class='content has-sidebar'><article><p>one</p></article></div>", ["one"]),
+    ("<article><p>one</p><div class='share-price'>two</div><div class='share-buttons'>x</div></article>", ["one", "two"]),
+    ("<article>one</article><article class='comment'>x</article><section id=comments><article>x</article></section>", ["one"]),
+    ("<p title=it's>one</p><p title=\"a>b\">two</p><p title='>three</p><p>four", ["one", "two", "three", "four"]),
+    ("<div class='widget'>x<main>one</main>two</div><div class=nav-bar>x</div>three", ["one", "two", "three"]),
+    ("<nav><article>x</article></nav>1 < 2 <3 <!-- x --> <![CDATA[x]]>&lt;p&gt;<title>x</title><p", ["1 < 2 <3 <p><p"]),
+    ("one<script>x</p>", ["one"]), ("", []), ("<", ["<"]), ("<p>", []),
+])
+def test_blocks_of_awkward_markup(source, text):
+    assert blocks(source)[0] == text
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<a b=\"", "<a b='\"", "<script ", "<!-- ", "<div class=ad>", "<", "</p", "<a b=\">\" "])
+def test_broken_pages_take_linear_time(piece):
+    began = time.process_time()
+    blocks(piece * (1_000_000 // len(piece)))
+    blocks(piece * (1_000_000 // len(piece)) + "\">")
+    assert time.process_time() - began < 4
