@@ -80,6 +80,12 @@ def trunc_div(value: Column, divisor: int) -> Column:
     return F.when(value < 0, -magnitude).otherwise(magnitude)
 
 
+def duration_of(ms: str | Column) -> Column:
+    """Milliseconds as a time interval, for clocks of any number of hours."""
+    ms = _col(ms)
+    return F.make_dt_interval(days=floor_div(ms, MS_PER_DAY).cast("int"), secs=(F.pmod(ms, F.lit(MS_PER_DAY)) / 1000).cast("decimal(18,6)"))
+
+
 def micros_since_midnight_of(day: str | Column, moment: str | Column) -> Column:
     """Microseconds from the start of a DATE to a TIMESTAMP_NTZ, as BIGINT.
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.config import DEFAULT_PATTERN, MS_PER_DAY, check_pattern
-from loglens.functions.clock import clock_ms
+from loglens.functions.clock import clock_ms, duration_of
 from loglens.functions.text import matches, thread_name
 from loglens.functions.tokens import logger_token, message_text
 from loglens.operators.joins import broadcast_if_small
@@ -43,9 +43,8 @@ def structured_log_table(spark: SparkSession, folder: str, output: str | None =
             logger_token("line").alias("logger"), message_text("line").alias("message"),
         )
     )
-    since_midnight = F.make_dt_interval(secs=(F.col("ms") / 1000).cast("decimal(18,6)"))
     events = _with_date_and_service(spark, folder, records).select(
-        "line_id", "log_date", (F.col("log_date").cast("timestamp_ntz") + since_midnight).alias("event_time"),
+        "line_id", "log_date", (F.col("log_date").cast("timestamp_ntz") + duration_of("ms")).alias("event_time"),
         "host", "service", "level", "thread", "logger", "message",
     )
     path = output or new_work_dir(spark, "events")

@@ -195,7 +195,7 @@ def stack_traces(lines: DataFrame, block_lines: int = 1_000_000) -> DataFrame:
         "n_continuation",
         "n_frames",
         _strip_colon(F.col("next_token")).alias("exception"),
-        F.coalesce(_strip_colon(F.col("cause")), F.col("cause")).alias("root_cause"),
+        F.when(F.col("cause") != "", F.coalesce(_strip_colon(F.col("cause")), F.col("cause"))).alias("root_cause"),
     )
 
 

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from loglens.config import DEFAULT_INTERVAL_SECONDS, DEFAULT_PATTERN, check_interval, check_pattern
-from loglens.functions.clock import bucket_of, clock_ms
+from loglens.functions.clock import bucket_of, clock_ms, duration_of
 from loglens.functions.text import matches
 from loglens.operators.joins import broadcast_if_small, file_attributes, hidden_file_ids
 from loglens.operators.records import known_level_records
@@ -87,8 +87,7 @@ def level_counts_by_interval_stream(
     """
     n = check_interval(interval_seconds)
     recs = known_level_records(stream).withColumn("ms", clock_ms("clock"))
-    late = F.make_dt_interval(secs=((F.col("ms") + F.lit(max_lag_seconds * 1000)) / 1000).cast("decimal(18,6)"))
-    latest = F.col("ingested_at") - late
+    latest = F.col("ingested_at") - duration_of(F.col("ms") + F.lit(max_lag_seconds * 1000))
     day = latest.cast("date")
     recs = recs.withColumn("first_date", F.when(day.cast("timestamp_ntz") < latest, F.date_add(day, 1)).otherwise(day))
     return (

@@ -7,7 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from loglens.functions.clock import clock_ms
+from loglens.functions.clock import clock_ms, duration_of
 from loglens.functions.text import matches, utf16_length
 from loglens.functions.tokens import (
     clock_token,
@@ -108,3 +108,10 @@ def test_unparsable_clock_is_null_without_fail(spark):
     df = spark.createDataFrame([("junk",), ("1:2:3",), ("ab:cd:ef.gh",)], "clock STRING")
     assert [r.ms for r in df.select(clock_ms("clock", fail=False).alias("ms")).collect()] == [None, None, None]
     assert df.select(F.count("*")).first()[0] == 3
+
+
+def test_a_clock_of_any_number_of_hours_has_a_duration(spark):
+    clocks = ["09:01:02.005", "25:00:00.000", "999999999:999999999:999999999.999999999"]
+    rows = spark.createDataFrame([(c,) for c in clocks], "clock string").select(clock_ms("clock").alias("ms"))
+    got = rows.select("ms", (F.unix_micros((F.lit("2000-01-01").cast("timestamp_ntz") + duration_of("ms")).cast("timestamp")) - 946684800000000).alias("us"))
+    assert all(r.us == r.ms * 1000 for r in got.collect())

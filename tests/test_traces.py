@@ -16,8 +16,9 @@ FRAME = "\tat org.sample.Svc.run(Svc.java:12)"
 MORE = "\t... 4 more"
 CAUSED = "Caused by: org.sample.io.Timeout: peer closed"
 CAUSED_PLAIN = "Caused by: boom"
+CAUSED_BY_NOTHING = "Caused by: "
 EXCEPTION = "org.sample.QuotaExceeded: over limit"
-KINDS = [ERROR, ERROR_AND_CONT, INFO, FRAME, MORE, CAUSED, CAUSED_PLAIN, EXCEPTION, "plain text", ""]
+KINDS = [ERROR, ERROR_AND_CONT, INFO, FRAME, MORE, CAUSED, CAUSED_PLAIN, CAUSED_BY_NOTHING, EXCEPTION, "plain text", ""]
 
 
 def is_cont(line):
@@ -51,7 +52,7 @@ def expected(rows):
         root = None
         if causes:
             token = causes[-1][len("Caused by: "):].split(" ", 1)[0]
-            root = token[:-1] if token.endswith(":") else token
+            root = (token[:-1] if token.endswith(":") else token) or None
         frames = sum(1 for t in trace if t.startswith("\tat "))
         out.add((line_id, len(trace), frames, exception, root))
     return out
@@ -65,7 +66,7 @@ def random_rows(seed):
         for _ in range(rng.randint(5, 120)):
             line_no += 1 if rng.random() < 0.9 else rng.randint(2, 4)
             line_id += 1
-            weights = [6, 2, 3, 6, 2, 3, 1, 2, 1, 1]
+            weights = [6, 2, 3, 6, 2, 3, 1, 1, 2, 1, 1]
             rows.append((line_id, file_id, line_no, rng.choices(KINDS, weights)[0]))
     return rows
 
