@@ -3,10 +3,10 @@
 1. *Voters* are mined from labelled texts: words (a lexicon) and word beginnings
    (patterns) that stand mostly in toxic ones. A voter says "toxic" where it
    finds its string and "clean" elsewhere.
-2. A generative label model weighs them. Expectation-maximisation estimates how
-   often each voter fires on toxic and on clean texts. The given labels are one
-   more voter and the starting guess, so the result leans on them. Votes that
-   still agree within a class count as one, by their estimated correlations.
+2. A generative label model weighs them. From the votes alone, expectation-
+   maximisation estimates how often each voter fires on toxic and on clean texts.
+   Votes that still agree within a class count as one, by their estimated
+   correlations. Given labels play no part here, so wrong ones are put right.
 3. A linear classifier over hashed words and word beginnings, as shares of a
    text, learns the model's posterior labels. It scores every document.
 """
@@ -36,6 +36,8 @@ VOTERS = 300
 FEATURES = 300
 #: Features added to each text's number, those of ten words, keep short texts from extreme shares.
 _ADDED = 70
+#: Correlation within a class from which voters share their say.
+_TOGETHER = 0.5
 _SLICE = 1 << 20
 
 
@@ -55,30 +57,34 @@ class LabelModel:
         return sigmoid(votes @ (fired - silent) + silent.sum() + np.log(self.share / (1 - self.share)))
 
 
-def fit_label_model(votes: np.ndarray, guess: np.ndarray, rounds: int = 25) -> LabelModel:
+def fit_label_model(votes: np.ndarray, rounds: int = 40) -> LabelModel:
     """Estimates accuracies and correlations of voters from their votes alone.
 
-    ``votes`` has a row for each text and a column for each voter; ``guess`` is
-    a first probability for each text, from which the rounds set out.
+    ``votes`` has a row for each text and a column for each voter. The rounds
+    set out from the number of votes: the more say "toxic", the likelier it is.
     """
-    posterior = np.clip(guess, 0.02, 0.98)
-    model = None
+    fired = votes.sum(axis=1)
+    posterior = np.clip(fired / (fired + 1), 0.02, 0.98)
+    weight = np.ones(votes.shape[1])
     for _ in range(rounds):
-        ones, zeros = posterior.sum(), (1 - posterior).sum()
-        toxic = (posterior @ votes + 0.5) / (ones + 1)
-        clean = ((1 - posterior) @ votes + 0.5) / (zeros + 1)
-        # What is left of a vote when its class is known; correlated rests are one piece of evidence.
-        rest = votes - np.outer(posterior, toxic) - np.outer(1 - posterior, clean)
-        spread = np.sqrt((rest**2).mean(axis=0)) + 1e-6
-        correlation = np.clip((rest.T @ rest) / len(votes) / np.outer(spread, spread), 0, 1)
-        np.fill_diagonal(correlation, 1)
-        correlation[correlation < 0.1] = 0
-        model = LabelModel(toxic, clean, 1 / correlation.sum(axis=0), float(np.clip(ones / len(votes), 0.01, 0.99)))
+        model = _estimated(votes, posterior, weight)
         after = model.posterior(votes)
         if np.abs(after - posterior).max() < 1e-4:
             break
         posterior = after
-    return model
+    # What is left of a vote when its class is known; rests that go together are one piece of evidence.
+    rest = votes - np.outer(posterior, model.toxic) - np.outer(1 - posterior, model.clean)
+    spread = np.sqrt((rest**2).mean(axis=0)) + 1e-6
+    correlation = (rest.T @ rest) / len(votes) / np.outer(spread, spread)
+    np.fill_diagonal(correlation, 1)
+    return _estimated(votes, posterior, 1 / np.where(correlation < _TOGETHER, 0, correlation).sum(axis=0))
+
+
+def _estimated(votes: np.ndarray, posterior: np.ndarray, weight: np.ndarray) -> LabelModel:
+    """Rates of the voters, given how likely each text is toxic."""
+    ones, zeros = posterior.sum(), (1 - posterior).sum()
+    toxic, clean = (posterior @ votes + 0.5) / (ones + 1), ((1 - posterior) @ votes + 0.5) / (zeros + 1)
+    return LabelModel(toxic, clean, weight, float(np.clip(ones / len(votes), 0.01, 0.99)))
 
 
 @dataclass
@@ -113,14 +119,28 @@ def train(texts: list[bytes], toxic: np.ndarray, share: float) -> ToxicityModel:
     votes = _voters(counts, telling)
     if not votes.shape[1]:
         return ToxicityModel(np.zeros(BUCKETS), -60.0)
-    # The person who labelled the texts is one more voter, whose accuracy is estimated like the others'.
-    votes = np.column_stack([votes, toxic.astype(np.float32)])
-    posterior = fit_label_model(votes, toxic).posterior(votes)
+    posterior = fit_label_model(votes).posterior(votes)
     x = counts.only(telling)
     scale = 1000.0
     weights, bias = fit_logistic(x, scale * x.count / (x.sizes + _ADDED)[x.row], posterior, steps=250)
-    # Training weighs both classes the same; the corpus holds fewer toxic texts.
-    return ToxicityModel(scale * weights, bias + 0.5 * np.log(max(share, 1e-3) / max(1 - share, 1e-3)))
+    # Given labels only set the scale of the scores.
+    margins = np.bincount(x.row, weights[x.column] * scale * x.count / (x.sizes + _ADDED)[x.row], len(texts)) + bias
+    slope, shift = _calibrated(margins, toxic)
+    drawn = toxic.mean()
+    shift += np.log(max(share, 1e-3) / max(1 - share, 1e-3)) - np.log(drawn / (1 - drawn))  # the corpus holds fewer toxic texts than the sample
+    return ToxicityModel(slope * scale * weights, slope * bias + shift)
+
+
+def _calibrated(margins: np.ndarray, labels: np.ndarray, steps: int = 50) -> tuple[float, float]:
+    """Slope and shift that turn margins into probabilities of label 1, by Newton's method."""
+    x, w = np.column_stack([margins, np.ones(len(margins))]), np.array([1.0, 0.0])
+    for _ in range(steps):
+        p = sigmoid(x @ w)
+        change = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2), x.T @ (labels - p) - 1e-3 * (w - [1, 0]))
+        w = w + np.clip(change, -2, 2)
+        if np.abs(change).max() < 1e-6:
+            break
+    return max(float(w[0]), 1e-3), float(w[1])
 
 
 def _voters(counts: Sparse, cues: np.ndarray) -> np.ndarray:

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,3 +63,26 @@ def test_without_labels_nothing_is_toxic(labelled, spark):
     model = toxicity.trained_on(labelled, labelled.limit(0))
     odd = spark.createDataFrame([(1, None), (2, ""), (None, "zork")], "doc_id long, text string")
     assert {r.predicted for r in toxicity.with_toxicity(odd, model).collect()} == {0}
+
+
+def test_votes_put_wrong_labels_right():
+    """Invented texts, of which every tenth has the wrong label."""
+    rng = np.random.default_rng(6)
+    truth = np.arange(1500) % 4 == 0
+    words = [[*rng.choice([f"plain{k}" for k in range(300)], 40), *(rng.choice([f"vile{k}" for k in range(30)], 8) if t else [])] for t in truth]
+    texts = [" ".join(rng.permutation(w)).encode() for w in words]
+    given = np.where(np.arange(1500) % 10 == 1, ~truth, truth).astype(float)
+    model = toxicity.train(texts, given, 0.25)
+    data, offsets = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+    assert ((model.score(data, offsets) >= 0.5) == truth).mean() > 0.99
+
+
+def test_voters_that_agree_count_as_one():
+    """Invented votes: ten good voters, and one poor voter in thirty copies."""
+    rng = np.random.default_rng(7)
+    truth = rng.random(4000) < 0.2
+    fires = lambda on, off: rng.random(4000) < np.where(truth, on, off)
+    votes = np.column_stack([*(fires(0.6, 0.02) for _ in range(10)), *[fires(0.3, 0.1)] * 30]).astype(np.float32)
+    model = toxicity.fit_label_model(votes[:, :11])
+    assert ((model.posterior(votes[:, :11]) > 0.5) == truth).mean() > 0.98
+    assert toxicity.fit_label_model(votes).weight[10:].max() < 0.05
