@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,8 @@ from loglens.session import new_work_dir
 END, _SHARD_TOKENS = 0, 2_000_000
 #: How full shards are on average: their bounds come from a sample.
 _FILL = 0.75
+#: Rows and documents of each that the shards' bounds are drawn from, at most.
+_BOUND_ROWS, _BOUND_DOCS = 48, 2000
 #: The seed's most telling tokens make up the query.
 _QUERY_TOKENS = 24
 #: BM25: how soon repeats of a token stop counting, and how far long documents are marked down.
@@ -46,13 +49,16 @@ def _encode(vocabulary):
         encode = encoder(vocabulary.value).encode_to_numpy
         end = np.array([END], "<u4").tobytes()
         ids, docs, sizes, total = [], [], [], 0
+        # Numbers the documents of all rows: task, row and place, none of which changes when a task runs again.
+        block = TaskContext.get().partitionId() << 42
 
         def shard() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([
+                pa.array([block]),
                 pa.array([docs], pa.list_(pa.int64())),
                 pa.array([np.array(sizes, np.int64).tobytes()], pa.binary()),
                 pa.array([b"".join(ids)], pa.binary()),
-            ], ["docs", "sizes", "tokens"])
+            ], ["block", "docs", "sizes", "tokens"])
 
         for batch in batches:
             names = batch.column("doc_id").to_pylist()
@@ -64,7 +70,7 @@ def _encode(vocabulary):
                 total += len(found) + 1
                 if total >= _SHARD_TOKENS:
                     yield shard()
-                    ids, docs, sizes, total = [], [], [], 0
+                    ids, docs, sizes, total, block = [], [], [], 0, block + (1 << 22)
         if docs:
             yield shard()
 
@@ -182,7 +188,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, *, length: int = 1024, with
     spark = docs.sparkSession
     context = spark.sparkContext
     path = new_work_dir(spark, "tokens")
-    encoded = docs.select("doc_id", "text").mapInArrow(_encode(context.broadcast(vocabulary)), "docs array<long>, sizes binary, tokens binary")
+    encoded = docs.select("doc_id", "text").mapInArrow(_encode(context.broadcast(vocabulary)), "block long, docs array<long>, sizes binary, tokens binary")
     encoded.write.option("compression", "zstd").parquet(path)
     rows = spark.read.schema(encoded.schema).parquet(path)
     # One number for each token of the vocabulary.
@@ -195,15 +201,39 @@ def pack_documents(docs: DataFrame, vocabulary: str, *, length: int = 1024, with
     shared = context.broadcast(holders > 1)
     mean_size = (n_tokens or 0) / max(n_docs or 0, 1)
 
+    def keys_of(sizes: pa.Scalar, tokens: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of each document, and its two drawn ones as a number."""
+        size, ids = np.frombuffer(sizes.as_buffer(), np.int64), np.frombuffer(tokens.as_buffer(), np.uint32)
+        first, second = _drawn(ids, size, rarity.value, shared.value, mean_size)
+        return size, first.astype(np.int64) << 32 | second.astype(np.int64)
+
+    def some_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in zip(batch.column("sizes"), batch.column("tokens"), strict=True):
+                size, key = keys_of(*row)
+                some = np.random.default_rng(3).permutation(len(size))[:_BOUND_DOCS]
+                yield pa.RecordBatch.from_arrays([pa.array([key[some].tobytes()], pa.binary()), pa.array([size[some].tobytes()], pa.binary())], ["keys", "sizes"])
+
+    # The documents are cut into tasks where a sample of rows has equal shares of its tokens.
+    tasks = max(1, math.ceil((n_tokens or 0) / (_FILL * shard_tokens)))
+    some = rows.orderBy(F.xxhash64("block"), "block").select("block").limit(_BOUND_ROWS)
+    drawn = rows.join(F.broadcast(some), "block", "left_semi").select("sizes", "tokens").mapInArrow(some_keys, "keys binary, sizes binary").collect() if tasks > 1 else []
+    keys, weights = (np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(r[c], np.int64) for r in drawn)]) for c in ("keys", "sizes"))
+    order = np.argsort(keys, kind="stable")
+    total = np.cumsum(weights[order])
+    bounds = context.broadcast(keys[order][np.searchsorted(total, total[-1] * np.arange(1, tasks) / tasks)] if len(keys) else keys)
+
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for names, sizes, tokens in zip(*(batch.column(c) for c in ("docs", "sizes", "tokens")), strict=True):
-                size, ids = np.frombuffer(sizes.as_buffer(), np.int64), np.frombuffer(tokens.as_buffer(), np.uint32)
-                first, second = _drawn(ids, size, rarity.value, shared.value, mean_size)
+            for block, names, sizes, tokens in zip(*(batch.column(c) for c in ("block", "docs", "sizes", "tokens")), strict=True):
+                size, key = keys_of(sizes, tokens)
+                place = block.as_py() + np.arange(len(size))
+                # Documents with one key, copies above all, are dealt over all tasks that it reaches into.
+                low, high = (np.searchsorted(bounds.value, key, side) for side in ("left", "right"))
+                task = low + place % (high - low + 1)
                 offsets = pa.array(np.append(0, 4 * np.cumsum(size)), pa.int64()).buffers()[1]
                 texts = pa.Array.from_buffers(pa.large_binary(), len(size), [None, offsets, tokens.as_buffer()]).cast(pa.binary())
-                # Copies draw the same tokens; their place in the row tells them apart.
-                yield pa.RecordBatch.from_arrays([names.values, pa.array(first), pa.array(second), pa.array(np.arange(len(size))), texts], ["doc_id", "first", "second", "place", "tokens"])
+                yield pa.RecordBatch.from_arrays([pa.array(task.astype(np.int32)), names.values, pa.array(key), pa.array(place), texts], ["task", "doc_id", "key", "place", "tokens"])
 
     def packed_shard(task: int, packed_so_far: int, names: list, texts: list[bytes]) -> tuple[pa.RecordBatch, int]:
         size, ids = np.array([len(x) // 4 for x in texts], np.int64), np.frombuffer(b"".join(texts), np.uint32)
@@ -236,10 +266,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, *, length: int = 1024, with
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
     schema += ", tokens array<int>" if with_tokens else ""
     names_out = [x.split()[0] for x in schema.split(", ")]
-    order = ["first", "second", "place"]
-    texts = rows.mapInArrow(keyed, "doc_id long, first long, second long, place long, tokens binary")
-    shards = texts.repartitionByRange(max(1, math.ceil((n_tokens or 0) / (_FILL * shard_tokens))), *order).sortWithinPartitions(*order)
-    return shards.select(F.spark_partition_id().alias("task"), "doc_id", "tokens").mapInArrow(packed, schema)
+    texts = rows.mapInArrow(keyed, "task int, doc_id long, key long, place long, tokens binary")
+    return texts.repartitionById(tasks, "task").sortWithinPartitions("task", "key", "place").select("task", "doc_id", "tokens").mapInArrow(packed, schema)
 
 
 def packing_report(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
