@@ -79,8 +79,12 @@ def _encode(vocabulary):
 
 def _distinct(tokens: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Document, token and count of each token in each document."""
-    key, count = np.unique(np.repeat(np.arange(len(sizes)), sizes) << 32 | tokens, return_counts=True)
-    return key >> 32, key & 0xFFFFFFFF, count
+    each = int(tokens.max(initial=0)) + 1
+    kind = np.uint32 if len(sizes) * each < 1 << 32 else np.int64  # short numbers are sorted faster
+    key = np.sort(np.repeat(np.arange(len(sizes), dtype=kind) * kind(each), sizes) + tokens.astype(kind))
+    first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))[: len(key)]
+    doc, token = np.divmod(key[first], kind(each))
+    return doc.astype(np.int64), token.astype(np.int64), np.diff(first, append=len(key))
 
 
 def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
