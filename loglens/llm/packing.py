@@ -91,8 +91,9 @@ def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for sizes, tokens in zip(batch.column("sizes"), batch.column("tokens"), strict=True):
             _, token, _ = _distinct(np.frombuffer(tokens.as_buffer(), np.uint32), np.frombuffer(sizes.as_buffer(), np.int64))
-            found, count = np.unique(token, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(count)], ["token", "n"])
+            count = np.bincount(token)
+            found = np.flatnonzero(count)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(count[found])], ["token", "n"])
 
 
 def _weights(token: np.ndarray, count: np.ndarray, size: np.ndarray, rarity: np.ndarray, mean_size: float) -> np.ndarray:
