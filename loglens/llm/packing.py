@@ -194,7 +194,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, *, length: int = 1024, with
     context = spark.sparkContext
     path = new_work_dir(spark, "tokens")
     encoded = docs.select("doc_id", "text").mapInArrow(_encode(context.broadcast(vocabulary)), "block long, docs array<long>, sizes binary, tokens binary")
-    encoded.write.option("compression", "zstd").parquet(path)
+    # Spark holds a group of rows at once, and a row is up to 8 MB or one long text: each is a group of its own.
+    encoded.write.option("compression", "zstd").option("parquet.block.row.count.limit", 1).parquet(path)
     rows = spark.read.schema(encoded.schema).parquet(path)
     # One number for each token of the vocabulary.
     held = rows.select("sizes", "tokens").mapInArrow(_holders, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).collect()

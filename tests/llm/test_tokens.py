@@ -7,9 +7,11 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
+from loglens.llm import packing
 from loglens.llm.byte_tokens import vocabulary_file
 from loglens.llm.lexicon import Lexicon, compile_lexicon
 from loglens.llm.packing import pack_documents
@@ -84,6 +86,16 @@ def test_similar_documents_are_packed_together_wherever_they_stand(spark):
     assert alike > 0.7 * sum(len(topics) - 1 for topics in by_sequence.values())
 
 
+def test_readers_need_not_hold_many_encoded_texts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(packing, "new_work_dir", lambda *_: f"{tmp_path}/tokens")
+    # Made-up texts, each long enough for a row of its own.
+    docs = spark.createDataFrame([(k,) for k in range(3)], "doc_id long").coalesce(1).selectExpr("doc_id", "repeat('a ', 2000010) as text")
+    pack_documents(docs, vocabulary_file("byte_bpe_50k.json"))
+    files = [pq.ParquetFile(path).metadata for path in (tmp_path / "tokens").glob("*.parquet")]
+    assert sum(f.num_rows for f in files) == 3
+    assert all(f.num_row_groups == f.num_rows for f in files)
+
+
 def test_context_limits(texts):
     tokenizer = library("byte_bpe_50k.json")
     sizes = [len(tokenizer.encode(r.text or "", add_special_tokens=False).ids) for r in texts.collect()]
