@@ -6,7 +6,8 @@
 2. A generative label model weighs them. From the votes alone, expectation-
    maximisation estimates how often each voter fires on toxic and on clean texts.
    Votes that still agree within a class count as one, by their estimated
-   correlations. Given labels play no part here, so wrong ones are put right.
+   correlations. Of the given labels only the share of
+   toxic ones plays a part here, so wrong ones are put right.
 3. A linear classifier over hashed words and word beginnings, as shares of a
    text, learns the model's posterior labels. It scores every document.
 """
@@ -36,6 +37,8 @@ VOTERS = 300
 FEATURES = 300
 #: Features added to each text's number, those of ten words, keep short texts from extreme shares.
 _ADDED = 70
+#: A voter fires at least this many times as often on toxic texts as on clean ones.
+_TELLING = 5
 #: Correlation within a class from which voters share their say.
 _TOGETHER = 0.5
 _SLICE = 1 << 20
@@ -57,17 +60,18 @@ class LabelModel:
         return sigmoid(votes @ (fired - silent) + silent.sum() + np.log(self.share / (1 - self.share)))
 
 
-def fit_label_model(votes: np.ndarray, rounds: int = 40) -> LabelModel:
+def fit_label_model(votes: np.ndarray, share: float | None = None, rounds: int = 40) -> LabelModel:
     """Estimates accuracies and correlations of voters from their votes alone.
 
     ``votes`` has a row for each text and a column for each voter. The rounds
     set out from the number of votes: the more say "toxic", the likelier it is.
+    ``share`` is that of toxic texts, if known; few voters can't tell it.
     """
     fired = votes.sum(axis=1)
     posterior = np.clip(fired / (fired + 1), 0.02, 0.98)
     weight = np.ones(votes.shape[1])
     for _ in range(rounds):
-        model = _estimated(votes, posterior, weight)
+        model = _estimated(votes, posterior, weight, share)
         after = model.posterior(votes)
         if np.abs(after - posterior).max() < 1e-4:
             break
@@ -77,14 +81,18 @@ def fit_label_model(votes: np.ndarray, rounds: int = 40) -> LabelModel:
     spread = np.sqrt((rest**2).mean(axis=0)) + 1e-6
     correlation = (rest.T @ rest) / len(votes) / np.outer(spread, spread)
     np.fill_diagonal(correlation, 1)
-    return _estimated(votes, posterior, 1 / np.where(correlation < _TOGETHER, 0, correlation).sum(axis=0))
+    return _estimated(votes, posterior, 1 / np.where(correlation < _TOGETHER, 0, correlation).sum(axis=0), share)
 
 
-def _estimated(votes: np.ndarray, posterior: np.ndarray, weight: np.ndarray) -> LabelModel:
+def _estimated(votes: np.ndarray, posterior: np.ndarray, weight: np.ndarray, share: float | None) -> LabelModel:
     """Rates of the voters, given how likely each text is toxic."""
     ones, zeros = posterior.sum(), (1 - posterior).sum()
     toxic, clean = (posterior @ votes + 0.5) / (ones + 1), ((1 - posterior) @ votes + 0.5) / (zeros + 1)
-    return LabelModel(toxic, clean, weight, float(np.clip(ones / len(votes), 0.01, 0.99)))
+    share = float(np.clip(ones / len(votes) if share is None else share, 0.01, 0.99))
+    # Toxic texts of one language share no words with those of another: without this bound, one language would become the class.
+    most = np.minimum((share * toxic + (1 - share) * clean) / (share + (1 - share) / _TELLING), 0.99)
+    weak = toxic < _TELLING * clean
+    return LabelModel(np.where(weak, most, toxic), np.where(weak, most / _TELLING, clean), weight, share)
 
 
 @dataclass
@@ -111,15 +119,14 @@ def train(texts: list[bytes], toxic: np.ndarray, share: float) -> ToxicityModel:
     if len(set(toxic)) < 2:
         return ToxicityModel(np.zeros(BUCKETS), -60.0)
     counts = Sparse.of(texts, word_beginnings)
-    # Cues stand at least five times as often in toxic texts as in clean ones.
     telling = counts.columns_telling(toxic, 1 << 14, 4)
     ones = np.bincount(counts.column, toxic[counts.row], BUCKETS) / toxic.sum()
     zeros = np.bincount(counts.column, 1 - toxic[counts.row], BUCKETS) / (1 - toxic).sum()
-    telling = telling[ones[telling] > 5 * zeros[telling]][:FEATURES]
+    telling = telling[ones[telling] > _TELLING * zeros[telling]][:FEATURES]
     votes = _voters(counts, telling)
     if not votes.shape[1]:
         return ToxicityModel(np.zeros(BUCKETS), -60.0)
-    posterior = fit_label_model(votes).posterior(votes)
+    posterior = fit_label_model(votes, toxic.mean()).posterior(votes)
     x = counts.only(telling)
     scale = 1000.0
     weights, bias = fit_logistic(x, scale * x.count / (x.sizes + _ADDED)[x.row], posterior, steps=250)

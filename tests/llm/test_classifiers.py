@@ -77,6 +77,18 @@ def test_votes_put_wrong_labels_right():
     assert ((model.score(data, offsets) >= 0.5) == truth).mean() > 0.99
 
 
+def test_toxic_texts_of_every_language_rank_above_clean_ones():
+    """Invented texts in four languages that share no word; half of each are toxic."""
+    rng = np.random.default_rng(8)
+    toxic, language = np.arange(1600) % 2 == 1, np.arange(1600) // 2 % 4
+    name = lambda kind, of, k: f"{'qxyz'[of]}{kind}{'abcdefghij'[k // 10]}{'abcdefghij'[k % 10]}"
+    words = [[*(name("p", of, k) for k in rng.integers(0, 100, 40)), *(name("v", of, k) for k in rng.integers(0, 12, 12 * t))] for t, of in zip(toxic, language, strict=True)]
+    texts = [" ".join(rng.permutation(w)).encode() for w in words]
+    model = toxicity.train(texts, toxic.astype(float), 0.1)
+    scores = model.score(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]))
+    assert (scores[toxic][:, None] > scores[~toxic]).mean() > 0.99
+
+
 def test_voters_that_agree_count_as_one():
     """Invented votes: ten good voters, and one poor voter in thirty copies."""
     rng = np.random.default_rng(7)
