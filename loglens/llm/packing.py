@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from loglens.llm.byte_tokens import encoder, vocabulary_file
 from loglens.llm.spans import expand
 from loglens.llm.tables import read_table
-from loglens.session import new_work_dir
+from loglens.session import new_work_dir, with_small_batches
 
 #: The token that ends every document, and the most tokens of one shard.
 END, _SHARD_TOKENS = 0, 2_000_000
@@ -196,7 +196,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, *, length: int = 1024, with
     encoded = docs.select("doc_id", "text").mapInArrow(_encode(context.broadcast(vocabulary)), "block long, docs array<long>, sizes binary, tokens binary")
     # Spark holds a group of rows at once, and a row is up to 8 MB or one long text: each is a group of its own.
     encoded.write.option("compression", "zstd").option("parquet.block.row.count.limit", 1).parquet(path)
-    rows = spark.read.schema(encoded.schema).parquet(path)
+    rows = with_small_batches(spark).read.schema(encoded.schema).parquet(path)
     # One number for each token of the vocabulary.
     held = rows.select("sizes", "tokens").mapInArrow(_holders, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).collect()
     n_docs, n_tokens = rows.agg(F.sum(F.size("docs")), F.sum(F.octet_length("tokens") / 4)).first()

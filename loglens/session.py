@@ -30,6 +30,20 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/loglens/{purpose}-{uuid.uuid4().hex}"
 
 
+def with_small_batches(spark: SparkSession, most_bytes: int = 8 << 20) -> SparkSession:
+    """A session with the settings of ``spark`` that hands rows to Python in batches of about ``most_bytes``.
+
+    Spark fills a batch with rows up to 64 MB by default, and each running task
+    holds its batch several times. Rows of some megabytes need less.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", most_bytes)
+    return session
+
+
 # Session settings the jobs rely on at scale, applied only where the cluster
 # configuration leaves them unset. The initial shuffle width is generous so
 # that the line-id shuffle of a large corpus starts in partitions of a few

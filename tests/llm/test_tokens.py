@@ -7,8 +7,10 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from loglens.llm import packing
@@ -17,6 +19,7 @@ from loglens.llm.lexicon import Lexicon, compile_lexicon
 from loglens.llm.packing import pack_documents
 from loglens.llm.token_lengths import context_limits, length_histogram
 from loglens.llm.word_tokens import encode_texts
+from loglens.session import with_small_batches
 
 # Made-up texts with what tokenizers treat in special ways.
 ODD = [
@@ -110,3 +113,18 @@ def test_no_documents(texts):
     empty = texts.limit(0)
     assert pack_documents(empty, vocabulary_file("byte_bpe_50k.json")).count() == 0
     assert encode_texts(empty, vocabulary_file("word_bpe_49k.json")).count() == 0
+
+
+def test_python_gets_encoded_texts_a_few_at_a_time(spark):
+    small = with_small_batches(spark)
+    rows = small.range(0, 12, 1, 1).select(F.repeat(F.lit("a"), 4 << 20).cast("binary").alias("tokens"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["n"])
+
+    assert max(r["n"] for r in rows.mapInArrow(sizes, "n long").collect()) < 16 << 20
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    packed = pack_documents(spark.createDataFrame([(1, "a")], "doc_id long, text string"), vocabulary_file("byte_bpe_50k.json"))
+    assert packed.sparkSession.conf.get(setting) == small.conf.get(setting) != spark.conf.get(setting)
+    assert small.conf.get("spark.sql.shuffle.partitions") == spark.conf.get("spark.sql.shuffle.partitions")
