@@ -30,20 +30,29 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/loglens/{purpose}-{uuid.uuid4().hex}"
 
 
-def with_small_batches(spark: SparkSession, most_bytes: int = 8 << 20) -> SparkSession:
-    """A session with the settings of ``spark`` that hands rows to Python in batches of about ``most_bytes``.
-
-    Spark fills a batch with rows up to 64 MB by default, and each running task
-    holds its batch several times. Rows of some megabytes need less.
-    """
+def with_settings(spark: SparkSession, settings: dict[str, str | int]) -> SparkSession:
+    """A new session with the settings of ``spark``, but for those given. ``spark`` stays as it is."""
     session = spark.newSession()
     for key, value in spark.conf.getAll.items():
         if spark.conf.isModifiable(key):
             session.conf.set(key, value)
-    session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", most_bytes)
+    for key, value in settings.items():
+        session.conf.set(key, value)
     return session
 
 
+def with_small_batches(spark: SparkSession, most_bytes: int = 8 << 20) -> SparkSession:
+    """A session like ``spark`` that hands rows to Python in batches of about ``most_bytes``.
+
+    Spark fills a batch with rows up to 64 MB by default, and each running task
+    holds its batch several times. Rows of some megabytes need less.
+    """
+    return with_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": most_bytes})
+
+
+#: Keeps what streams remember outside the heap.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # Session settings the jobs rely on at scale, applied only where the cluster
 # configuration leaves them unset. The initial shuffle width is generous so
 # that the line-id shuffle of a large corpus starts in partitions of a few
@@ -57,7 +66,7 @@ SCALE_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     # Line ids that streams remember outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": STATE_STORE,
 }
 
 

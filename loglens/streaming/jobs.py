@@ -31,14 +31,26 @@ from loglens.functions.clock import bucket_of, clock_ms, duration_of
 from loglens.functions.text import matches
 from loglens.operators.joins import broadcast_if_small, file_attributes, hidden_file_ids
 from loglens.operators.records import known_level_records
+from loglens.session import STATE_STORE, with_settings
 from loglens.sources.tables import SCHEMAS
 
 LOG_LINE_SCHEMA = SCHEMAS["log_lines"]
 
 
 def read_line_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of a landing folder, oldest first."""
-    reader = spark.readStream.schema(LOG_LINE_SCHEMA)
+    """Stream the Parquet files of a landing folder, oldest first.
+
+    Queries over the stream keep their state outside the heap, in about as many
+    parts as there are cores: each part is saved after every micro-batch, however
+    little has changed. A restarted query keeps the parts it began with.
+    """
+    parts = min(int(spark.conf.get("spark.sql.shuffle.partitions")), max(8, 2 * spark.sparkContext.defaultParallelism))
+    session = with_settings(spark, {
+        "spark.sql.shuffle.partitions": parts,
+        "spark.sql.streaming.stateStore.providerClass": STATE_STORE,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    })
+    reader = session.readStream.schema(LOG_LINE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(landing)
@@ -63,8 +75,8 @@ def first_deliveries(stream: DataFrame, dedupe_horizon: str | None = None, *also
 
 def level_counts_stream(stream: DataFrame, dedupe_horizon: str | None = None) -> DataFrame:
     """Running file_id, level, n over distinct line ids; publish with ``visible_level_counts``."""
-    lines = first_deliveries(stream, dedupe_horizon)
-    return known_level_records(lines).groupBy("file_id", "level").agg(F.count("*").alias("n"))
+    records = known_level_records(stream).select("line_id", "ingested_at", "file_id", "level")
+    return first_deliveries(records, dedupe_horizon).groupBy("file_id", "level").agg(F.count("*").alias("n"))
 
 
 def visible_level_counts(counts: DataFrame, files: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from loglens.functions.clock import bucket_of, clock_ms
 from loglens.operators.records import known_level_records
 from loglens.operators.reports import rank_interval_counts
 from loglens.plans import core, incremental
+from loglens.session import with_settings
 from loglens.sources import corpus
 from loglens.sources.tables import SCHEMAS, read_table
 
@@ -181,3 +182,23 @@ def test_a_running_stream_sees_new_manifest_rows(spark, tmp_path):
         assert latest(out) == [(at.date(), 0, "INFO", 3)]
     finally:
         query.stop()
+
+
+def test_state_is_kept_outside_the_heap_in_few_parts(spark, tmp_path):
+    # Made-up lines of one file.
+    at = datetime.datetime(2026, 3, 8, 0, 10)
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    lines = [(i, 1, i, "h", at, "00:00:01.000 [t] INFO x") for i in (1, 2, 2)]
+    spark.createDataFrame(lines, SCHEMAS["log_lines"]).write.parquet(landing)
+    files = spark.createDataFrame([(1, "h", "logs/a.log", at.date(), False, 1, at)], SCHEMAS["log_files"])
+    stream = streaming.read_line_stream(with_settings(spark, {"spark.sql.shuffle.partitions": 200}), landing)
+    query = streaming.publish_each_batch(
+        streaming.level_counts_stream(stream), streaming.visible_level_counts, lambda: files, out, str(tmp_path / "ck"), available_now=True
+    )
+    query.awaitTermination()
+    state = query.recentProgress[0]["stateOperators"]
+    assert len(state) == 2
+    for operator in state:
+        assert operator["numShufflePartitions"] <= 2 * spark.sparkContext.defaultParallelism
+        assert any(name.startswith("rocksdb") for name in operator["customMetrics"])
+    assert [tuple(r) for r in streaming.read_published(spark, out).collect()] == [("INFO", 2)]
