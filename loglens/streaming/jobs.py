@@ -103,7 +103,7 @@ def level_counts_by_interval_stream(
     day = latest.cast("date")
     recs = recs.withColumn("first_date", F.when(day.cast("timestamp_ntz") < latest, F.date_add(day, 1)).otherwise(day))
     return (
-        first_deliveries(recs, dedupe_horizon, "first_date")
+        first_deliveries(recs.select("line_id", "ingested_at", "file_id", "level", "ms", "first_date"), dedupe_horizon, "first_date")
         .withColumn("bucket", bucket_of("ms", n))
         .groupBy("file_id", "first_date", "bucket", "level")
         .agg(F.count("*").alias("n"))
