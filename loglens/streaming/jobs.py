@@ -126,7 +126,7 @@ def error_intervals_stream(
     """Running file_id, bucket, n of ERROR lines whose last token matches; publish with ``visible_error_counts``."""
     n = check_interval(interval_seconds)
     errs = known_level_records(stream, ("ERROR",)).where(matches("last_token", check_pattern(pattern)))
-    firsts = first_deliveries(errs, dedupe_horizon)
+    firsts = first_deliveries(errs.select("line_id", "ingested_at", "file_id", "clock"), dedupe_horizon)
     return (
         firsts.withColumn("bucket", bucket_of(clock_ms("clock"), n))
         .groupBy("file_id", "bucket")
