@@ -14,6 +14,7 @@ text is cut there, and each distinct part is encoded and aligned once for many t
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import re
@@ -116,6 +117,8 @@ class Aligner:
         self.width = np.uint32 if len(self._bytes_a[1]) * self.pieces < 1 << 32 else np.uint64
         # A piece with a space after another character would reach over the cuts.
         self._whole = any("▁" in p.lstrip("▁") for p in pieces)
+        #: The ids of A and of B as text.
+        self._written = [list(map(str, range(len(starts) - 1))) for _, starts in (self._bytes_a, self._bytes_b)]
         self._forget()
 
     def _forget(self) -> None:
@@ -145,7 +148,7 @@ class Aligner:
         part = np.repeat(np.arange(len(new)), np.diff(groups))
         begin_a = np.where(first, a.edges[part], np.append(0, last_a[:-1] + 1)[: len(ends)])
         begin_b = np.where(first, b.edges[part], np.append(0, last_b[:-1] + 1)[: len(ends)])
-        text_a, text_b = list(map(str, a.ids.tolist())), list(map(str, b.ids.tolist()))
+        text_a, text_b = (list(map(written.__getitem__, x.ids.tolist())) for written, x in zip(self._written, (a, b), strict=True))
         texts = [
             f"{text_a[i]}|{text_b[j]}" if i == x and j == y else f"{','.join(text_a[i : x + 1])}|{','.join(text_b[j : y + 1])}"
             for i, x, j, y in zip(begin_a.tolist(), last_a.tolist(), begin_b.tolist(), last_b.tolist(), strict=True)
@@ -162,8 +165,14 @@ class Aligner:
         if len(self._number) > _REMEMBERED:
             self._forget()
         new = list(set(chain.from_iterable(parts)).difference(self._number))
-        for at in range(0, len(new), _NEW):
-            self._learn(new[at : at + _NEW])
+        collects = gc.isenabled()
+        gc.disable()  # the many new lists hold no cycles, yet each few would start a search through all that is remembered
+        try:
+            for at in range(0, len(new), _NEW):
+                self._learn(new[at : at + _NEW])
+        finally:
+            if collects:
+                gc.enable()
         sizes = np.array(list(map(len, parts)), np.int64)
         number = np.fromiter(map(self._number.__getitem__, chain.from_iterable(parts)), np.int64, int(sizes.sum()))
         edges = np.append(0, np.cumsum(sizes))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 from collections import Counter
@@ -11,7 +12,7 @@ import sentencepiece
 import tokenizers
 
 from loglens.llm.byte_tokens import byte_characters, vocabulary_file
-from loglens.llm.token_alignment import align_tokens
+from loglens.llm.token_alignment import Aligner, align_tokens
 
 
 @pytest.fixture(scope="module")
@@ -82,3 +83,16 @@ def test_alignment_matches_whole_texts(spark, made_up_texts, model):
 def test_no_documents(spark, model):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert align_tokens(docs, vocabulary_file("byte_bpe_50k.json"), model).collect() == []
+
+
+def test_new_parts_start_few_searches_for_garbage(model):
+    aligner = Aligner(vocabulary_file("byte_bpe_50k.json"), model)
+    searches = []
+    note = lambda phase, info: searches.append(phase)
+    gc.callbacks.append(note)
+    try:
+        aligner.align([" ".join(f"w{k}" for k in range(30_000))])
+    finally:
+        gc.callbacks.remove(note)
+    assert gc.isenabled()
+    assert searches.count("start") < 10
