incremental_level_counts_merge: read the lines once, not for each day

Symptom: Folding 17 days into the count table scanned and parsed the whole line table 18 times, and compared each day with the ids of all days before it.
Evidence: Over 1.9 million lines it made 185 scans and read 53.6 million rows; 66 MB were shuffled, at 356 CPU seconds a GB.
Fix: Valid records are kept by day in one pass, with only the columns that counts need. Lines that arrived on several days are found once, and ids of earlier runs are looked up once a run.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 719 -> 491 s, shuffle 0.36 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 19.05 -> 1.29 GB, longest task 3 -> 10 s, peak JVM execution memory of a task 102 -> 302 MB; at 6 GB of input CPU 2534 -> 1123 s, shuffle 5.95 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 113.08 -> 7.68 GB, longest task 5 -> 12 s, peak JVM execution memory of a task 570 -> 705 MB; with hot keys, at 1 GB of input CPU 778 -> 458 s, shuffle 0.36 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 19.04 -> 1.29 GB, longest task 3 -> 10 s, peak JVM execution memory of a task 102 -> 302 MB.

@@ -14,10 +14,14 @@ commit holds are added, and a batch without any changes nothing. A batch
 interrupted before its commit is redone under the same number, overwriting its
 own folders, so a stop at any point loses and double-counts nothing. Every
 batch reads the previous version from files, so lineage never grows.
+
+Folding many days reads their lines once and the ids of earlier commits once:
+what is new is kept by day under ``incoming`` until the last day is merged.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +33,7 @@ from loglens.functions.clock import bucket_of, clock_ms, interval_label
 from loglens.functions.text import matches
 from loglens.operators.records import known_level_records, once_per_line
 from loglens.operators.reports import rank_interval_counts
-from loglens.session import new_work_dir
+from loglens.session import new_work_dir, remove_folder
 from loglens.sources.corpus import deliveries
 
 
@@ -62,6 +66,16 @@ def read_counts(spark: SparkSession, store: str, schema: str) -> DataFrame:
     return spark.read.parquet(f"{store}/counts/version={commits[-1][0]}")
 
 
+def _not_merged(spark: SparkSession, store: str, commits: list[tuple[int, str]], rows: DataFrame) -> DataFrame:
+    """The rows whose line_id no commit holds.
+
+    Give it a table read from files: with its size known, Spark can send its ids
+    to the history instead of shuffling every id ever merged.
+    """
+    seen = spark.read.parquet(*[f"{store}/seen/version={n}" for n, _ in commits]).select("line_id")
+    return rows.join(seen.join(rows.select("line_id"), "line_id", "left_semi"), "line_id", "left_anti")
+
+
 def merge_batch(
     spark: SparkSession,
     store: str,
@@ -70,21 +84,19 @@ def merge_batch(
     key: list[str],
     count_column: str,
     schema: str,
+    all_new: bool = False,
 ) -> bool:
     """Upsert one batch of (line_id, *key) records into the store.
 
     Returns False (and changes nothing) when earlier commits hold every line.
+    ``all_new`` says that they hold none, which saves the search for them.
     """
     commits = _commits(spark, store)
     version = commits[-1][0] + 1 if commits else 1
     new = once_per_line(records.select("line_id", *key))
-    if commits:
-        # Written first: with its size known, Spark can send the batch's ids to
-        # the history instead of shuffling every id ever merged.
+    if commits and not all_new:
         new.write.mode("overwrite").parquet(f"{store}/incoming/version={version}")
-        new = spark.read.parquet(f"{store}/incoming/version={version}")
-        seen = spark.read.parquet(*[f"{store}/seen/version={n}" for n, _ in commits]).select("line_id")
-        new = new.join(seen.join(new.select("line_id"), "line_id", "left_semi"), "line_id", "left_anti")
+        new = _not_merged(spark, store, commits, spark.read.parquet(f"{store}/incoming/version={version}"))
     new.write.mode("overwrite").parquet(f"{store}/seen/version={version}")
     added = spark.read.parquet(f"{store}/seen/version={version}")
     if commits and added.isEmpty():
@@ -105,6 +117,20 @@ def batch_dates(lines: DataFrame) -> list[str]:
     return sorted(r.d for r in rows)
 
 
+def _keep_by_day(lines: DataFrame, path: str) -> DataFrame:
+    """Write lines in a folder for each ``day``, and read them back."""
+    lines.write.partitionBy("day").parquet(path)
+    return lines.sparkSession.read.schema(lines.schema).parquet(path)
+
+
+def _on_several_days(lines: DataFrame, path: str) -> DataFrame:
+    """line_id, first_day, last_day of the lines that arrived on more than one day, kept in a folder."""
+    days = lines.groupBy("line_id").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    repeated = days.where(F.col("first_day") < F.col("last_day"))
+    repeated.write.parquet(path)
+    return lines.sparkSession.read.schema(repeated.schema).parquet(path)
+
+
 def fold_daily_batches(
     spark: SparkSession,
     store: str,
@@ -115,12 +141,26 @@ def fold_daily_batches(
     schema: str,
 ) -> DataFrame:
     """Merge what every ingest date of ``lines`` adds, in date order, and return
-    the final count table. After a stop, what was committed isn't added again."""
-    for day in batch_dates(lines):
-        start = F.to_timestamp_ntz(F.lit(day))
-        # A range on the raw column, so the day's filter reaches the Parquet scan.
-        batch = lines.where((F.col("ingested_at") >= start) & (F.col("ingested_at") < F.timestamp_add("DAY", F.lit(1), start)))
-        merge_batch(spark, store, day, to_records(batch), key, count_column, schema)
+    the final count table. After a stop, what was committed isn't added again.
+
+    ``lines`` are read once and kept by day until they are merged, so give only
+    the rows that count and the columns that ``to_records`` needs. It gets the
+    lines of one day, with ``day`` in place of ``ingested_at``.
+    """
+    incoming = f"{store}/incoming/run={uuid.uuid4().hex}"
+    try:
+        new = _keep_by_day(lines.withColumn("day", F.to_date("ingested_at")).drop("ingested_at"), f"{incoming}/arrived")
+        commits = _commits(spark, store)
+        if commits:
+            new = _keep_by_day(_not_merged(spark, store, commits, new), f"{incoming}/new")
+        repeated = _on_several_days(new, f"{incoming}/repeated")
+        for date in batch_dates(new.select(F.col("day").alias("ingested_at"))):
+            day = F.lit(date).cast("date")
+            earlier = repeated.where((F.col("first_day") < day) & (F.col("last_day") >= day)).select("line_id")
+            batch = new.where(F.col("day") == day).join(earlier, "line_id", "left_anti")
+            merge_batch(spark, store, date, to_records(batch), key, count_column, schema, all_new=True)
+    finally:
+        remove_folder(spark, incoming)
     return read_counts(spark, store, schema)
 
 
@@ -135,11 +175,13 @@ def incremental_level_counts_merge(
     n = check_interval(interval_seconds)
     path = store or new_work_dir(spark, "level-counts-store")
 
+    valid = known_level_records(deliveries(spark, folder)).select("line_id", "ingested_at", "clock", "level")
+
     def to_records(batch: DataFrame) -> DataFrame:
-        return known_level_records(batch).select("line_id", bucket_of(clock_ms("clock"), n).alias("bucket"), "level")
+        return batch.select("line_id", bucket_of(clock_ms("clock"), n).alias("bucket"), "level")
 
     table = fold_daily_batches(
-        spark, path, deliveries(spark, folder), to_records, ["bucket", "level"], "n_messages",
+        spark, path, valid, to_records, ["bucket", "level"], "n_messages",
         "bucket BIGINT, level STRING, n_messages BIGINT",
     )
     return table.orderBy("bucket", "level").select(
@@ -160,11 +202,13 @@ def incremental_error_interval_merge(
     p = check_pattern(pattern)
     path = store or new_work_dir(spark, "error-counts-store")
 
+    errs = known_level_records(deliveries(spark, folder), ("ERROR",)).where(matches("last_token", p))
+
     def to_records(batch: DataFrame) -> DataFrame:
-        errs = known_level_records(batch, ("ERROR",)).where(matches("last_token", p))
-        return errs.select("line_id", bucket_of(clock_ms("clock"), n).alias("bucket"))
+        return batch.select("line_id", bucket_of(clock_ms("clock"), n).alias("bucket"))
 
     table = fold_daily_batches(
-        spark, path, deliveries(spark, folder), to_records, ["bucket"], "n_errors", "bucket BIGINT, n_errors BIGINT"
+        spark, path, errs.select("line_id", "ingested_at", "clock"), to_records, ["bucket"], "n_errors",
+        "bucket BIGINT, n_errors BIGINT",
     )
     return rank_interval_counts(table, n)

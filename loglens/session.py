@@ -30,6 +30,12 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/loglens/{purpose}-{uuid.uuid4().hex}"
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job made itself, wherever Spark keeps it."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def with_settings(spark: SparkSession, settings: dict[str, str | int]) -> SparkSession:
     """A new session with the settings of ``spark``, but for those given. ``spark`` stays as it is."""
     session = spark.newSession()

@@ -151,6 +151,32 @@ def test_incremental_merge_takes_days_in_any_order_and_lines_that_come_later(spa
     assert sorted(map(tuple, incremental.read_counts(spark, store, schema).collect())) == [(0, 3), (1, 3)]
 
 
+def test_days_are_folded_from_one_read_of_their_lines(spark, tmp_path):
+    # Made-up lines: id, bucket, and the day in March on which each arrived.
+    rows = [
+        (1, 0, 1), (2, 1, 1), (2, 1, 1), (None, 0, 1), (None, 0, 1),
+        (2, 1, 2), (3, 0, 2), (3, 1, 2), (None, 0, 2),
+        (3, 0, 3), (1, 5, 3), (4, 1, 3),
+    ]
+    read = spark.sparkContext.accumulator(0)
+
+    def arrive(row):
+        read.add(1)
+        return row[0], row[1], datetime.datetime(2026, 3, row[2], 12)
+
+    lines = spark.createDataFrame(
+        spark.sparkContext.parallelize(rows, 2).map(arrive), "line_id BIGINT, bucket BIGINT, ingested_at TIMESTAMP_NTZ"
+    )
+    store = str(tmp_path / "store")
+    counts = incremental.fold_daily_batches(
+        spark, store, lines, lambda day: day.select("line_id", "bucket"), ["bucket"], "n", "bucket BIGINT, n BIGINT"
+    )
+    # Lines without an id count once for each day and bucket.
+    assert sorted(map(tuple, counts.collect())) == [(0, 4), (1, 3)]
+    assert incremental.committed_batches(spark, store) == ["2026-03-01", "2026-03-02", "2026-03-03"]
+    assert read.value == len(rows)
+
+
 def test_a_running_stream_sees_new_manifest_rows(spark, tmp_path):
     # Made-up lines and files; file 2 comes while the stream runs, and file 1 turns out to be hidden.
     at = datetime.datetime(2026, 3, 8, 0, 10)
