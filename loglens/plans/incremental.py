incremental_error_interval_merge: read the list of commits once for each day

Symptom: Few lines match on a day, so most jobs of the merge only read small store tables, and the list of commits was read twice for each day. Before the lines were kept by day, each day also scanned all of them.
Evidence: Over 1.9 million lines and 17 days it made 155 scans in 218 stages and read 33.5 million rows, at 217 CPU seconds a GB.
Fix: A merge finds the previous count table from the list of commits that it has already read. The lines have been read in one pass since the change to incremental_level_counts_merge.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 509 -> 266 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.02 -> 1.00 GB, longest task 3 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1369 -> 424 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 107.93 -> 5.98 GB, longest task 2 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 458 -> 261 s, shuffle 0.00 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 18.02 -> 1.00 GB, longest task 2 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -60,7 +60,10 @@ def committed_batches(spark: SparkSession, store: str) -> list[str]:
 
 def read_counts(spark: SparkSession, store: str, schema: str) -> DataFrame:
     """The count table as of the last commit (empty before the first)."""
-    commits = _commits(spark, store)
+    return _counts_after(spark, store, _commits(spark, store), schema)
+
+
+def _counts_after(spark: SparkSession, store: str, commits: list[tuple[int, str]], schema: str) -> DataFrame:
     if not commits:
         return spark.createDataFrame([], schema)
     return spark.read.parquet(f"{store}/counts/version={commits[-1][0]}")
@@ -102,7 +105,7 @@ def merge_batch(
     if commits and added.isEmpty():
         return False
     delta = added.groupBy(*key).agg(F.count("*").alias("delta"))
-    previous = read_counts(spark, store, schema)
+    previous = _counts_after(spark, store, commits, schema)
     merged = previous.join(delta, key, "full_outer").select(
         *key, (F.coalesce(F.col(count_column), F.lit(0)) + F.coalesce(F.col("delta"), F.lit(0))).alias(count_column)
     )

@@ -177,6 +177,22 @@ def test_days_are_folded_from_one_read_of_their_lines(spark, tmp_path):
     assert read.value == len(rows)
 
 
+def test_a_merge_reads_the_list_of_commits_once(spark, tmp_path, monkeypatch):
+    # Made-up lines and their buckets.
+    store, schema, lists = str(tmp_path / "store"), "bucket BIGINT, n BIGINT", []
+    read = incremental._commits
+    monkeypatch.setattr(incremental, "_commits", lambda *of: lists.append(of) or read(*of))
+    for i, day in enumerate(("2026-01-01", "2026-01-02")):
+        records = spark.createDataFrame([(i, 7)], "line_id BIGINT, bucket BIGINT")
+        assert incremental.merge_batch(spark, store, day, records, ["bucket"], "n", schema)
+        assert len(lists) == i + 1
+    assert [tuple(r) for r in incremental.read_counts(spark, store, schema).collect()] == [(7, 2)]
+
+
+def test_no_matching_errors_give_an_empty_ranking(spark, folder):
+    assert incremental.incremental_error_interval_merge(spark, folder, pattern="no such token").collect() == []
+
+
 def test_a_running_stream_sees_new_manifest_rows(spark, tmp_path):
     # Made-up lines and files; file 2 comes while the stream runs, and file 1 turns out to be hidden.
     at = datetime.datetime(2026, 3, 8, 0, 10)
