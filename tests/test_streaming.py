@@ -177,6 +177,27 @@ def test_days_are_folded_from_one_read_of_their_lines(spark, tmp_path):
     assert read.value == len(rows)
 
 
+def test_folding_days_again_adds_only_new_lines(spark, tmp_path):
+    # Made-up lines: id, bucket, and the day in March on which each arrived.
+    store, schema = str(tmp_path / "store"), "bucket BIGINT, n BIGINT"
+
+    def fold(*rows):
+        arrived = [(i, bucket, datetime.datetime(2026, 3, day, 12)) for i, bucket, day in rows]
+        lines = spark.createDataFrame(arrived, "line_id BIGINT, bucket BIGINT, ingested_at TIMESTAMP_NTZ")
+        counts = incremental.fold_daily_batches(
+            spark, store, lines, lambda day: day.select("line_id", "bucket"), ["bucket"], "n", schema
+        )
+        assert not os.path.exists(f"{store}/incoming") or not os.listdir(f"{store}/incoming")
+        return sorted(map(tuple, counts.collect())), incremental.committed_batches(spark, store)
+
+    assert fold() == ([], [])
+    first = [(1, 0, 1), (2, 1, 1), (2, 1, 2), (3, 1, 2)]
+    after = [(0, 1), (1, 2)], ["2026-03-01", "2026-03-02"]
+    assert fold(*first) == after
+    assert fold(*first) == after
+    assert fold(*first, (4, 0, 1), (4, 0, 3), (5, 2, 3)) == ([(0, 2), (1, 2), (2, 1)], ["2026-03-01", "2026-03-02", "2026-03-03"])
+
+
 def test_a_merge_reads_the_list_of_commits_once(spark, tmp_path, monkeypatch):
     # Made-up lines and their buckets.
     store, schema, lists = str(tmp_path / "store"), "bucket BIGINT, n BIGINT", []
